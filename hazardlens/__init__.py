@@ -16,3 +16,11 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Ship this package's code with pandas UDFs by value, so Python workers need not
+# find the package on their own path.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

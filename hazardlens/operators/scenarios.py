@@ -4,93 +4,135 @@ Each county gets ``trials`` scenario years. In a year the number of severe
 episodes N is Poisson with the county's rate, and the loss is the sum of N
 Weibull severities (0 when N is 0).
 
-Randomness is counter-based: every uniform is a hash of (seed, county, trial,
-draw), so the same seed gives the same rows under any partitioning and after any
-task retry. Draw 0 picks N by inverting the Poisson distribution function, which
-is built once per county; draws 1..N give Weibull severities by inversion.
+Randomness is counter-based: every uniform is a SplitMix64 hash of (county key,
+trial, draw), where the county key is Spark's ``xxhash64`` of (seed, county). The
+same seed therefore gives the same rows under any partitioning and after any task
+retry. Draw 0 picks N by inverting the Poisson distribution function (built in
+log space, so large rates do not underflow); draws 1..N give Weibull severities
+by inversion.
+
+The counties' rate table is small; it is hash-partitioned by county and each
+task expands its counties' trials with NumPy. ``annual_loss`` runs the same
+kernel and summarises each county inside the task, so the 10,000 trials per
+county are never shuffled.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_TRIALS = 10_000
 DEFAULT_SEED = 36
-# Rows of scenario output aimed at per task.
+# Scenario rows aimed at per task.
 ROWS_PER_PARTITION = 2_000_000
-TWO_POW_52 = float(2 ** 52)
 
+# SplitMix64 increment and multipliers (Steele, Lea and Flood, 2014).
+_GAMMA = np.uint64(0x9E3779B97F4A7C15)
+_MUL1 = np.uint64(0xBF58476D1CE4E5B9)
+_MUL2 = np.uint64(0x94D049BB133111EB)
+
+SCENARIO_SCHEMA = "county_fips string, trial int, n_events long, loss double"
+SUMMARY_SCHEMA = ("county_fips string, expected_annual_loss double, var_95 double, var_99 double, "
+                  "std_dev double")
+
+
+def _mix(z: np.ndarray) -> np.ndarray:
+    with np.errstate(over="ignore"):
+        z = z + _GAMMA
+        z = (z ^ (z >> np.uint64(30))) * _MUL1
+        z = (z ^ (z >> np.uint64(27))) * _MUL2
+    return z ^ (z >> np.uint64(31))
+
+
+def _unit(z: np.ndarray) -> np.ndarray:
+    """Uniform in (0, 1) from the top 53 bits."""
+    return ((z >> np.uint64(11)).astype(np.float64) + 0.5) / float(2 ** 53)
+
+
+def poisson_cdf(rate: float) -> np.ndarray:
+    """P(N <= n) for n = 0..nmax, far enough into the tail that the remaining mass
+    is below double precision."""
+    nmax = int(math.ceil(rate + 12 * math.sqrt(rate) + 20))
+    n = np.arange(nmax + 1, dtype=np.float64)
+    log_fact = np.concatenate([[0.0], np.cumsum(np.log(np.arange(1, nmax + 1, dtype=np.float64)))])
+    return np.cumsum(np.exp(-rate + n * math.log(rate) - log_fact))
+
+
+def simulate_county(key: int, rate: float, shape: float, scale: float, trials: int):
+    """(n_events, loss) arrays of one county's scenario years."""
+    trial = np.arange(trials, dtype=np.uint64)
+    with np.errstate(over="ignore"):
+        base = _mix(np.uint64(key & 0xFFFFFFFFFFFFFFFF) ^ (trial * _MUL1))
+    if not rate or rate <= 0 or not math.isfinite(rate):
+        return np.zeros(trials, dtype=np.int64), np.zeros(trials)
+    n = np.searchsorted(poisson_cdf(rate), _unit(_mix(base)), side="left").astype(np.int64)
+    total = int(n.sum())
+    loss = np.zeros(trials)
+    if total:
+        owner = np.repeat(np.arange(trials), n)
+        starts = np.cumsum(n) - n
+        draw = (np.arange(total) - np.repeat(starts, n) + 1).astype(np.uint64)
+        with np.errstate(over="ignore"):
+            u = _unit(_mix(base[owner] + draw * _GAMMA))
+        sev = scale * np.power(-np.log(u), 1.0 / shape)
+        loss = np.bincount(owner, weights=sev, minlength=trials)
+    return n, loss
+
+
+def _keyed_rates(rates: DataFrame, key: str, rate: str, seed: int, trials: int) -> DataFrame:
+    spark = rates.sparkSession
+    counties = rates.select(F.col(key).alias("county_fips"), F.col(rate).cast("double").alias("rate"),
+                            F.xxhash64(F.lit(seed), F.col(key)).alias("key"))
+    n = counties.count()
+    parts = max(spark.sparkContext.defaultParallelism, min(20_000, math.ceil(n * trials / ROWS_PER_PARTITION)))
+    return counties.repartition(parts, "county_fips")
 
-def _uniform(seed: int, key: Column, trial: Column, draw: Column) -> Column:
-    """Uniform in (0, 1) from the top 52 bits of a 64-bit hash."""
-    h = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key, trial, draw), 12)
-    return (h.cast("double") + 0.5) / F.lit(TWO_POW_52)
 
+def loss_scenarios(rates: DataFrame, shape: float, scale: float, trials: int = DEFAULT_TRIALS,
+                   seed: int = DEFAULT_SEED, key: str = "county_fips", rate: str = "lambda_hat") -> DataFrame:
+    """One row per county and trial: county_fips, trial, n_events, loss."""
+    def expand(batches):
+        for pdf in batches:
+            for county, r, k in zip(pdf["county_fips"], pdf["rate"], pdf["key"]):
+                n, loss = simulate_county(int(k), float(r), shape, scale, trials)
+                yield pd.DataFrame({"county_fips": county, "trial": np.arange(trials, dtype=np.int32),
+                                    "n_events": n, "loss": loss})
 
-def poisson_cdf(rate: Column) -> Column:
-    """Array of P(N <= n) for n = 0..nmax, with nmax far enough into the tail that
-    the remaining mass is below double precision. Terms are built in log space,
-    so large rates do not underflow."""
-    nmax = F.ceil(rate + 12 * F.sqrt(rate) + 20).cast("int")
-    log_rate = F.log(F.greatest(rate, F.lit(1e-300)))
-    logp = F.transform(
-        F.sequence(F.lit(0), nmax),
-        lambda n: -rate + n * log_rate - F.aggregate(
-            F.sequence(F.lit(1), F.greatest(n, F.lit(1))), F.lit(0.0),
-            lambda acc, j: acc + F.when(n > 0, F.log(j.cast("double"))).otherwise(F.lit(0.0))),
-    )
-    probs = F.transform(logp, lambda lp: F.exp(lp))
-    return F.transform(
-        probs, lambda p, i: F.aggregate(F.slice(probs, 1, i + 1), F.lit(0.0), lambda a, x: a + x))
+    return _keyed_rates(rates, key, rate, seed, trials).mapInPandas(expand, SCENARIO_SCHEMA)
 
 
-def loss_scenarios(rates: DataFrame, shape: float, scale: float, trials: int = DEFAULT_TRIALS,
-                   seed: int = DEFAULT_SEED, key: str = "county_fips", rate: str = "lambda_hat",
-                   partitions: int | None = None) -> DataFrame:
-    """One row per county and trial: county_fips, trial, n_events, loss.
-
-    The small rate table is hash-partitioned by county before it is expanded, so
-    the expansion is spread over tasks and the per-county summary that follows
-    needs no further shuffle.
-    """
-    spark = rates.sparkSession
-    counties = rates.select(F.col(key).alias("county_fips"), F.col(rate).cast("double").alias("rate"))
-    if partitions is None:
-        n = counties.count()
-        partitions = max(1, min(20_000, math.ceil(n * trials / ROWS_PER_PARTITION)))
-        partitions = max(partitions, spark.sparkContext.defaultParallelism)
-    prepared = (
-        counties.repartition(partitions, "county_fips")
-        .withColumn("cdf", F.when(F.col("rate") > 0, poisson_cdf(F.col("rate"))))
-    )
-    trial = F.explode(F.sequence(F.lit(0), F.lit(trials - 1))).alias("trial")
-    expanded = prepared.select("county_fips", "rate", "cdf", trial)
-    u0 = _uniform(seed, F.col("county_fips"), F.col("trial"), F.lit(0))
-    n_events = F.when(F.col("rate") > 0, F.size(F.filter(F.col("cdf"), lambda c: c < u0))).otherwise(0)
-    inv_shape = 1.0 / shape
-
-    def severity(j: Column) -> Column:
-        u = _uniform(seed, F.col("county_fips"), F.col("trial"), j)
-        return F.lit(scale) * F.pow(-F.log(u), F.lit(inv_shape))
-
-    loss = F.when(
-        F.col("n_events") > 0,
-        F.aggregate(F.sequence(F.lit(1), F.col("n_events")), F.lit(0.0), lambda acc, j: acc + severity(j)),
-    ).otherwise(F.lit(0.0))
-    return (
-        expanded.withColumn("n_events", n_events.cast("long"))
-        .select("county_fips", F.col("trial").cast("int"), "n_events", loss.alias("loss"))
-    )
+def summarize_losses(loss: np.ndarray) -> tuple[float, float, float, float]:
+    """Mean, 95th and 99th percentile (linear interpolation at p*(n-1)) and
+    population standard deviation."""
+    p95, p99 = np.percentile(loss, [95, 99])
+    return float(loss.mean()), float(p95), float(p99), float(loss.std())
+
+
+def annual_loss(rates: DataFrame, shape: float, scale: float, trials: int = DEFAULT_TRIALS,
+                seed: int = DEFAULT_SEED, key: str = "county_fips", rate: str = "lambda_hat") -> DataFrame:
+    """Per county: the summary of exactly the scenarios ``loss_scenarios`` draws,
+    computed inside the task that draws them."""
+    def summarize(batches):
+        for pdf in batches:
+            rows = []
+            for county, r, k in zip(pdf["county_fips"], pdf["rate"], pdf["key"]):
+                _, loss = simulate_county(int(k), float(r), shape, scale, trials)
+                rows.append((county, *summarize_losses(loss)))
+            yield pd.DataFrame(rows, columns=["county_fips", "expected_annual_loss", "var_95", "var_99",
+                                              "std_dev"])
+
+    return _keyed_rates(rates, key, rate, seed, trials).mapInPandas(summarize, SUMMARY_SCHEMA)
 
 
 def annual_loss_summary(scenarios: DataFrame) -> DataFrame:
-    """Per county over all trials: mean loss, 95th and 99th percentiles (linear
-    interpolation) and population standard deviation. ``var_95`` is value at risk,
-    not a variance. The exact percentile holds one county's trials, a fixed number,
-    in memory."""
+    """Spark-side summary of a stored scenario table: mean loss, 95th and 99th
+    percentiles (linear interpolation) and population standard deviation per
+    county. ``var_95`` is value at risk, not a variance."""
     pct = F.percentile(F.col("loss"), F.array(F.lit(0.95), F.lit(0.99)))
     return scenarios.groupBy("county_fips").agg(
         F.avg("loss").alias("expected_annual_loss"),

@@ -29,6 +29,8 @@ def build_session(master: str = "local[*]", app: str = "hazardlens",
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.driver.memory", "16g")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
