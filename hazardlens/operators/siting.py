@@ -10,6 +10,7 @@ clusters is kept.
 from __future__ import annotations
 
 import logging
+import math
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.clustering import KMeans
@@ -26,7 +27,9 @@ N_DEPOTS = 36
 SEED = 36
 N_STARTS = 10
 MAX_ITER = 300
-PARALLEL_STARTS = 4
+PARALLEL_STARTS = 10
+# Points per partition of the k-means input; small inputs run as one task per job.
+POINTS_PER_PARTITION = 200_000
 
 
 def standardize(df: DataFrame, cols, suffix: str = "_z") -> DataFrame:
@@ -112,7 +115,7 @@ def kmeans_layout(df: DataFrame, features, k: int = N_DEPOTS, seed: int = SEED,
     if n < k:
         raise ValueError(f"k-means with k={k} needs at least {k} rows, got {n}")
     points = VectorAssembler(inputCols=features, outputCol="_features").transform(
-        df.select(key, *features)).persist()
+        df.select(key, *features)).repartition(max(1, math.ceil(n / POINTS_PER_PARTITION))).persist()
     def fit(start: int):
         model = KMeans(k=k, seed=seed + start, maxIter=MAX_ITER, tol=0.0, featuresCol="_features",
                        predictionCol=label).fit(points)
