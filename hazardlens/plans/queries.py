@@ -8,6 +8,8 @@ result's interface.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from hazardlens.plans.context import StormRisk
 from hazardlens.session import scratch_path
 from hazardlens.sources import storm_files
 from hazardlens.sources.storage import TableStore
+from hazardlens.streaming import ingest
 
 DETAIL_COLUMNS = [
     "EVENT_ID", "EPISODE_ID", "BEGIN_YEARMONTH", "BEGIN_DAY", "BEGIN_TIME", "STATE", "STATE_FIPS", "CZ_TYPE",
@@ -311,3 +314,35 @@ def sampled_silhouette(spark: SparkSession, data_dir: str, fraction: float = 0.1
     """State silhouette estimated from a seeded 10% sample scored against all counties."""
     return evaluation.sampled_silhouette(_state_points(_ctx(spark, data_dir)), ["lat_z", "lon_z"],
                                          "state_fips", fraction, seed)
+
+
+# --------------------------------------------------------------- streaming
+
+def _landing(data_dir: str, name: str = "storm_details") -> str:
+    """Streaming source path of a landed table: its folder, or a glob for a single file."""
+    path = os.path.join(data_dir, f"{name}.parquet")
+    return path if os.path.isdir(path) else path + "*"
+
+
+def stream_event_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned events appended by the streaming ingest, after all landed records."""
+    ctx = _ctx(spark, data_dir)
+    out = scratch_path(spark, "stream-clean")
+    events_path, _ = ingest.run_event_cleaning(spark, _landing(data_dir), ctx.details.schema, ctx.selection, out)
+    return ingest.read_appended(spark, events_path, ctx.clean.schema)
+
+
+def stream_latest_revision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event table upserted by the streaming ingest under the newest-revision rule."""
+    ctx = _ctx(spark, data_dir)
+    out = scratch_path(spark, "stream-latest")
+    table = ingest.run_latest_revision(spark, _landing(data_dir), ctx.details.schema, ctx.selection, out)
+    return spark.read.parquet(table).select(*ctx.raw.columns)
+
+
+def stream_county_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running severe-event counts per county and year kept by the streaming ingest."""
+    ctx = _ctx(spark, data_dir)
+    out = scratch_path(spark, "stream-counts")
+    table = ingest.run_county_year_counts(spark, _landing(data_dir), ctx.details.schema, ctx.selection, out)
+    return spark.read.parquet(table).select("county_fips", "year", "severe_events", "episodes", "casualties")
