@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from hazardlens.operators import (
     approx, evaluation, events, frequency, layers, panel, pivot, revisions, shapes, siting, vulnerability,
 )
+from hazardlens.plans import runs
 from hazardlens.plans.context import StormRisk
 from hazardlens.session import scratch_path
 from hazardlens.sources import storm_files
@@ -346,3 +347,15 @@ def stream_county_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     out = scratch_path(spark, "stream-counts")
     table = ingest.run_county_year_counts(spark, _landing(data_dir), ctx.details.schema, ctx.selection, out)
     return spark.read.parquet(table).select("county_fips", "year", "severe_events", "episodes", "casualties")
+
+
+# --------------------------------------------------------------- full runs
+
+def storm_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every ingest table and report their row counts."""
+    return runs.storm_etl_run(spark, data_dir)
+
+
+def risk_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every risk-model table and report their row counts."""
+    return runs.risk_model_run(spark, data_dir)
