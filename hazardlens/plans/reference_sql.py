@@ -340,6 +340,12 @@ SEVERITY_SAMPLE_SQL = "WITH " + _IMPUTED + r"""
 SELECT county_fips, year, casualty_rate * (1 + vulnerability_rate / 100.0) AS intensity FROM intensity
 WHERE casualty_rate * (1 + vulnerability_rate / 100.0) > 0"""
 
+STREAM_COUNTY_YEAR_COUNTS_SQL = "WITH " + _CLEAN + r"""
+SELECT CO_FIPS AS county_fips, YEAR AS year, COUNT(*) AS severe_events, COUNT(DISTINCT EPISODE_ID) AS episodes,
+       CAST(SUM(COALESCE(INJURIES_DIRECT, 0) + COALESCE(INJURIES_INDIRECT, 0)
+                + COALESCE(DEATHS_DIRECT, 0) + COALESCE(DEATHS_INDIRECT, 0)) AS BIGINT) AS casualties
+FROM severe GROUP BY CO_FIPS, YEAR"""
+
 ALL = {
     "storm_file_selection": STORM_FILE_SELECTION_SQL,
     "storm_raw_ingest": STORM_RAW_INGEST_SQL,
@@ -372,4 +378,8 @@ ALL = {
     "vulnerability_imputation": VULNERABILITY_IMPUTATION_SQL,
     "casualty_intensity": CASUALTY_INTENSITY_SQL,
     "severity_sample": SEVERITY_SAMPLE_SQL,
+    # The streams end in the same tables as their batch counterparts.
+    "stream_event_cleaning": CLEAN_STORM_EVENTS_SQL,
+    "stream_latest_revision": LATEST_REVISION_UPSERT_SQL,
+    "stream_county_year_counts": STREAM_COUNTY_YEAR_COUNTS_SQL,
 }
