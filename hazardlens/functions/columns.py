@@ -77,20 +77,65 @@ def event_date(yearmonth: str | Column, day: str | Column) -> Column:
 
 
 def _code_number(raw: str | Column, fallback: int) -> Column:
-    """A typed code read as a number: trimmed, fractions truncated, else ``fallback``."""
+    """A typed code read as a number: trimmed, fractions truncated, else ``fallback``.
+
+    NaN and NULL fail the magnitude test (NaN compares above every number), so one
+    comparison covers unreadable, missing and non-finite values.
+    """
     parsed = F.trim(col(raw).cast("string")).try_cast("double")
-    finite = parsed.isNotNull() & ~F.isnan(parsed) & (F.abs(parsed) < F.lit(1e15))
-    return F.when(finite, parsed.cast("long")).otherwise(F.lit(fallback).cast("long"))
+    return F.when(F.abs(parsed) < F.lit(1e15), parsed.cast("long")).otherwise(F.lit(fallback).cast("long"))
+
+
+def _zero_pad(n: Column, width: int) -> Column:
+    """Decimal text of ``n`` padded with zeros to at least ``width`` characters, as
+    printf's %0<width>d does (never truncating, sign first)."""
+    digits = F.abs(n).cast("string")
+    inner = width - 1
+
+    def pad(text: Column, w: int) -> Column:
+        return F.when(F.length(text) >= w, text).otherwise(F.lpad(text, w, "0")) if w > 0 else text
+
+    return F.when(n < 0, F.concat(F.lit("-"), pad(digits, inner))).otherwise(pad(digits, width))
+
+
+def state_number(raw: str | Column) -> Column:
+    """State code as typed ('6', '06', '6.0', junk) read as a number; unreadable gives 99."""
+    return _code_number(raw, UNKNOWN_STATE)
+
+
+def county_number(raw: str | Column) -> Column:
+    """County code as typed read as a number; unreadable gives 999."""
+    return _code_number(raw, UNKNOWN_COUNTY)
+
+
+def pad_state(number: Column) -> Column:
+    return _zero_pad(number, 2)
+
+
+def pad_county(number: Column) -> Column:
+    return _zero_pad(number, 3)
 
 
 def padded_state(raw: str | Column) -> Column:
-    """State code as typed ('6', '06', '6.0', junk) to two digits; unreadable gives '99'."""
-    return F.format_string("%02d", _code_number(raw, UNKNOWN_STATE))
+    """State code as typed to two digits; unreadable gives '99'."""
+    return pad_state(state_number(raw))
 
 
 def padded_county(raw: str | Column) -> Column:
     """County code as typed to three digits; unreadable gives '999'."""
-    return F.format_string("%03d", _code_number(raw, UNKNOWN_COUNTY))
+    return pad_county(county_number(raw))
+
+
+def key_numbers_in_range(state: Column, county: Column, low: str = FIPS_LOW, high: str = FIPS_HIGH) -> Column:
+    """The range rule evaluated on the code numbers.
+
+    For a state in 0-99 and a county in 0-999 the padded key has five digits, so
+    comparing it as text equals comparing state * 1000 + county as numbers; other
+    codes fall back to the text rule. This keeps the key text out of the filter.
+    """
+    regular = state.between(0, 99) & county.between(0, 999)
+    numeric = (state * 1000 + county).between(int(low), int(high)) & (state != 99)
+    return F.when(regular, numeric).otherwise(fips_in_range(F.concat(pad_state(state), pad_county(county)), low, high))
 
 
 def compose_fips(state: str | Column, county: str | Column) -> Column:

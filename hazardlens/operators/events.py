@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazardlens.functions.columns import (
-    CASUALTY_COLUMNS, DIRECT_CASUALTY_COLUMNS, any_positive, compose_fips, date_problem,
-    event_date, fips_in_range, null_as_zero_sum, padded_county, padded_state, state_of,
+    CASUALTY_COLUMNS, DIRECT_CASUALTY_COLUMNS, any_positive, compose_fips, county_number, date_problem,
+    event_date, fips_in_range, key_numbers_in_range, null_as_zero_sum, pad_county, pad_state, state_number,
+    state_of,
 )
 
 EVENT_COLUMNS = [
@@ -28,19 +29,22 @@ def clean_events(raw: DataFrame) -> DataFrame:
     DATE comes from BEGIN_YEARMONTH and BEGIN_DAY (rows without a valid date are
     left to ``quarantine_invalid_dates``); STATE_FIPS and CZ_FIPS are padded codes;
     CO_FIPS is their concatenation and must pass the range rule. Repeats are kept.
+    The filter works on the parsed code numbers; the key text is built once, for
+    kept rows only.
     """
-    dated = raw.select(
+    parsed = raw.select(
         "EPISODE_ID", "EVENT_ID", "EVENT_TYPE",
-        padded_county("CZ_FIPS").alias("CZ_FIPS"),
-        padded_state("STATE_FIPS").alias("STATE_FIPS"),
+        county_number("CZ_FIPS").alias("_cz"),
+        state_number("STATE_FIPS").alias("_st"),
         *CASUALTY_COLUMNS, "DAMAGE_PROPERTY",
         event_date("BEGIN_YEARMONTH", "BEGIN_DAY").alias("DATE"),
     )
     return (
-        dated.where(F.col("DATE").isNotNull())
+        parsed.where(F.col("DATE").isNotNull() & key_numbers_in_range(F.col("_st"), F.col("_cz")))
+        .withColumn("CZ_FIPS", pad_county(F.col("_cz")))
+        .withColumn("STATE_FIPS", pad_state(F.col("_st")))
         .withColumn("YEAR", F.year("DATE"))
         .withColumn("CO_FIPS", F.concat("STATE_FIPS", "CZ_FIPS"))
-        .where(fips_in_range("CO_FIPS"))
         .select(*EVENT_COLUMNS)
     )
 

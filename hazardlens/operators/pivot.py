@@ -28,20 +28,22 @@ def severe_type_counts(direct: DataFrame) -> DataFrame:
 
 
 def event_type_pivot(counts: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One row per county, one ``<label>_severe`` count column per label (0 when
-    absent), the number of labels seen and the total events.
-
-    Labels are bounded by the catalog; names that collide after cleaning are
-    rejected rather than merged silently."""
-    entries = catalog.orderBy("EVENT_TYPE").limit(MAX_LABELS + 1).collect()
+    """One row per county, one ``<label>_severe`` count column per cleaned label name
+    (0 when absent), the number of distinct labels seen and the total events.
+
+    Labels that clean to the same name (such as 'HAIL' and 'Hail') share one column,
+    which holds their summed counts; the catalog marks them as clashing. The number
+    of columns is bounded by the catalog, which is collected to the driver.
+    """
+    entries = catalog.orderBy("column_name", "EVENT_TYPE").limit(MAX_LABELS + 1).collect()
     if len(entries) > MAX_LABELS:
         raise ValueError(f"more than {MAX_LABELS} event labels; a wide table is not sensible")
-    clashes = [e.EVENT_TYPE for e in entries if e.clash]
-    if clashes:
-        raise ValueError(f"event labels clash after cleaning: {clashes}")
+    labels_by_column: dict[str, list[str]] = {}
+    for e in entries:
+        labels_by_column.setdefault(e.column_name, []).append(e.EVENT_TYPE)
     c = counts.where(F.col("county_fips").isNotNull())
-    cols = [F.sum(F.when(F.col("EVENT_TYPE") == e.EVENT_TYPE, F.col("event_count")).otherwise(0))
-            .cast("long").alias(e.column_name) for e in entries]
+    cols = [F.sum(F.when(F.col("EVENT_TYPE").isin(labels), F.col("event_count")).otherwise(0))
+            .cast("long").alias(name) for name, labels in labels_by_column.items()]
     return c.groupBy("county_fips").agg(
         *cols,
         F.countDistinct("EVENT_TYPE").alias("severe_event_types"),
