@@ -121,3 +121,10 @@ def compound_risk_map(lonlat: DataFrame, annual_loss: DataFrame, expected_severi
         *[F.lit(avg[a]).cast("double").alias(m) for m, a in zip(MAP_METRICS[2:], AVERAGE_NAMES[2:])],
     )
     return mapped.unionByName(filled).withColumn("expected_severity", F.lit(expected_severity).cast("double"))
+
+
+def ordered_output(df: DataFrame, keys) -> DataFrame:
+    """Rows sorted ascending by ``keys`` with NULLs last, for stored tables that are
+    read by people (county, county and year, label). A range-partitioned sort."""
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    return df.orderBy(*[F.asc_nulls_last(k) for k in keys])

@@ -13,6 +13,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazardlens.session import checkpoint_root
+
 log = logging.getLogger(__name__)
 
 MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists"}
@@ -90,3 +92,26 @@ class TableStore:
 
     def row_count(self, name: str) -> int:
         return self.read(name).count()
+
+    def sql(self, query: str, tables=(), **params) -> DataFrame:
+        """Run parameterised Spark SQL over stored tables.
+
+        Each name in ``tables`` is exposed as a temporary view of the stored table;
+        ``params`` bind named markers such as ``:state`` safely, never by pasting text.
+        """
+        for name in tables:
+            self.read(name).createOrReplaceTempView(name)
+        return self.spark.sql(query, args=params or None)
+
+    def replace_from_sql(self, name: str, query: str, tables=(), key=None, **params) -> DataFrame:
+        """Rebuild table ``name`` from a query, replacing it whole.
+
+        When the query reads the table it replaces, its result is checkpointed to
+        the shared checkpoint folder first, so the overwrite never reads the files
+        it deletes.
+        """
+        result = self.sql(query, tables, **params)
+        if name in tables:
+            checkpoint_root(self.spark)
+            result = result.checkpoint(eager=True)
+        return self.write(result, name, key=key)
