@@ -12,7 +12,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazardlens.operators import evaluation, events, panel, shapes, siting
+from hazardlens.operators import evaluation, events, layers, panel, shapes, siting
 from hazardlens.plans.context import StormRisk
 from hazardlens.session import scratch_path
 from hazardlens.sources import storm_files
@@ -40,7 +40,7 @@ def storm_etl_run(spark: SparkSession, data_dir: str, store: TableStore | None =
     counts = []
     tracts = store.write(shapes.ingest_tracts(ctx.tracts), TRACTS)
     counts.append((TRACTS, tracts.count()))
-    census = store.write(ctx.census_counties, CENSUS, key="county_fips")
+    census = store.write(layers.ordered_output(ctx.census_counties, "county_fips"), CENSUS, key="county_fips")
     counts.append((CENSUS, census.count()))
     raw = storm_files.load_raw_table(spark, store, ctx.details, ctx.selection, RAW)
     counts.append((RAW, raw.count()))
@@ -48,7 +48,8 @@ def storm_etl_run(spark: SparkSession, data_dir: str, store: TableStore | None =
     clean = store.write(events.clean_events(raw), EVENTS)
     counts.append((EVENTS, clean.count()))
     episodes = panel.county_episodes(events.severe_events(clean))
-    stored_panel = store.write(panel.dense_panel(episodes), EPISODES, key=["county_fips", "year"])
+    stored_panel = store.write(layers.ordered_output(panel.dense_panel(episodes), ["county_fips", "year"]),
+                               EPISODES, key=["county_fips", "year"])
     counts.append((EPISODES, stored_panel.count()))
     return _report(spark, counts)
 
@@ -79,7 +80,8 @@ def risk_model_run(spark: SparkSession, data_dir: str, store: TableStore | None
         ]
         counts = []
         for name, df, key in plan:
-            counts.append((name, store.write(df, name, key=key).count()))
+            # County and depot tables are small and read by people: stored sorted.
+            counts.append((name, store.write(layers.ordered_output(df, key), name, key=key).count()))
         fit = ctx.severity_params
         log.info("severity fit: shape=%s scale=%s expected_severity=%s n=%s",
                  fit["shape"], fit["scale"], fit["expected_severity"], fit["n"])

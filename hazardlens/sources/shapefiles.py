@@ -1,0 +1,127 @@
+"""Reading zipped ESRI shapefiles of polygons as rows with a geometry struct.
+
+Each archive is read by the binary-file source and decoded in the task that reads
+it: the ``.shp`` part gives polygon rings, the ``.dbf`` part the attribute row of
+each record. A zip cannot be split, so one archive is one task; records leave the
+task in batches, so a large archive never becomes one huge Arrow batch. Attributes
+come back as a string map; ``tract_rows`` picks and types the tract columns.
+
+In a shapefile, clockwise rings are shells and counter-clockwise rings are holes
+of the shell before them. Null shapes give a NULL geometry.
+"""
+
+from __future__ import annotations
+
+import io
+import struct
+import zipfile
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from hazardlens.functions.geometry import WEB_MERCATOR
+
+RECORDS_PER_BATCH = 5_000
+SHAPE_NULL, SHAPE_POLYGON = 0, 5
+ROW_SCHEMA = ("archive string, record long, attributes map<string,string>, "
+              "geometry struct<kind:string,srid:int,parts:array<array<array<struct<x:double,y:double>>>>>")
+
+
+def _dbf_rows(data: bytes):
+    """Attribute dictionaries of a dBase III table, in record order."""
+    n_records, header_len, record_len = struct.unpack("<IHH", data[4:12])
+    fields, pos = [], 32
+    while data[pos] != 0x0D:
+        name = data[pos:pos + 11].split(b"\x00")[0].decode("latin-1")
+        fields.append((name, data[pos + 16]))
+        pos += 32
+    for i in range(n_records):
+        start = header_len + i * record_len
+        rec = data[start:start + record_len]
+        if rec[:1] == b"*":
+            yield None
+            continue
+        values, off = {}, 1
+        for name, length in fields:
+            text = rec[off:off + length].decode("latin-1").strip()
+            values[name] = text or None
+            off += length
+        yield values
+
+
+def _ring_is_clockwise(ring) -> bool:
+    s = sum(ax * by - bx * ay for (ax, ay), (bx, by) in zip(ring, ring[1:]))
+    return s < 0
+
+
+def _polygon(content: bytes, srid: int):
+    shape_type = struct.unpack("<i", content[:4])[0]
+    if shape_type == SHAPE_NULL:
+        return None
+    if shape_type != SHAPE_POLYGON:
+        raise ValueError(f"unsupported shape type {shape_type}")
+    n_parts, n_points = struct.unpack("<ii", content[36:44])
+    starts = list(struct.unpack(f"<{n_parts}i", content[44:44 + 4 * n_parts]))
+    coords = struct.unpack(f"<{2 * n_points}d", content[44 + 4 * n_parts:44 + 4 * n_parts + 16 * n_points])
+    points = list(zip(coords[0::2], coords[1::2]))
+    polygons = []
+    for a, b in zip(starts, starts[1:] + [n_points]):
+        ring = points[a:b]
+        if _ring_is_clockwise(ring) or not polygons:
+            polygons.append([ring])
+        else:
+            polygons[-1].append(ring)
+    parts = [[[{"x": x, "y": y} for x, y in ring] for ring in poly] for poly in polygons]
+    return {"kind": "Polygon" if len(parts) == 1 else "MultiPolygon", "srid": srid, "parts": parts}
+
+
+def _shp_shapes(data: bytes, srid: int):
+    pos = 100
+    while pos + 8 <= len(data):
+        number, words = struct.unpack(">ii", data[pos:pos + 8])
+        content = data[pos + 8:pos + 8 + 2 * words]
+        yield number, _polygon(content, srid)
+        pos += 8 + 2 * words
+
+
+def decode_archive(name: str, blob: bytes, srid: int = WEB_MERCATOR):
+    """(record, attributes, geometry) for every record of the shapefile in a zip."""
+    with zipfile.ZipFile(io.BytesIO(blob)) as z:
+        members = {m.lower().rsplit(".", 1)[-1]: m for m in z.namelist() if "." in m}
+        shp, dbf = z.read(members["shp"]), z.read(members["dbf"])
+    for (number, geom), attrs in zip(_shp_shapes(shp, srid), _dbf_rows(dbf)):
+        if attrs is not None:
+            yield number, attrs, geom
+
+
+def read_shapefiles(spark: SparkSession, zip_paths, srid: int = WEB_MERCATOR) -> DataFrame:
+    """Rows of all shapefiles in the given zip archives: archive, record number,
+    attribute map and geometry labelled ``srid``."""
+    def decode(batches):
+        for pdf in batches:
+            for path, content in zip(pdf["path"], pdf["content"]):
+                rows = []
+                for number, attrs, geom in decode_archive(path, bytes(content), srid):
+                    rows.append((path, number, attrs, geom))
+                    if len(rows) >= RECORDS_PER_BATCH:
+                        yield pd.DataFrame(rows, columns=["archive", "record", "attributes", "geometry"])
+                        rows = []
+                if rows:
+                    yield pd.DataFrame(rows, columns=["archive", "record", "attributes", "geometry"])
+
+    files = spark.read.format("binaryFile").load(list(zip_paths)).select("path", "content")
+    return files.mapInPandas(decode, ROW_SCHEMA)
+
+
+TRACT_COLUMNS = {
+    "TRACTFIPS": "string", "NRI_ID": "string", "STATEFIPS": "string", "COUNTYFIPS": "string",
+    "STCOFIPS": "string", "TRACT": "string", "COUNTY": "string", "POPULATION": "long",
+    "BUILDVALUE": "double", "AREA": "double",
+}
+
+
+def tract_rows(shapes: DataFrame) -> DataFrame:
+    """Tract attributes typed as in the tract table, with the geometry."""
+    return shapes.select(*[F.col("attributes")[c].try_cast(t).alias(c) for c, t in TRACT_COLUMNS.items()],
+                         "geometry")

@@ -1,0 +1,68 @@
+"""Decoding zipped shapefiles built by the test (all shapes and values made up)."""
+
+from __future__ import annotations
+
+import struct
+import zipfile
+
+from hazardlens.sources import shapefiles
+
+
+def _shp(shapes) -> bytes:
+    recs = b""
+    for i, rings in enumerate(shapes, 1):
+        if rings is None:
+            content = struct.pack("<i", 0)
+        else:
+            pts = [p for r in rings for p in r]
+            starts, n = [], 0
+            for r in rings:
+                starts.append(n)
+                n += len(r)
+            content = (struct.pack("<i4d2i", 5, 0, 0, 0, 0, len(rings), len(pts))
+                       + struct.pack(f"<{len(rings)}i", *starts)
+                       + struct.pack(f"<{2 * len(pts)}d", *[c for p in pts for c in p]))
+        recs += struct.pack(">ii", i, len(content) // 2) + content
+    header = struct.pack(">i20xi", 9994, (100 + len(recs)) // 2) + struct.pack("<ii8d", 1000, 5, *([0.0] * 8))
+    return header + recs
+
+
+def _dbf(fields, rows) -> bytes:
+    header_len = 32 + 32 * len(fields) + 1
+    rec_len = 1 + sum(f[2] for f in fields)
+    head = struct.pack("<BBBBIHH20x", 3, 99, 1, 1, len(rows), header_len, rec_len)
+    for name, kind, length, dec in fields:
+        head += name.encode().ljust(11, b"\0") + kind.encode() + b"\0" * 4 + bytes([length, dec]) + b"\0" * 14
+    body = b"".join(b" " + b"".join(str(v).encode("latin-1").ljust(f[2])[:f[2]] for v, f in zip(r, fields))
+                    for r in rows)
+    return head + b"\r" + body + b"\x1a"
+
+
+def _square(x, y, s, clockwise):
+    pts = [(x, y), (x, y + s), (x + s, y + s), (x + s, y), (x, y)]
+    return pts if clockwise else pts[::-1]
+
+
+def test_zipped_shapefile_rows(spark, tmp_path):
+    shapes = [
+        [_square(0, 0, 4, True), _square(1, 1, 1, False)],   # shell with a hole
+        [_square(10, 0, 1, True), _square(20, 0, 1, True)],  # two shells
+        None,                                                 # null shape
+    ]
+    fields = [("TRACTFIPS", "C", 11, 0), ("STCOFIPS", "C", 5, 0), ("COUNTY", "C", 12, 0),
+              ("POPULATION", "N", 10, 0), ("AREA", "N", 12, 3)]
+    rows = [("01001000100", "01001", "Doña Ana", 120, 1.5), ("01001000200", "01001", "Doña Ana", 80, 2.25),
+            ("01003000100", "01003", "Other", 5, 0.5)]
+    archive = tmp_path / "tracts.zip"
+    with zipfile.ZipFile(archive, "w") as z:
+        z.writestr("tracts/NRI_Tracts.shp", _shp(shapes))
+        z.writestr("tracts/NRI_Tracts.dbf", _dbf(fields, rows))
+    got = shapefiles.tract_rows(shapefiles.read_shapefiles(spark, [str(archive)])).orderBy("TRACTFIPS").collect()
+    assert [(r.TRACTFIPS, r.STCOFIPS, r.COUNTY, r.POPULATION, r.AREA) for r in got] == [
+        ("01001000100", "01001", "Doña Ana", 120, 1.5), ("01001000200", "01001", "Doña Ana", 80, 2.25),
+        ("01003000100", "01003", "Other", 5, 0.5)]
+    first, second, third = (r.geometry for r in got)
+    assert first.kind == "Polygon" and len(first.parts) == 1 and len(first.parts[0]) == 2
+    assert first.srid == 3857 and (first.parts[0][1][0].x, first.parts[0][1][0].y) == (1.0, 1.0)
+    assert second.kind == "MultiPolygon" and len(second.parts) == 2
+    assert third is None
