@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazardlens.functions.geometry import point
-from hazardlens.session import checkpoint_root
+from hazardlens.session import broadcast_bounded, checkpoint_root
 
 log = logging.getLogger(__name__)
 
@@ -229,3 +229,44 @@ def cluster_risk_totals(geo_risk: DataFrame, geographic: DataFrame, risk_weighte
 
     return totals(geographic, "depot_id", "geographic").unionByName(
         totals(risk_weighted, "risk_weighted_cluster", "risk_weighted"))
+
+
+EARTH_RADIUS_KM = 6371.0088
+
+
+def _great_circle_km(lat1, lon1, lat2, lon2) -> F.Column:
+    """Haversine distance in kilometres between two points given in degrees."""
+    p1, p2 = F.radians(lat1), F.radians(lat2)
+    dp, dl = p2 - p1, F.radians(lon2) - F.radians(lon1)
+    h = F.pow(F.sin(dp / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
+
+
+def depot_load_balance(assignments: DataFrame, geo_risk: DataFrame, depots: DataFrame) -> DataFrame:
+    """How compact and how evenly loaded each service area is.
+
+    Per depot: counties served, loss served and its share of all loss served, and
+    the great-circle distance from each county centre to the depot -- mean, loss-
+    weighted mean and greatest. The depot table has one row per depot (k rows), so
+    it is broadcast after a size check.
+    """
+    d = depots.select("depot_id", F.col("latitude").alias("d_lat"), F.col("longitude").alias("d_lon"))
+    pts = assignments.join(geo_risk.select("county_fips", "latitude", "longitude", "expected_annual_loss"),
+                           "county_fips")
+    dist = _great_circle_km(F.col("latitude"), F.col("longitude"), F.col("d_lat"), F.col("d_lon"))
+    w = F.col("expected_annual_loss")
+    per_depot = (
+        pts.join(broadcast_bounded(d, 100_000), "depot_id")
+        .withColumn("km", dist)
+        .groupBy("depot_id").agg(
+            F.count(F.lit(1)).alias("counties"),
+            F.sum(w).alias("loss_served"),
+            F.avg("km").alias("mean_distance_km"),
+            F.when(F.sum(w) > 0, F.sum(w * F.col("km")) / F.sum(w)).alias("loss_weighted_distance_km"),
+            F.max("km").alias("max_distance_km"),
+        )
+    )
+    total = per_depot.agg(F.sum("loss_served")).first()[0]
+    share = F.col("loss_served") / F.lit(total) if total else F.lit(None).cast("double")
+    return per_depot.select("depot_id", "counties", "loss_served", share.alias("loss_share"),
+                            "mean_distance_km", "loss_weighted_distance_km", "max_distance_km")

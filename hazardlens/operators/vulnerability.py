@@ -45,31 +45,32 @@ def impute_vulnerability(panel: DataFrame, counties: DataFrame, means: DataFrame
 
     A missing percentage takes its state's mean when the state has any census
     county row (even when that mean is NULL), otherwise the national mean. The
-    donor tables are at most one row per state plus one national row, so they are
-    broadcast after a size check; the census itself joins by key.
+    per-state donor table has at most one row per state and is broadcast after a
+    size check; the two national means are attached as literals; the census itself
+    joins by key.
     """
     if means is None:
         means = vulnerability_means(counties)
     states = means.where(F.col("_national") == 0).select(
         "state_fips", "pred12_mean", "pred3_mean", F.lit(True).alias("_state_seen"))
-    national = means.where(F.col("_national") == 1).select(
-        F.col("pred12_mean").alias("nat12"), F.col("pred3_mean").alias("nat3"), F.lit(0).alias("_k"))
+    # The national means are two numbers; they are attached as literals.
+    national = means.where(F.col("_national") == 1).select("pred12_mean", "pred3_mean").first()
+    nat12 = national["pred12_mean"] if national else None
+    nat3 = national["pred3_mean"] if national else None
     census = counties.select("county_fips", "POPUNI", "PRED12_PE", "PRED3_PE")
 
-    def filled(value: str, state_mean: str, national_mean: str) -> F.Column:
+    def filled(value: str, state_mean: str, national_mean) -> F.Column:
         return F.when(F.col(value).isNotNull(), F.col(value)).when(
-            F.col("_state_seen"), F.col(state_mean)).otherwise(F.col(national_mean))
+            F.col("_state_seen"), F.col(state_mean)).otherwise(F.lit(national_mean).cast("double"))
 
     return (
         panel.select("county_fips", "year", *[c for c in panel.columns if c not in ("county_fips", "year")])
         .withColumn("state_fips", state_of("county_fips"))
         .join(census, "county_fips", "left")
         .join(broadcast_bounded(states, MAX_STATES), "state_fips", "left")
-        .withColumn("_k", F.lit(0))
-        .join(broadcast_bounded(national, 1), "_k", "left")
-        .withColumn("PRED12_PE_imputed", filled("PRED12_PE", "pred12_mean", "nat12"))
-        .withColumn("PRED3_PE_imputed", filled("PRED3_PE", "pred3_mean", "nat3"))
-        .drop("_k", "_state_seen", "pred12_mean", "pred3_mean", "nat12", "nat3")
+        .withColumn("PRED12_PE_imputed", filled("PRED12_PE", "pred12_mean", nat12))
+        .withColumn("PRED3_PE_imputed", filled("PRED3_PE", "pred3_mean", nat3))
+        .drop("_state_seen", "pred12_mean", "pred3_mean")
     )
 
 

@@ -292,6 +292,13 @@ def depot_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return siting.depot_count_sweep(_ctx(spark, data_dir).scaled)
 
 
+def depot_load_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per depot: counties, loss served and its share, and distances from the
+    counties it serves (mean, loss-weighted, greatest)."""
+    ctx = _ctx(spark, data_dir)
+    return siting.depot_load_balance(ctx.service_areas, ctx.geo_risk, ctx.depots)
+
+
 def cluster_risk_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = _ctx(spark, data_dir)
     return siting.cluster_risk_totals(ctx.geo_risk, ctx.service_areas, ctx.risk_clusters)
