@@ -69,11 +69,12 @@ def date_problem(yearmonth: str | Column, day: str | Column) -> Column:
 def event_date(yearmonth: str | Column, day: str | Column) -> Column:
     """Calendar date from ``YYYYMM`` and a day of month; NULL when impossible.
 
-    The date is only built once the parts are known to be valid, so ANSI mode
-    never raises on bad input.
+    The time-zone-free timestamp builder returns NULL for an impossible date
+    instead of raising, and keeps the expression small for the optimizer.
     """
-    ym, d = col(yearmonth), col(day)
-    return F.when(date_problem(ym, d).isNull(), F.make_date(_year(ym), _month(ym), d))
+    ym = col(yearmonth)
+    zero = F.lit(0)
+    return F.to_date(F.try_make_timestamp_ntz(_year(ym), _month(ym), col(day), zero, zero, zero))
 
 
 def _code_number(raw: str | Column, fallback: int) -> Column:
@@ -86,18 +87,6 @@ def _code_number(raw: str | Column, fallback: int) -> Column:
     return F.when(F.abs(parsed) < F.lit(1e15), parsed.cast("long")).otherwise(F.lit(fallback).cast("long"))
 
 
-def _zero_pad(n: Column, width: int) -> Column:
-    """Decimal text of ``n`` padded with zeros to at least ``width`` characters, as
-    printf's %0<width>d does (never truncating, sign first)."""
-    digits = F.abs(n).cast("string")
-    inner = width - 1
-
-    def pad(text: Column, w: int) -> Column:
-        return F.when(F.length(text) >= w, text).otherwise(F.lpad(text, w, "0")) if w > 0 else text
-
-    return F.when(n < 0, F.concat(F.lit("-"), pad(digits, inner))).otherwise(pad(digits, width))
-
-
 def state_number(raw: str | Column) -> Column:
     """State code as typed ('6', '06', '6.0', junk) read as a number; unreadable gives 99."""
     return _code_number(raw, UNKNOWN_STATE)
@@ -108,12 +97,19 @@ def county_number(raw: str | Column) -> Column:
     return _code_number(raw, UNKNOWN_COUNTY)
 
 
-def pad_state(number: Column) -> Column:
-    return _zero_pad(number, 2)
+def pad_state(number: str | Column) -> Column:
+    """Zero-padded to at least two digits, never cut (printf's %02d)."""
+    return F.format_string("%02d", col(number))
+
 
+def pad_county(number: str | Column) -> Column:
+    """Zero-padded to at least three digits, never cut (printf's %03d)."""
+    return F.format_string("%03d", col(number))
 
-def pad_county(number: Column) -> Column:
-    return _zero_pad(number, 3)
+
+def county_key(state: str | Column, county: str | Column) -> Column:
+    """Five-character county key from the two code numbers."""
+    return F.format_string("%02d%03d", col(state), col(county))
 
 
 def padded_state(raw: str | Column) -> Column:
@@ -126,21 +122,9 @@ def padded_county(raw: str | Column) -> Column:
     return pad_county(county_number(raw))
 
 
-def key_numbers_in_range(state: Column, county: Column, low: str = FIPS_LOW, high: str = FIPS_HIGH) -> Column:
-    """The range rule evaluated on the code numbers.
-
-    For a state in 0-99 and a county in 0-999 the padded key has five digits, so
-    comparing it as text equals comparing state * 1000 + county as numbers; other
-    codes fall back to the text rule. This keeps the key text out of the filter.
-    """
-    regular = state.between(0, 99) & county.between(0, 999)
-    numeric = (state * 1000 + county).between(int(low), int(high)) & (state != 99)
-    return F.when(regular, numeric).otherwise(fips_in_range(F.concat(pad_state(state), pad_county(county)), low, high))
-
-
 def compose_fips(state: str | Column, county: str | Column) -> Column:
     """Five-character county key from the raw state and county codes."""
-    return F.concat(padded_state(state), padded_county(county))
+    return county_key(state_number(state), county_number(county))
 
 
 def fips_in_range(fips: str | Column, low: str = FIPS_LOW, high: str = FIPS_HIGH) -> Column:

@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazardlens.functions.columns import (
-    CASUALTY_COLUMNS, DIRECT_CASUALTY_COLUMNS, any_positive, compose_fips, county_number, date_problem,
-    event_date, fips_in_range, key_numbers_in_range, null_as_zero_sum, pad_county, pad_state, state_number,
-    state_of,
+    CASUALTY_COLUMNS, DIRECT_CASUALTY_COLUMNS, any_positive, compose_fips, county_key, county_number,
+    date_problem, event_date, fips_in_range, null_as_zero_sum, pad_county, pad_state, state_number, state_of,
 )
 
 EVENT_COLUMNS = [
@@ -29,8 +28,7 @@ def clean_events(raw: DataFrame) -> DataFrame:
     DATE comes from BEGIN_YEARMONTH and BEGIN_DAY (rows without a valid date are
     left to ``quarantine_invalid_dates``); STATE_FIPS and CZ_FIPS are padded codes;
     CO_FIPS is their concatenation and must pass the range rule. Repeats are kept.
-    The filter works on the parsed code numbers; the key text is built once, for
-    kept rows only.
+    Each code is parsed once into a number and formatted from it.
     """
     parsed = raw.select(
         "EPISODE_ID", "EVENT_ID", "EVENT_TYPE",
@@ -40,11 +38,11 @@ def clean_events(raw: DataFrame) -> DataFrame:
         event_date("BEGIN_YEARMONTH", "BEGIN_DAY").alias("DATE"),
     )
     return (
-        parsed.where(F.col("DATE").isNotNull() & key_numbers_in_range(F.col("_st"), F.col("_cz")))
-        .withColumn("CZ_FIPS", pad_county(F.col("_cz")))
-        .withColumn("STATE_FIPS", pad_state(F.col("_st")))
+        parsed.withColumn("CO_FIPS", county_key("_st", "_cz"))
+        .where(F.col("DATE").isNotNull() & fips_in_range("CO_FIPS"))
+        .withColumn("CZ_FIPS", pad_county("_cz"))
+        .withColumn("STATE_FIPS", pad_state("_st"))
         .withColumn("YEAR", F.year("DATE"))
-        .withColumn("CO_FIPS", F.concat("STATE_FIPS", "CZ_FIPS"))
         .select(*EVENT_COLUMNS)
     )
 
