@@ -102,14 +102,18 @@ def state_year_casualties(events: DataFrame) -> DataFrame:
 
 
 def event_type_trends(severe: DataFrame) -> DataFrame:
-    """Severe events per event label and year, with the counties hit and casualties."""
-    return (
-        severe.groupBy("EVENT_TYPE", F.col("YEAR").alias("year"))
-        .agg(
-            F.count(F.lit(1)).alias("event_count"),
-            F.countDistinct("CO_FIPS").alias("counties"),
-            F.sum(null_as_zero_sum(CASUALTY_COLUMNS)).cast("long").alias("casualties"),
-        )
+    """Severe events per event label and year, with the counties hit and casualties.
+
+    Distinct counties are counted in two grouping steps (label, year, county and
+    then label, year), both combined on the map side, instead of a distinct
+    aggregate that would copy every row.
+    """
+    per_county = severe.groupBy("EVENT_TYPE", F.col("YEAR").alias("year"), "CO_FIPS").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(null_as_zero_sum(CASUALTY_COLUMNS)).alias("c"))
+    return per_county.groupBy("EVENT_TYPE", "year").agg(
+        F.sum("n").alias("event_count"),
+        F.count(F.col("CO_FIPS")).alias("counties"),
+        F.sum("c").cast("long").alias("casualties"),
     )
 
 
@@ -119,8 +123,10 @@ def late_file_rows(raw: DataFrame) -> DataFrame:
         "FILE_YEAR", "EVENT_ID",
         F.year(event_date("BEGIN_YEARMONTH", "BEGIN_DAY")).alias("event_year"),
     )
-    return (
+    per_event = (
         dated.where(F.col("event_year") < F.col("FILE_YEAR"))
-        .groupBy(F.col("FILE_YEAR").alias("file_year"), "event_year")
-        .agg(F.count(F.lit(1)).alias("row_count"), F.countDistinct("EVENT_ID").alias("event_count"))
+        .groupBy(F.col("FILE_YEAR").alias("file_year"), "event_year", "EVENT_ID")
+        .agg(F.count(F.lit(1)).alias("n"))
     )
+    return per_event.groupBy("file_year", "event_year").agg(
+        F.sum("n").alias("row_count"), F.count(F.lit(1)).alias("event_count"))

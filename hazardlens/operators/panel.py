@@ -88,9 +88,10 @@ def dense_panel(episodes: DataFrame) -> DataFrame:
 def multi_county_episodes(episodes: DataFrame) -> DataFrame:
     """Reach of each severe episode: counties, years, date span and casualties."""
     casualties = sum((F.col(name) for name, _ in CASUALTY_SUMS), F.lit(0))
+    # One episode touches few counties and years, so their sets stay small.
     return episodes.groupBy("episode_id").agg(
-        F.countDistinct("county_fips").alias("counties"),
-        F.countDistinct("year").alias("years"),
+        F.size(F.collect_set("county_fips")).cast("long").alias("counties"),
+        F.size(F.collect_set("year")).cast("long").alias("years"),
         F.min("first_date").alias("first_date"),
         F.max("first_date").alias("last_date"),
         F.sum(casualties).cast("long").alias("casualties"),

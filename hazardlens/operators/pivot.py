@@ -46,7 +46,8 @@ def event_type_pivot(counts: DataFrame, catalog: DataFrame) -> DataFrame:
             .cast("long").alias(name) for name, labels in labels_by_column.items()]
     return c.groupBy("county_fips").agg(
         *cols,
-        F.countDistinct("EVENT_TYPE").alias("severe_event_types"),
+        # The counts hold one row per county and label, so this counts labels.
+        F.count("EVENT_TYPE").alias("severe_event_types"),
         F.sum("event_count").cast("long").alias("total_severe_events"),
     )
 

@@ -48,10 +48,11 @@ def revision_changes(raw: DataFrame, key: str = KEY) -> DataFrame:
     r = _ranked(raw)
     vals = [F.col(c) for c in CASUALTY_COLUMNS]
     packed = F.struct(F.col("_rev").alias("rev"), F.col("SOURCE_FILE").alias("file"), *vals)
+    # At least two distinct files exactly when the least and greatest differ.
     per_event = r.groupBy(key).agg(
-        F.countDistinct("SOURCE_FILE").alias("files"),
+        F.min("SOURCE_FILE").alias("_first"), F.max("SOURCE_FILE").alias("_last"),
         F.min(packed).alias("old"), F.max(packed).alias("new"),
-    ).where(F.col("files") >= 2)
+    ).where(F.col("_first") != F.col("_last"))
     changes = F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(f"old.{c}").alias("old_value"),
                  F.col(f"new.{c}").alias("new_value"))
