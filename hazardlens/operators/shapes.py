@@ -242,6 +242,11 @@ def _stitch_groups(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def dissolve(tracts: DataFrame, key: str = "STCOFIPS") -> DataFrame:
     """One boundary per county: the union of its tracts' polygons, with area,
-    perimeter and the number of polygons and holes. NULL geometries are skipped."""
-    edges = boundary_edges(oriented_edges(tracts, key))
+    perimeter and the number of polygons and holes. NULL geometries are skipped.
+
+    A shape delivered twice for one county is the same area, so repeated
+    (county, shape) rows are kept once before their edges are counted.
+    """
+    shaped = tracts.where(F.col("geometry").isNotNull()).dropDuplicates([key, "geometry"])
+    edges = boundary_edges(oriented_edges(shaped, key))
     return edges.groupBy("county_fips").applyInPandas(_stitch_groups, BOUNDARY_SCHEMA)

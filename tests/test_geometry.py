@@ -55,6 +55,17 @@ def tracts_df(spark):
     return spark.createDataFrame(rows, SCHEMA)
 
 
+def test_repeated_tract_rows_count_once(spark):
+    base = tracts_df(spark)
+    doubled = base.unionByName(base.where(F.col("TRACTFIPS").isin("01001000200", "01003000001")))
+    once = {r.county_fips: r for r in shapes.dissolve(base).collect()}
+    twice = {r.county_fips: r for r in shapes.dissolve(doubled).collect()}
+    for county in ("01001", "01003"):
+        assert (twice[county].polygons, twice[county].holes) == (once[county].polygons, once[county].holes)
+        assert twice[county].area == pytest.approx(once[county].area, abs=1e-6)
+        assert twice[county].perimeter == pytest.approx(once[county].perimeter, abs=1e-6)
+
+
 @pytest.fixture(scope="module")
 def boundaries(spark):
     rows = shapes.dissolve(tracts_df(spark)).collect()
