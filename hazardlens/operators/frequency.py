@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazardlens.functions.columns import prob_at_least_one, round_half_even, state_of
@@ -114,3 +114,63 @@ def frequency_shift_test(panel: DataFrame, split_year: int = 2012) -> DataFrame:
     a = rates.select(F.col("rate_a").alias("value")).where(F.col("value").isNotNull())
     b = rates.select(F.col("rate_b").alias("value")).where(F.col("value").isNotNull())
     return ks_two_sample(a, b, "value")
+
+
+def _equal_rate_p_value(n: Column, k: Column, p: Column) -> Column:
+    """Two-sided exact p-value of ``k`` successes in ``n`` trials with chance ``p``:
+    twice the smaller tail, capped at 1.
+
+    The binomial probabilities are walked from 0 to n in log space inside one
+    ``aggregate`` (log P(i+1) = log P(i) + log((n-i)/(i+1)) + log(p/(1-p))), so
+    nothing leaves the JVM and large counts do not underflow the start term.
+    """
+    logit = F.log(p) - F.log1p(-p)
+    start = F.struct((n * F.log1p(-p)).alias("lp"), F.lit(0.0).alias("lo"), F.lit(0.0).alias("hi"))
+
+    def step(acc, i):
+        pmf = F.exp(acc["lp"])
+        nxt = F.when(i < n, acc["lp"] + F.log(n - i) - F.log(i + 1) + logit).otherwise(acc["lp"])
+        return F.struct(
+            nxt.alias("lp"),
+            (acc["lo"] + F.when(i <= k, pmf).otherwise(0.0)).alias("lo"),
+            (acc["hi"] + F.when(i >= k, pmf).otherwise(0.0)).alias("hi"),
+        )
+
+    tails = F.aggregate(F.sequence(F.lit(0).cast("long"), n), start, step)
+    return F.least(F.lit(1.0), 2 * F.least(tails["lo"], tails["hi"]))
+
+
+def county_rate_trend(panel: DataFrame, split_year: int = 2012, alpha: float = 0.05) -> DataFrame:
+    """Change of each county's severe-episode rate between the years before
+    ``split_year`` and the years from it on.
+
+    Episodes in the two periods are Poisson with rates r1, r2 over t1 and t2
+    panel years. Given the total n, the later count is Binomial(n, t2/(t1+t2))
+    when r1 = r2, which gives an exact test of equal rates. ``trend`` is
+    'rising' or 'falling' when the p-value is below ``alpha``, else 'steady'.
+    ``rate_ratio`` (later over earlier rate) is NULL without earlier episodes;
+    the p-value is NULL when one period has no years.
+    """
+    early = F.col("year") < split_year
+    per = panel.groupBy("county_fips").agg(
+        F.sum(F.when(early, 1).otherwise(0)).cast("int").alias("early_years"),
+        F.sum(F.when(early, 0).otherwise(1)).cast("int").alias("late_years"),
+        F.sum(F.when(early, F.col("event_count")).otherwise(0)).cast("long").alias("early_episodes"),
+        F.sum(F.when(early, 0).otherwise(F.col("event_count"))).cast("long").alias("late_episodes"),
+    )
+    t1, t2 = F.col("early_years"), F.col("late_years")
+    k1, k2 = F.col("early_episodes"), F.col("late_episodes")
+    early_rate = F.when(t1 > 0, k1 / t1)
+    late_rate = F.when(t2 > 0, k2 / t2)
+    p_value = F.when((t1 > 0) & (t2 > 0), _equal_rate_p_value(k1 + k2, k2, t2 / (t1 + t2)))
+    out = per.select(
+        "county_fips", "early_years", "late_years", "early_episodes", "late_episodes",
+        early_rate.alias("early_rate"), late_rate.alias("late_rate"),
+        F.when(k1 > 0, late_rate / early_rate).alias("rate_ratio"),
+        p_value.alias("p_value"),
+    )
+    significant = F.col("p_value") < alpha
+    trend = (F.when(significant & (F.col("late_rate") > F.col("early_rate")), F.lit("rising"))
+             .when(significant & (F.col("late_rate") < F.col("early_rate")), F.lit("falling"))
+             .otherwise(F.lit("steady")))
+    return out.withColumn("trend", trend)

@@ -187,6 +187,10 @@ def frequency_shift_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequency.frequency_shift_test(_ctx(spark, data_dir).panel)
 
 
+def county_risk_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return frequency.county_rate_trend(_ctx(spark, data_dir).panel)
+
+
 # --------------------------------------------------------- census, severity
 
 def vulnerability_means(spark: SparkSession, data_dir: str) -> DataFrame:

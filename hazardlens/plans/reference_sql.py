@@ -295,6 +295,42 @@ SELECT c.county_fips, CAST(COALESCE(b.len, 0) AS INTEGER) AS longest_gap, b.s AS
        CAST((SELECT MAX(year) FROM panel) - c.last_active AS INTEGER) AS current_gap
 FROM cur c LEFT JOIN best b USING (county_fips)"""
 
+COUNTY_RISK_TREND_SQL = "WITH " + _PANEL + r""",
+per AS (
+  SELECT county_fips,
+         CAST(SUM(CASE WHEN year < 2012 THEN 1 ELSE 0 END) AS INTEGER) AS early_years,
+         CAST(SUM(CASE WHEN year < 2012 THEN 0 ELSE 1 END) AS INTEGER) AS late_years,
+         CAST(SUM(CASE WHEN year < 2012 THEN event_count ELSE 0 END) AS BIGINT) AS early_episodes,
+         CAST(SUM(CASE WHEN year < 2012 THEN 0 ELSE event_count END) AS BIGINT) AS late_episodes
+  FROM panel GROUP BY county_fips
+),
+terms AS (
+  SELECT county_fips, late_episodes AS k, i,
+         exp(lgamma(n + 1) - lgamma(i + 1) - lgamma(n - i + 1)
+             + i * ln(p) + (n - i) * ln(1 - p)) AS pmf
+  FROM (SELECT county_fips, late_episodes, early_episodes + late_episodes AS n,
+               late_years / (early_years + late_years) AS p,
+               unnest(generate_series(0, early_episodes + late_episodes)) AS i
+        FROM per WHERE early_years > 0 AND late_years > 0)
+),
+tails AS (
+  SELECT county_fips, LEAST(1.0, 2 * LEAST(SUM(pmf) FILTER (WHERE i <= k), SUM(pmf) FILTER (WHERE i >= k))) AS p_value
+  FROM terms GROUP BY county_fips
+),
+rates AS (
+  SELECT per.*,
+         CASE WHEN early_years > 0 THEN early_episodes / early_years END AS early_rate,
+         CASE WHEN late_years > 0 THEN late_episodes / late_years END AS late_rate,
+         tails.p_value
+  FROM per LEFT JOIN tails USING (county_fips)
+)
+SELECT county_fips, early_years, late_years, early_episodes, late_episodes, early_rate, late_rate,
+       CASE WHEN early_episodes > 0 THEN late_rate / early_rate END AS rate_ratio, p_value,
+       CASE WHEN p_value < 0.05 AND late_rate > early_rate THEN 'rising'
+            WHEN p_value < 0.05 AND late_rate < early_rate THEN 'falling'
+            ELSE 'steady' END AS trend
+FROM rates"""
+
 CENSUS_COUNTY_INGEST_SQL = "WITH " + _CENSUS + "\nSELECT * FROM census"
 
 COUNTY_KEY_VIOLATIONS_SQL = "WITH " + _CENSUS + r"""
@@ -372,6 +408,7 @@ ALL = {
     "state_frequency_gini": STATE_FREQUENCY_GINI_SQL,
     "state_frequency_lorenz": STATE_FREQUENCY_LORENZ_SQL,
     "county_dry_spells": COUNTY_DRY_SPELLS_SQL,
+    "county_risk_trend": COUNTY_RISK_TREND_SQL,
     "census_county_ingest": CENSUS_COUNTY_INGEST_SQL,
     "county_key_violations": COUNTY_KEY_VIOLATIONS_SQL,
     "vulnerability_means": VULNERABILITY_MEANS_SQL,

@@ -231,3 +231,52 @@ def test_blocked_silhouette_matches_brute_force(spark, monkeypatch):
     assert full.scored == 40 and full.silhouette == pytest.approx(got.silhouette, abs=1e-12)
     part = evaluation.sampled_silhouette(df, ["p", "q"], "s", fraction=0.5, seed=3).first()
     assert 0 < part.scored < 40
+
+
+def _binomial_two_sided(n, k, p):
+    pmf = [math.comb(n, i) * p ** i * (1 - p) ** (n - i) for i in range(n + 1)]
+    return min(1.0, 2 * min(sum(pmf[:k + 1]), sum(pmf[k:])))
+
+
+def test_rate_trend_matches_direct_binomial_test(spark):
+    # Panel years 2005..2018: 7 before the 2012 split, 7 from it on.
+    counts = {
+        "01001": [0] * 7 + [0] * 7,          # no episodes at all
+        "01003": [1] * 7 + [1] * 7,          # unchanged
+        "01005": [0] * 7 + [3, 2, 4, 1, 3, 2, 5],   # none before, many after
+        "01007": [6, 5, 7, 4, 6, 5, 6] + [0, 1, 0, 0, 1, 0, 0],
+        "01009": [2, 0, 1, 0, 0, 1, 0] + [0, 1, 1, 2, 0, 1, 1],
+    }
+    rows = [(c, 2005 + i, v) for c, vs in counts.items() for i, v in enumerate(vs)]
+    panel = spark.createDataFrame(rows, "county_fips string, year int, event_count long")
+    got = {r.county_fips: r for r in frequency.county_rate_trend(panel).collect()}
+    for county, vs in counts.items():
+        k1, k2 = sum(vs[:7]), sum(vs[7:])
+        r = got[county]
+        assert (r.early_years, r.late_years, r.early_episodes, r.late_episodes) == (7, 7, k1, k2)
+        assert r.p_value == pytest.approx(_binomial_two_sided(k1 + k2, k2, 0.5), rel=1e-9, abs=1e-15)
+        assert r.rate_ratio == (pytest.approx(k2 / k1) if k1 else None)
+    assert got["01001"].p_value == 1.0 and got["01001"].trend == "steady"
+    assert got["01005"].trend == "rising" and got["01007"].trend == "falling"
+    assert got["01003"].trend == "steady"
+
+
+def test_rate_trend_handles_large_counts_and_uneven_periods(spark):
+    # 3 years before the split and 9 after; counts large enough that P(0) underflows.
+    rows = [("02001", 2009 + i, 300 if i < 3 else 290) for i in range(12)]
+    panel = spark.createDataFrame(rows, "county_fips string, year int, event_count long")
+    r = frequency.county_rate_trend(panel).first()
+    n, k, p = 900 + 2610, 2610, 9 / 12
+    expected = _binomial_two_sided_log(n, k, p)
+    assert 0.05 < expected < 1
+    assert r.p_value == pytest.approx(expected, rel=1e-8)
+    assert r.trend == "steady"
+
+
+def _binomial_two_sided_log(n, k, p):
+    def logpmf(i):
+        return (math.lgamma(n + 1) - math.lgamma(i + 1) - math.lgamma(n - i + 1)
+                + i * math.log(p) + (n - i) * math.log1p(-p))
+    lo = sum(math.exp(logpmf(i)) for i in range(k + 1))
+    hi = sum(math.exp(logpmf(i)) for i in range(k, n + 1))
+    return min(1.0, 2 * min(lo, hi))
