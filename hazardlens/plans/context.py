@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hazardlens.operators import (
     events, frequency, layers, panel, scenarios, shapes, siting, stats, vulnerability,
 )
-from hazardlens.session import read_table
+from hazardlens.session import materialize, read_table
 from hazardlens.sources import storm_files
 
 DEFAULT_SEED = 36
@@ -89,7 +89,9 @@ class StormRisk:
 
     @cached_property
     def panel(self) -> DataFrame:
-        return self._keep(panel.dense_panel(self.episodes))
+        # The panel is where the event scan is reduced to counties x years; it is
+        # written once so later steps and retries start from it, not from the scan.
+        return self._keep(materialize(panel.dense_panel(self.episodes), "county-year-panel"))
 
     @cached_property
     def frequency(self) -> DataFrame:
