@@ -90,8 +90,8 @@ class StormRisk:
     @cached_property
     def panel(self) -> DataFrame:
         # The panel is where the event scan is reduced to counties x years; it is
-        # written once so later steps and retries start from it, not from the scan.
-        return self._keep(materialize(panel.dense_panel(self.episodes), "county-year-panel"))
+        # checkpointed so later steps and retries start from it, not from the scan.
+        return self._keep(materialize(panel.dense_panel(self.episodes)))
 
     @cached_property
     def frequency(self) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,16 +63,20 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` once as Parquet under the shared checkpoint root and read it back.
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and checkpoint it to the shared checkpoint folder.
 
     Used where a large scan has been reduced to a small table that several later
-    steps read: the table is computed once, and a lost executor costs a re-read of
-    these files instead of a re-run of the scan behind them.
+    steps read: the result's lineage starts at the checkpoint files, so a lost
+    executor costs a re-read of them instead of a re-run of the scan behind them.
+    The frame is cached while the checkpoint is written so it is computed once.
     """
-    path = scratch_path(df.sparkSession, label)
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    checkpoint_root(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
 
 
 def broadcast_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
