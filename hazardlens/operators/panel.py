@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hazardlens.session import materialize
+
 CASUALTY_SUMS = [
     ("deaths_direct", "DEATHS_DIRECT"),
     ("deaths_indirect", "DEATHS_INDIRECT"),
@@ -63,26 +66,34 @@ def dense_panel(episodes: DataFrame) -> DataFrame:
     """Gap-free panel: every county of ``episodes`` for every year from the least
     to the greatest year there.
 
-    The year range is two scalars, so each county expands locally with
-    ``explode(sequence(lo, hi))`` -- no cross join -- and the observed county-years
-    are attached with a left join on the full key. Years without episodes get 0
-    counts, '' for labels and a NULL date.
+    The per county-year roll-up (at most counties x years rows) is cached, so the
+    year range, the county list and the observed rows all come from one pass over
+    the episodes. The year range is two scalars, so each county expands locally
+    with ``explode(sequence(lo, hi))`` -- no cross join -- and the observed
+    county-years are attached with a left join on the full key. Years without
+    episodes get 0 counts, '' for labels and a NULL date.
+
+    The result is checkpointed to the shared checkpoint folder: later steps and
+    retries start from the panel, not from the event scan behind it.
     """
-    annual = annual_episodes(episodes)
-    lo, hi = year_bounds(episodes)
-    if lo is None:
-        return annual.limit(0)
-    frame = (
-        episodes.select("county_fips").distinct()
-        .select("county_fips", F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("year"))
-    )
-    zeros = {"event_count": 0, **{c: 0 for c in PANEL_TOTALS}, "event_types": ""}
-    return (
-        frame.join(annual, ["county_fips", "year"], "left")
-        .fillna(zeros)
-        .select("county_fips", F.col("year").cast("int"), "event_count", *PANEL_TOTALS,
-                "event_types", "first_event_date")
-    )
+    annual = annual_episodes(episodes).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        lo, hi = year_bounds(annual)
+        if lo is None:
+            return materialize(_panel_columns(annual))
+        frame = (
+            annual.select("county_fips").distinct()
+            .select("county_fips", F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("year"))
+        )
+        zeros = {"event_count": 0, **{c: 0 for c in PANEL_TOTALS}, "event_types": ""}
+        return materialize(_panel_columns(frame.join(annual, ["county_fips", "year"], "left").fillna(zeros)))
+    finally:
+        annual.unpersist()
+
+
+def _panel_columns(df: DataFrame) -> DataFrame:
+    return df.select("county_fips", F.col("year").cast("int"), "event_count", *PANEL_TOTALS,
+                     "event_types", "first_event_date")
 
 
 def multi_county_episodes(episodes: DataFrame) -> DataFrame:
