@@ -14,7 +14,10 @@ MAX_LABELS = 1_000
 
 def event_type_catalog(direct: DataFrame) -> DataFrame:
     """Distinct non-null labels with their pivot column name and whether another
-    label cleans to the same name."""
+    label cleans to the same name.
+
+    ``direct`` is any table with an ``EVENT_TYPE`` column: the events themselves,
+    or their per-county counts, which hold the same labels in far fewer rows."""
     labels = direct.where(F.col("EVENT_TYPE").isNotNull()).select("EVENT_TYPE").distinct()
     named = labels.withColumn("column_name", F.concat(safe_column_name("EVENT_TYPE"), F.lit("_severe")))
     return named.withColumn(

@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from hazardlens.operators import (
-    events, frequency, layers, panel, scenarios, shapes, siting, stats, vulnerability,
+    events, frequency, layers, panel, pivot, scenarios, shapes, siting, stats, vulnerability,
 )
 from hazardlens.session import read_table
 from hazardlens.sources import storm_files
@@ -83,6 +83,20 @@ class StormRisk:
     def direct(self) -> DataFrame:
         return events.direct_severe_events(self.clean)
 
+    @cached_property
+    def type_counts(self) -> DataFrame:
+        # Counties x labels rows; kept so the label catalog and the pivot share
+        # one pass over the events.
+        return self._keep(pivot.severe_type_counts(self.direct))
+
+    @cached_property
+    def type_catalog(self) -> DataFrame:
+        return pivot.event_type_catalog(self.type_counts)
+
+    @cached_property
+    def type_pivot(self) -> DataFrame:
+        return pivot.event_type_pivot(self.type_counts, self.type_catalog)
+
     @cached_property
     def episodes(self) -> DataFrame:
         return panel.county_episodes(self.severe)

@@ -122,23 +122,21 @@ def event_type_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_type_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pivot.event_type_catalog(_ctx(spark, data_dir).direct)
+    return _ctx(spark, data_dir).type_catalog
 
 
 def severe_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pivot.severe_type_counts(_ctx(spark, data_dir).direct)
+    return _ctx(spark, data_dir).type_counts
 
 
 def event_type_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    ctx = _ctx(spark, data_dir)
-    return pivot.event_type_pivot(pivot.severe_type_counts(ctx.direct), pivot.event_type_catalog(ctx.direct))
+    return _ctx(spark, data_dir).type_pivot
 
 
 def event_type_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """County risk layer (boundary and frequency) with the per-label counts."""
     ctx = _ctx(spark, data_dir)
-    table = pivot.event_type_pivot(pivot.severe_type_counts(ctx.direct), pivot.event_type_catalog(ctx.direct))
-    return pivot.event_type_layer(ctx.risk_layer, table)
+    return pivot.event_type_layer(ctx.risk_layer, ctx.type_pivot)
 
 
 def approx_distinct_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
