@@ -111,11 +111,18 @@ def kmeans_layout(df: DataFrame, features, k: int = N_DEPOTS, seed: int = SEED,
     further Lloyd steps.
     """
     features = list(features)
-    n = df.count()
+    # The input is usually the end of a long pipeline: evaluate it once, then size
+    # the partitions from its count. The repartitioned points are materialised before
+    # the starts run concurrently, so no start recomputes the pipeline on a cache miss.
+    assembled = VectorAssembler(inputCols=features, outputCol="_features").transform(
+        df.select(key, *features)).persist()
+    n = assembled.count()
     if n < k:
+        assembled.unpersist()
         raise ValueError(f"k-means with k={k} needs at least {k} rows, got {n}")
-    points = VectorAssembler(inputCols=features, outputCol="_features").transform(
-        df.select(key, *features)).repartition(max(1, math.ceil(n / POINTS_PER_PARTITION))).persist()
+    points = assembled.repartition(max(1, math.ceil(n / POINTS_PER_PARTITION))).persist()
+    points.count()
+    assembled.unpersist()
     def fit(start: int):
         model = KMeans(k=k, seed=seed + start, maxIter=MAX_ITER, tol=0.0, featuresCol="_features",
                        predictionCol=label).fit(points)
