@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazardlens.llm import content_dedup, license_scan, mixing, sharding
+from hazardlens.llm import content_dedup, jaccard_join, license_scan, mixing, sharding
 from hazardlens.llm.common import text_or_empty
 from hazardlens.session import read_table
 
@@ -17,6 +17,11 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.taken_words(mixing.mix_sources(read_table(spark, folder, "documents")))
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by shared word triples, at a similarity of 0.9 or more."""
+    return jaccard_join.similar_documents(read_table(spark, folder, "documents"), percent=90, width=3)
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents with equal content, and the one of each that stays."""
     return content_dedup.content_groups(read_table(spark, folder, "documents"))
