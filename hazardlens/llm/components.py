@@ -18,12 +18,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = (links.filter("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
              .distinct())
-    edges, before = written(edges, "links"), None
+    edges = written(edges, "links")
     while True:
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == before:
+        ends = (edges.select(F.col("u").alias("id"), F.lit(1).alias("above"), F.lit(0).alias("below"))
+                .unionByName(edges.select(F.col("v").alias("id"), F.lit(0).alias("above"), F.lit(1).alias("below"))))
+        # All trees are stars when each id has one link upwards or only links downwards.
+        if ends.groupBy("id").agg(F.sum("above").alias("above"), F.max("below").alias("below")).filter(
+                "above + below > 1").isEmpty():
             return edges.select(F.col("u").alias("id"), F.col("v").alias("component"))
-        before = now
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
         outward = (both.filter("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))

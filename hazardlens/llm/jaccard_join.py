@@ -7,7 +7,7 @@
    link crosses a border unseen. Shingles that very many documents share come last in
    the order and rarely make a region.
 2. Windows. Inside a region, the distances of two documents to further pivots (how many
-   of their shingles fall into each of 16 classes) cannot differ by more than the distance
+   of their shingles fall into each of 256 classes) cannot differ by more than the distance
    between the documents. Pairs beyond that are out; the others tie their documents into
    cells. Every link lies inside one cell.
 3. The cells are joined again, now on whole sets, and exactly. A large cell is cut into
@@ -30,7 +30,7 @@ from hazardlens.llm.common import written
 from hazardlens.llm.components import connected_components
 from hazardlens.llm.rolling import mix, shingle_sets
 
-CLASSES = 16
+CLASSES = 256
 #: A shingle is common if it makes a region of more than this share of the documents, and of this many.
 COMMON_SHARE, COMMON_DOCS = 1 / 2000, 50
 BLOCK_DOCS = 2000
@@ -54,7 +54,8 @@ def _sketches(docs: DataFrame, width: int, percent: int, common: np.ndarray) ->
             for s in shingle_sets(batch.column("text"), width):
                 sizes.append(len(s))
                 hashes.append(np.array([s.sum(dtype=np.uint64), mix(s).sum(dtype=np.uint64)]).tobytes())
-                classes.append(np.bincount(s & np.uint64(CLASSES - 1), minlength=CLASSES).astype(np.int32).tobytes())
+                counts = np.bincount(s & np.uint64(CLASSES - 1), minlength=CLASSES)
+                classes.append(np.minimum(counts, 255).astype(np.uint8).tobytes())  # cut counts are no further apart
                 k = _prefix(len(s), percent) if len(s) else 0
                 if len(common) and len(s):
                     shared = np.isin(s, common, assume_unique=True)
@@ -82,7 +83,8 @@ def _cells(sizes: np.ndarray, classes: np.ndarray, percent: int) -> np.ndarray:
         if end - i > WINDOW_DOCS:  # too many to compare: one cell for all, which loses no link
             _merge(labels, np.arange(i, end))
         elif end > i + 1:
-            apart = np.abs(classes[i + 1:end] - classes[i]).sum(axis=1)
+            rows = classes[i + 1:end]
+            apart = (np.maximum(rows, classes[i]) - np.minimum(rows, classes[i])).sum(axis=1, dtype=np.int64)
             near = np.flatnonzero(apart * (100 + percent) <= (100 - percent) * (sizes[i + 1:end] + sizes[i]))
             if len(near):
                 _merge(labels, np.append(near + i + 1, i))
@@ -106,7 +108,7 @@ def _region_links(percent: int):
         if not table.num_rows:
             return
         pivot, ids, sizes = (table.column(c).to_numpy() for c in ("pivot", "doc_id", "n_shingles"))
-        classes = np.frombuffer(b"".join(table.column("classes").to_pylist()), dtype=np.int32).reshape(-1, CLASSES)
+        classes = np.frombuffer(b"".join(table.column("classes").to_pylist()), dtype=np.uint8).reshape(-1, CLASSES)
         starts = np.flatnonzero(np.append(True, pivot[1:] != pivot[:-1]))
         a, b = [], []
         for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(pivot)]):
@@ -185,14 +187,15 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
 
     same = ["n_shingles", "set_hash"]
     alike = (sketches.filter("n_shingles > 0 and doc_id is not null").groupBy(*same)
-             .agg(F.min("doc_id").alias("chosen"), F.min_by("classes", "doc_id").alias("classes"),
-                  F.min_by("pivots", "doc_id").alias("pivots")))
+             .agg(F.min("doc_id").alias("chosen"), F.first("classes").alias("classes"),
+                  F.first("pivots").alias("pivots")))  # equal sets have equal ones
     alike = written(alike, "distinct-sets")
-    regions = alike.select(F.explode("pivots").alias("pivot"), F.col("chosen").alias("doc_id"), "n_shingles", "classes")
+    regions = alike.select(F.explode("pivots").alias("pivot"), F.col("chosen").alias("doc_id"))
     shared = regions.groupBy("pivot").count().filter("count > 1").select("pivot")
-    regions = regions.join(shared, "pivot")
+    regions = (regions.join(shared, "pivot")
+               .join(alike.select(F.col("chosen").alias("doc_id"), "n_shingles", "classes"), "doc_id"))
     ties = (regions.repartition("pivot").sortWithinPartitions("pivot", "n_shingles")
-            .mapInArrow(_region_links(percent), LINKS))
+            .select("pivot", "doc_id", "n_shingles", "classes").mapInArrow(_region_links(percent), LINKS))
     cells = connected_components(ties)
     cells = cells.unionByName(cells.select(F.col("component").alias("id"), "component").distinct())
     links = connected_components(_cell_links(docs, cells.withColumnRenamed("id", "doc_id"), width, percent))
