@@ -204,3 +204,12 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
     return (sketches.select("doc_id", *same).join(found, same, "left")
             .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
                     .alias("component_id")))
+
+
+def without_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
+    """One document of each linked group, the one with the smallest doc_id, with its columns.
+
+    Documents without words and rows without a doc_id stay. doc_id is taken as the key.
+    """
+    others = similar_documents(docs, percent, width).filter("component_id != doc_id").select("doc_id")
+    return docs.join(others, "doc_id", "left_anti").select(docs.columns)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazardlens.llm import content_dedup, jaccard_join, license_scan, mixing, sharding
+from hazardlens.llm import content_dedup, decontamination, jaccard_join, license_scan, mixing, sharding, toxicity
 from hazardlens.llm.common import text_or_empty
 from hazardlens.session import read_table
 
@@ -22,6 +22,20 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return jaccard_join.similar_documents(read_table(spark, folder, "documents"), percent=90, width=3)
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labels."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    grammar = toxicity.learn_grammar(docs, labels.filter(~held_out))
+    return (docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(grammar).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, exactly or with a fifth of its words edited."""
+    return decontamination.find_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents with equal content, and the one of each that stays."""
     return content_dedup.content_groups(read_table(spark, folder, "documents"))
