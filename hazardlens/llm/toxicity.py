@@ -18,9 +18,12 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hazardlens.llm.common import written
+
 #: Stems of common insults in English, German, French and Spanish.
 INSULTS = ["idiot", "moron", "stupid", "dumb", "scum", "loser", "trash", "worthless", "pathetic", "disgusting",
            "imbecil", "clown", "dummkopf", "trottel", "abschaum", "connard", "abruti", "ordure", "estúpid", "escoria"]
@@ -87,21 +90,41 @@ class Grammar:
         return pd.Series(1 / (1 + np.exp(-np.clip(self.curve[0] + x @ np.array(self.curve[1:]), -30, 30))))
 
 
-def _stem_counts(texts: DataFrame) -> DataFrame:
-    """In how many toxic and other documents each word stem occurs."""
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _stem_counts(texts: DataFrame, known: Grammar | None) -> DataFrame:
+    """In how many toxic and other documents each word stem occurs.
+
+    Toxic documents in which ``known`` finds an insult are left out: their other words
+    would only seem to be insults, all the more if the documents are copies.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: tuple[Counter, Counter] = (Counter(), Counter())
-        for frame in frames:
-            for text, toxic in zip(frame["text"], frame["toxic"]):
-                words = set(WORD.findall((text or "").lower()))
-                seen[toxic].update({w[:n] for w in words for n in STEMS if len(w) >= n})
+        for batch in batches:
+            for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
+                if not (toxic and known and known.features(text)[0]):
+                    words = set(WORD.findall((text or "").lower()))
+                    seen[toxic].update({w[:n] for w in words for n in STEMS if len(w) >= n})
         stems = list(seen[0].keys() | seen[1].keys())
-        yield pd.DataFrame({"stem": stems, "toxic": [seen[1][s] for s in stems], "other": [seen[0][s] for s in stems]})
+        yield pa.record_batch([pa.array(stems, pa.string()), pa.array([seen[1][s] for s in stems], pa.int64()),
+                               pa.array([seen[0][s] for s in stems], pa.int64())], names=["stem", "toxic", "other"])
 
-    return (texts.select("text", "toxic").mapInPandas(count, "stem string, toxic long, other long")
+    return (texts.select("text", "toxic").mapInArrow(count, "stem string, toxic long, other long")
             .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")))
 
 
+def _telling_stems(texts: DataFrame, known: Grammar | None, rate: float, least: float, most: int) -> dict[str, float]:
+    """Stems whose log-odds of a toxic document are ``least`` or more above the usual, and surely so."""
+    prior = 4.0
+    toxic, other = F.col("toxic") + prior * rate, F.col("other") + prior * (1 - rate)
+    counts = written(_stem_counts(texts, known).filter("toxic > 2"), "stem-counts")
+    # The more stems are tried, the more of them stand out by chance: about this far among so many.
+    chance = float(np.sqrt(2 * np.log(max(counts.count(), 2))))
+    told = (counts.withColumn("weight", F.log(toxic / other) - float(np.log(rate / (1 - rate))))
+            .withColumn("sure", F.col("weight") / F.sqrt(1 / toxic + 1 / other))
+            .filter((F.col("sure") > chance) & (F.col("weight") >= least))
+            .orderBy(F.desc("sure"), "stem").limit(most).collect())
+    return {r["stem"]: min(r["weight"], 6.0) for r in told}
+
+
 def _fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float, float]:
     """Logistic regression by Newton steps, with a light pull towards zero slopes."""
     x = np.column_stack([np.ones(len(x)), x])
@@ -129,13 +152,9 @@ def learn_grammar(docs: DataFrame, labels: DataFrame, sample: int = 20_000, stem
     n = {r["toxic"]: r["count"] for r in texts.filter("not held").groupBy("toxic").count().collect()}
     if len(n) < 2:
         return Grammar()
-    rate, prior = n[1] / (n[0] + n[1]), 4.0
-    toxic, other = F.col("toxic") + prior * rate, F.col("other") + prior * (1 - rate)
-    told = (_stem_counts(texts.filter("not held"))
-            .withColumn("weight", F.log(toxic / other) - float(np.log(rate / (1 - rate))))
-            .withColumn("sure", F.col("weight") / F.sqrt(1 / toxic + 1 / other))
-            .filter("sure >= 3 and weight >= 1.5").orderBy(F.desc("sure"), "stem").limit(stems).collect())
-    grammar = Grammar(dict.fromkeys(INSULTS, INSULT_WEIGHT) | {r["stem"]: min(r["weight"], 6.0) for r in told})
+    rate, learning = n[1] / (n[0] + n[1]), texts.filter("not held")
+    plain = Grammar(Grammar().weights | _telling_stems(learning, None, rate, 4.0, stems // 2))
+    grammar = Grammar(plain.weights | _telling_stems(learning, plain, rate, 2.0, stems // 2))
 
     def measure(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
