@@ -67,7 +67,7 @@ class ItemIndex:
             ids = np.array([self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words])
             edits = int(max_edits * len(ids) + 1e-9)
             run = min(LONGEST_RUN, ceil((len(ids) - edits) / (edits + 1)))
-            for offset, key in enumerate(self._run_keys(ids, run).tolist()):
+            for offset, key in enumerate(self._run_keys(ids, run, np.arange(len(ids) - run + 1)).tolist()):
                 self.runs[run][key].add((len(ids), offset))
             by_length[len(ids)].append(len(self.items))
             self.items.append((item_id, ids, edits))
@@ -83,10 +83,10 @@ class ItemIndex:
         self.run_keys = {run: np.sort(np.fromiter(keys, dtype=np.int64)) for run, keys in self.runs.items()}
 
     @staticmethod
-    def _run_keys(ids: np.ndarray, run: int) -> np.ndarray:
-        key = np.zeros(max(0, len(ids) - run + 1), dtype=np.uint64)
+    def _run_keys(ids: np.ndarray, run: int, places: np.ndarray) -> np.ndarray:
+        key = np.zeros(len(places), dtype=np.uint64)
         for k in range(run):
-            key = mix(key + ids[k:len(ids) - run + 1 + k].astype(np.uint64) + np.uint64(1))
+            key = mix(key + ids[places + k].astype(np.uint64) + np.uint64(1))
         return key.view(np.int64)
 
     @staticmethod
@@ -116,16 +116,16 @@ class ItemIndex:
         ids, windows = [], defaultdict(set)
         for number, text in enumerate(texts):
             get = self.vocabulary.get
-            ids.append(np.fromiter((get(w, 0) for w in words_of(text)), dtype=np.int32))
+            ids.append(np.array([get(w, 0) for w in words_of(text)], dtype=np.int32))
+            unknown = np.append(0, np.cumsum(ids[-1] == 0))
             for run, known in self.run_keys.items():
                 if len(ids[-1]) < run:
                     continue
                 # A run without unknown words may occur in an item.
-                unknown = np.append(0, np.cumsum(ids[-1] == 0))
                 places = np.flatnonzero(unknown[run:] == unknown[:-run])
                 if not len(places):
                     continue
-                keys = self._run_keys(ids[-1].astype(np.int64), run)[places]
+                keys = self._run_keys(ids[-1], run, places)
                 found = known[np.minimum(np.searchsorted(known, keys), len(known) - 1)] == keys
                 for place, key in zip(places[found].tolist(), keys[found].tolist()):
                     for length, offset in self.runs[run][key]:

@@ -2,21 +2,50 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazardlens.llm import content_dedup, decontamination, jaccard_join, license_scan, mixing, sharding, toxicity
+from hazardlens.llm import (
+    content_dedup,
+    cotraining,
+    decontamination,
+    jaccard_join,
+    license_scan,
+    mixing,
+    repeated_passages,
+    sharding,
+    token_shards,
+    toxicity,
+)
 from hazardlens.llm.common import text_or_empty
-from hazardlens.session import read_table
+from hazardlens.session import read_table, scratch_path
 
 SHARDS = 40
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned from the labelled ones by two classifiers that teach each other."""
+    docs = read_table(spark, folder, "documents")
+    return cotraining.quality(docs, cotraining.co_train(docs, read_table(spark, folder, "labels")))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of all sources takes from each document."""
     return mixing.taken_words(mixing.mix_sources(read_table(spark, folder, "documents")))
 
 
+def training_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as token shards in training order, and list where each sequence stands.
+
+    The vocabulary comes from the folder that TOKENIZER_DIR names.
+    """
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return token_shards.write_token_shards(read_table(spark, folder, "documents"), ranks,
+                                           scratch_path(spark, "token-shards"))
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by shared word triples, at a similarity of 0.9 or more."""
     return jaccard_join.similar_documents(read_table(spark, folder, "documents"), percent=90, width=3)
@@ -31,6 +60,11 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
 
 
+def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 50 bytes that earlier ones have."""
+    return repeated_passages.remove_repeats(read_table(spark, folder, "documents")).drop("kept")
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, exactly or with a fifth of its words edited."""
     return decontamination.find_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

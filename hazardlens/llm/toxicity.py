@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazardlens.llm.common import written
+from hazardlens.llm.logistic import fit_logistic
 
 #: Stems of common insults in English, German, French and Spanish.
 INSULTS = ["idiot", "moron", "stupid", "dumb", "scum", "loser", "trash", "worthless", "pathetic", "disgusting",
@@ -125,19 +126,6 @@ def _telling_stems(texts: DataFrame, known: Grammar | None, rate: float, least:
     return {r["stem"]: min(r["weight"], 6.0) for r in told}
 
 
-def _fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float, float]:
-    """Logistic regression by Newton steps, with a light pull towards zero slopes."""
-    x = np.column_stack([np.ones(len(x)), x])
-    pull, beta = np.array([1e-3, 0.05, 0.05]), np.zeros(3)
-    for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(pull), x.T @ (y - p) - pull * beta)
-        beta = beta + np.clip(step, -5, 5)
-        if np.abs(step).max() < 1e-6:
-            break
-    return tuple(beta.tolist())
-
-
 def learn_grammar(docs: DataFrame, labels: DataFrame, sample: int = 20_000, stems: int = 2_000) -> Grammar:
     """Learn insult stems and the curve from labelled documents.
 
@@ -165,7 +153,7 @@ def learn_grammar(docs: DataFrame, labels: DataFrame, sample: int = 20_000, stem
             .toPandas())
     if held["toxic"].nunique() < 2:
         return grammar
-    return Grammar(grammar.weights, _fit_curve(held[["best", "total"]].to_numpy(), held["toxic"].to_numpy()))
+    return Grammar(grammar.weights, fit_logistic(held[["best", "total"]].to_numpy(), held["toxic"].to_numpy()).tolist())
 
 
 def toxicity(grammar: Grammar, text: str = "text") -> Column:
