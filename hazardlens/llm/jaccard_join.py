@@ -33,7 +33,7 @@ from hazardlens.llm.rolling import mix, shingle_sets
 CLASSES = 256
 #: A shingle is common if it makes a region of more than this share of the documents, and of this many.
 COMMON_SHARE, COMMON_DOCS = 1 / 2000, 50
-BLOCK_DOCS = 2000
+BLOCK_SHINGLES = 1_000_000
 WINDOW_DOCS = 4096
 LINKS = "a long, b long"
 
@@ -155,7 +155,7 @@ def _cell_links(docs: DataFrame, cells: DataFrame, width: int, percent: int) ->
             yield pa.record_batch([batch.column("doc_id"), batch.column("component"), batch.column("blocks"), found],
                                   names=["doc_id", "component", "blocks", "shingles"])
 
-    blocks = cells.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_DOCS).alias("blocks"))
+    blocks = cells.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
     members = docs.select("doc_id", "text").join(cells.join(blocks, "component"), "doc_id")
     members = (members.select("doc_id", "text", "component", "blocks")
                .mapInArrow(sets, "doc_id long, component long, blocks long, shingles binary")
@@ -198,7 +198,8 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
             .select("pivot", "doc_id", "n_shingles", "classes").mapInArrow(_region_links(percent), LINKS))
     cells = connected_components(ties)
     cells = cells.unionByName(cells.select(F.col("component").alias("id"), "component").distinct())
-    links = connected_components(_cell_links(docs, cells.withColumnRenamed("id", "doc_id"), width, percent))
+    cells = cells.join(alike.select(F.col("chosen").alias("id"), "n_shingles"), "id").withColumnRenamed("id", "doc_id")
+    links = connected_components(_cell_links(docs, cells, width, percent))
     found = (alike.join(links, F.col("chosen") == F.col("id"), "left")
              .select(*same, F.coalesce("component", "chosen").alias("component_id")))
     return (sketches.select("doc_id", *same).join(found, same, "left")

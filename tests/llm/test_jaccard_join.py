@@ -46,7 +46,7 @@ def test_matches_comparing_all_pairs(spark, rng, percent, width):
 
 
 def test_large_cells_and_windows_lose_no_link(spark, rng, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "BLOCK_DOCS", 7)
+    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", 400)
     monkeypatch.setattr(jaccard_join, "COMMON_DOCS", 3)
     texts = made_up_texts(rng)
     rows = similar_documents(documents(spark, texts), 80, 3).collect()
