@@ -77,13 +77,17 @@ def event_date(yearmonth: str | Column, day: str | Column) -> Column:
     return F.to_date(F.try_make_timestamp_ntz(_year(ym), _month(ym), col(day), zero, zero, zero))
 
 
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def _code_number(raw: str | Column, fallback: int) -> Column:
     """A typed code read as a number: trimmed, fractions truncated, else ``fallback``.
 
     NaN and NULL fail the magnitude test (NaN compares above every number), so one
     comparison covers unreadable, missing and non-finite values.
     """
-    parsed = F.trim(col(raw).cast("string")).try_cast("double")
+    text = F.trim(col(raw).cast("string"))
+    parsed = F.when(text.rlike(NUMBER), text.try_cast("double"))  # a cast alone also reads "6D" and "1f"
     return F.when(F.abs(parsed) < F.lit(1e15), parsed.cast("long")).otherwise(F.lit(fallback).cast("long"))
 
 

@@ -77,18 +77,18 @@ def _weibull_row(spark: SparkSession, shape, scale, n) -> DataFrame:
 
 # ---------------------------------------------------------- Kolmogorov-Smirnov
 
-def ks_statistic(a: DataFrame, b: DataFrame, value: str) -> tuple[int, int, float]:
-    """Sizes of the two samples and the greatest absolute difference between their
+def ks_statistic(a: DataFrame, b: DataFrame, value: str) -> tuple[int, int, float | None]:
+    """Sizes of the two samples and, if neither is empty, the greatest absolute difference between their
     empirical distribution functions, from range-bucketed running counts."""
     tagged = (a.select(F.col(value).alias("v"), F.lit(1).alias("wa"), F.lit(0).alias("wb"))
               .unionByName(b.select(F.col(value).alias("v"), F.lit(0).alias("wa"), F.lit(1).alias("wb"))))
     cdf = value_counts_below(tagged, "v", weights=["wa", "wb"])
-    fa = (F.col("below_wa") + F.col("n_wa")) / F.col("total_wa")
-    fb = (F.col("below_wb") + F.col("n_wb")) / F.col("total_wb")
+    fa = F.try_divide(F.col("below_wa") + F.col("n_wa"), F.col("total_wa"))  # null for an empty sample
+    fb = F.try_divide(F.col("below_wb") + F.col("n_wb"), F.col("total_wb"))
     row = cdf.agg(F.max(F.abs(fa - fb)), F.first("total_wa"), F.first("total_wb")).first()
     if row[1] is None:
         return 0, 0, None
-    return int(row[1]), int(row[2]), float(row[0])
+    return int(row[1]), int(row[2]), row[0]
 
 
 def ks_exact_pvalue(m: int, n: int, d: float) -> float:
@@ -96,7 +96,6 @@ def ks_exact_pvalue(m: int, n: int, d: float) -> float:
 
     Counts the share of monotone lattice paths from (0, 0) to (m, n) that leave
     the band |i/m - j/n| < d, as a probability walk over anti-diagonals.
-    Very large samples use the asymptotic Kolmogorov distribution.
     """
     if m == 0 or n == 0 or d is None:
         return None
@@ -106,10 +105,10 @@ def ks_exact_pvalue(m: int, n: int, d: float) -> float:
     lcm = m // g * n
     h = round(d * lcm)
     step_i, step_j = lcm // m, lcm // n
-    if m * n > 4e8:
-        en = math.sqrt(m * n / (m + n))
-        lam = en * d
-        total = sum((-1) ** (k - 1) * math.exp(-2 * k * k * lam * lam) for k in range(1, 101))
+    if m == n:  # reflected paths give a short alternating sum
+        whole = 2 * math.lgamma(n + 1)
+        total = sum((-1) ** (k // h - 1) * math.exp(whole - math.lgamma(n - k + 1) - math.lgamma(n + k + 1))
+                    for k in range(h, n + 1, h))
         return float(min(1.0, max(0.0, 2 * total)))
     prev = np.zeros(m + 1)
     prev[0] = 1.0

@@ -280,3 +280,41 @@ def _binomial_two_sided_log(n, k, p):
     lo = sum(math.exp(logpmf(i)) for i in range(k + 1))
     hi = sum(math.exp(logpmf(i)) for i in range(k, n + 1))
     return min(1.0, 2 * min(lo, hi))
+
+
+def test_equal_sizes_give_the_share_of_paths_that_leave_the_band():
+    from itertools import combinations
+
+    from hazardlens.operators.stats import ks_exact_pvalue
+
+    for n in (1, 2, 5):
+        paths = [set(c) for c in combinations(range(2 * n), n)]
+        for h in range(1, n + 1):
+            outside = 0
+            for ups in paths:
+                height = [sum(1 if s in ups else -1 for s in range(t + 1)) for t in range(2 * n)]
+                outside += max(map(abs, height)) >= h
+            assert ks_exact_pvalue(n, n, h / n) == pytest.approx(outside / len(paths), abs=1e-9)
+
+
+def test_exact_p_value_of_large_samples():
+    from hazardlens.operators.stats import ks_exact_pvalue
+
+    n, d = 40_000, 0.01
+    limit = 2 * sum((-1) ** (k - 1) * math.exp(-k * k * n * d * d) for k in range(1, 50))
+    assert ks_exact_pvalue(n, n, d) == pytest.approx(limit, rel=2e-3)
+
+
+def test_empty_sample_has_no_statistic(spark):
+    from hazardlens.operators.stats import ks_two_sample
+
+    some = spark.createDataFrame([(1.0,), (2.0,)], "v double")
+    row = ks_two_sample(some, some.limit(0), "v").first()
+    assert tuple(row) == (2, 0, None, None)
+
+
+def test_letters_after_a_number_make_a_code_unreadable(spark):
+    from hazardlens.functions.columns import compose_fips
+
+    rows = spark.createDataFrame([("6D", "1f"), ("6", "1"), (" 6.0 ", "037"), ("NaN", None)], "s string, c string")
+    assert [r[0] for r in rows.select(compose_fips("s", "c")).collect()] == ["99999", "06001", "06037", "99999"]
