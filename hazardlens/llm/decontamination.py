@@ -159,7 +159,7 @@ def find_items(docs: DataFrame, items: DataFrame, max_edits: float = 0.2) -> Dat
     ``items`` has item_id and text. Words are runs of letters and digits, in lower case; an
     edit changes, adds or leaves out a word. Returns one row per document and item: doc_id,
     item_id, and edits, first_word and n_words of the best match found. Items without words
-    match nothing. Items are taken in passes of some thousands, each over all documents.
+    match nothing; those without an item_id count as one. Items are taken in passes of some thousands, each over all documents.
     """
     passes = max(1, ceil(items.count() / ITEMS_PER_PASS))
     numbered = items.select("item_id", "text", F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)).alias("_pass"))
@@ -173,16 +173,14 @@ def find_items(docs: DataFrame, items: DataFrame, max_edits: float = 0.2) -> Dat
 
 
 def _one_pass(docs: DataFrame, index: ItemIndex) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(index)
-
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ("item_id", "edits", "first_word", "n_words")
         for batch in batches:
             for low in range(0, batch.num_rows, 500):
                 part = batch.slice(low, 500)
-                found = np.array(list(shared.value.search(part.column("text").to_pylist())), dtype=np.int64).reshape(-1, 5)
-                yield pa.record_batch([part.column("doc_id").take(pa.array(found[:, 0])),
-                                       *(pa.array(found[:, i]) for i in range(1, 5))], names=["doc_id", *names])
+                found = list(zip(*index.search(part.column("text").to_pylist()))) or [()] * 5
+                yield pa.record_batch([part.column("doc_id").take(pa.array(found[0], pa.int64())),
+                                       *(pa.array(column, pa.int64()) for column in found[1:])], names=["doc_id", *names])
 
     return docs.select("doc_id", "text").mapInArrow(
         search, "doc_id long, item_id long, edits long, first_word long, n_words long")

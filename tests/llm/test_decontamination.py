@@ -64,3 +64,8 @@ def test_empty_tables(spark):
     assert find_items(docs.limit(0), items).count() == 0
     assert find_items(docs, items.limit(0)).count() == 0
     assert find_items(docs, items).count() == 1
+
+
+def test_item_without_an_id(spark):
+    items = spark.createDataFrame([(None, "a b c"), (None, None)], "item_id long, text string")
+    assert [tuple(r)[:2] for r in find_items(documents(spark, ["x", "z a b c"]), items).collect()] == [(1, None)]
