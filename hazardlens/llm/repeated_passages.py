@@ -6,6 +6,9 @@ the short strings inside a passage, the one with the smallest hash marks it, and
 passages have equal marks. Only suffixes whose mark occurs in two documents are gathered,
 by mark, and sorted by the polynomial hash of their first bytes, which prefix sums give in
 constant time. Neighbours of equal hash are then compared byte by byte.
+
+A document that equals an earlier one as a whole needs no search: all of it goes. Only the
+first of equal texts takes part, so that groups of copies never meet in one task.
 """
 
 from __future__ import annotations
@@ -46,13 +49,18 @@ def _texts(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
             yield first + i, data[offsets[i]:offsets[i + 1]]
 
 
+def _short(marks: np.ndarray, buckets: int) -> np.ndarray:
+    """Marks of so few bits that, within a bucket, 32 tell them apart."""
+    return marks % np.uint64(buckets << 32)
+
+
 def _send_marks(length: int, buckets: int):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Pack the marks of a batch of documents by bucket."""
         for batch in batches:
             ids, found = batch.column("doc_id").to_numpy(), []
             for row, data in _texts(batch):
-                found.append((row, np.unique(_marks(data, length))))
+                found.append((row, np.unique(_short(_marks(data, length), buckets))))
             marks = np.concatenate([m for _, m in found])
             owners = np.repeat(ids[[r for r, _ in found]], [len(m) for _, m in found])
             bucket = (marks % np.uint64(buckets)).astype(np.int64)
@@ -60,6 +68,7 @@ def _send_marks(length: int, buckets: int):
             cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
             full = np.flatnonzero(np.diff(cuts))
             parts = [order[cuts[b]:cuts[b + 1]] for b in full]
+            marks = (marks // np.uint64(buckets)).astype(np.uint32)
             yield pa.record_batch([pa.array(full), pa.array([marks[p].tobytes() for p in parts], pa.binary()),
                                    pa.array([owners[p].tobytes() for p in parts], pa.binary())],
                                   names=["bucket", "marks", "owners"])
@@ -67,16 +76,21 @@ def _send_marks(length: int, buckets: int):
     return send
 
 
-def _shared_marks(packed: pd.DataFrame) -> pd.DataFrame:
-    """Marks of one bucket that occur in two documents or more, listed by document."""
-    marks = np.frombuffer(b"".join(packed["marks"]), dtype=np.uint64)
-    owners = np.frombuffer(b"".join(packed["owners"]), dtype=np.int64)
-    _, place, counts = np.unique(marks, return_inverse=True, return_counts=True)
-    shared = counts[place] > 1
-    marks, owners = marks[shared], owners[shared]
-    order = np.argsort(owners, kind="stable")
-    ids, starts = np.unique(owners[order], return_index=True)
-    return pd.DataFrame({"doc_id": ids, "marks": [m.tobytes() for m in np.split(marks[order], starts[1:])][:len(ids)]})
+def _shared_marks(buckets: int):
+    def share(packed: pd.DataFrame) -> pd.DataFrame:
+        """Marks of one bucket that occur in two documents or more, listed by document."""
+        marks = np.frombuffer(b"".join(packed["marks"]), dtype=np.uint32)
+        owners = np.frombuffer(b"".join(packed["owners"]), dtype=np.int64)
+        _, place, counts = np.unique(marks, return_inverse=True, return_counts=True)
+        shared = counts[place] > 1
+        marks = marks[shared].astype(np.uint64) * np.uint64(buckets) + np.uint64(packed["bucket"].iloc[0])
+        owners = owners[shared]
+        order = np.argsort(owners, kind="stable")
+        ids, starts = np.unique(owners[order], return_index=True)
+        parts = np.split(marks[order], starts[1:])[:len(ids)]
+        return pd.DataFrame({"doc_id": ids, "marks": [m.tobytes() for m in parts]})
+
+    return share
 
 
 def _send_passages(length: int, buckets: int):
@@ -85,7 +99,7 @@ def _send_passages(length: int, buckets: int):
         for batch in batches:
             ids, shared = batch.column("doc_id").to_numpy(), batch.column("marks").to_pylist()
             for row, data in _texts(batch):
-                marks = _marks(data, length)
+                marks = _short(_marks(data, length), buckets)
                 cuts = np.flatnonzero(np.append(True, marks[1:] != marks[:-1]))
                 ends = np.append(cuts[1:], len(marks))
                 known = np.isin(marks[cuts], np.frombuffer(b"".join(shared[row]), dtype=np.uint64))
@@ -157,12 +171,21 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     texts = docs.select("doc_id", "text")
     named = texts.filter("doc_id is not null")
     buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), docs.count() // DOCS_PER_BUCKET)
-    shared = (named.mapInArrow(_send_marks(length, buckets), "bucket long, marks binary, owners binary")
-              .groupBy("bucket").applyInPandas(_shared_marks, "doc_id long, marks binary")
+    whole = named.select("doc_id", F.unhex(F.sha2("text", 256)).alias("content"),
+                         F.octet_length("text").cast("long").alias("n_bytes")).filter(F.col("n_bytes") >= length)
+    copies = written(whole.join(whole.groupBy("content").agg(F.min("doc_id").alias("first_id")), "content")
+                     .filter("doc_id != first_id").select("doc_id", "n_bytes"), "copies")
+    shared = (named.join(copies, "doc_id", "left_anti").select("doc_id", "text")
+              .mapInArrow(_send_marks(length, buckets), "bucket long, marks binary, owners binary")
+              .groupBy("bucket").applyInPandas(_shared_marks(buckets), "doc_id long, marks binary")
               .groupBy("doc_id").agg(F.collect_list("marks").alias("marks")))
     covered = (named.join(shared, "doc_id").select("doc_id", "text", "marks")
                .mapInArrow(_send_passages(length, buckets), "bucket long, doc_id long, start long, stretch binary")
                .groupBy("bucket").applyInPandas(_covered(length), "doc_id long, first long, last long")
+               .unionByName(copies.select("doc_id", F.lit(0).cast("long").alias("first"), F.col("n_bytes").alias("last")))
                .groupBy("doc_id").agg(F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts")))
-    return (texts.join(written(covered, "repeats"), "doc_id", "left").select("doc_id", "text", "firsts", "lasts")
+    # Both joins shuffle the same texts by doc_id, so Spark shuffles them once.
+    none = F.lit(None).cast("array<long>")
+    return (named.join(covered, "doc_id", "left").select("doc_id", "text", "firsts", "lasts")
+            .unionByName(texts.filter("doc_id is null").withColumns({"firsts": none, "lasts": none}))
             .mapInArrow(_remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"))
