@@ -163,6 +163,15 @@ def null_as_zero_sum(columns) -> Column:
     return total
 
 
+def dollars(damage: str | Column) -> Column:
+    """Damage as reported ('12.50K', '3M', '250') in dollars; NULL when it can't be read."""
+    text = F.upper(F.regexp_replace(col(damage), r"^\s+|\s+$", ""))
+    number = F.regexp_extract(text, r"^([0-9]+([.][0-9]+)?)[KMB]?$", 1).try_cast("double")
+    unit = (F.when(text.endswith("K"), 1e3).when(text.endswith("M"), 1e6)
+            .when(text.endswith("B"), 1e9).otherwise(1.0))
+    return number * unit
+
+
 def safe_column_name(label: str | Column) -> Column:
     """Pivot column name of an event label.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hazardlens.functions.columns import (
     CASUALTY_COLUMNS, DIRECT_CASUALTY_COLUMNS, any_positive, compose_fips, county_key, county_number,
-    date_problem, event_date, fips_in_range, null_as_zero_sum, pad_county, pad_state, state_number, state_of,
+    date_problem, dollars, event_date, fips_in_range, null_as_zero_sum, pad_county, pad_state, state_number, state_of,
 )
 
 EVENT_COLUMNS = [
@@ -22,19 +22,20 @@ EVENT_COLUMNS = [
 ]
 
 
-def clean_events(raw: DataFrame) -> DataFrame:
+def clean_events(raw: DataFrame, extra=()) -> DataFrame:
     """Dated county events from landed records.
 
     DATE comes from BEGIN_YEARMONTH and BEGIN_DAY (rows without a valid date are
     left to ``quarantine_invalid_dates``); STATE_FIPS and CZ_FIPS are padded codes;
     CO_FIPS is their concatenation and must pass the range rule. Repeats are kept.
-    Each code is parsed once into a number and formatted from it.
+    Each code is parsed once into a number and formatted from it. ``extra`` names
+    further columns to keep as they are.
     """
     parsed = raw.select(
         "EPISODE_ID", "EVENT_ID", "EVENT_TYPE",
         county_number("CZ_FIPS").alias("_cz"),
         state_number("STATE_FIPS").alias("_st"),
-        *CASUALTY_COLUMNS, "DAMAGE_PROPERTY",
+        *CASUALTY_COLUMNS, "DAMAGE_PROPERTY", *extra,
         event_date("BEGIN_YEARMONTH", "BEGIN_DAY").alias("DATE"),
     )
     return (
@@ -43,7 +44,7 @@ def clean_events(raw: DataFrame) -> DataFrame:
         .withColumn("CZ_FIPS", pad_county("_cz"))
         .withColumn("STATE_FIPS", pad_state("_st"))
         .withColumn("YEAR", F.year("DATE"))
-        .select(*EVENT_COLUMNS)
+        .select(*EVENT_COLUMNS, *extra)
     )
 
 
@@ -101,6 +102,21 @@ def state_year_casualties(events: DataFrame) -> DataFrame:
     )
 
 
+def county_damage_totals(latest: DataFrame) -> DataFrame:
+    """Events and reported property and crop damage in dollars per county and year.
+
+    ``latest`` holds each event once. Damage that can't be read adds nothing and is
+    counted in ``unreadable``.
+    """
+    kinds = {"property_damage": "DAMAGE_PROPERTY", "crop_damage": "DAMAGE_CROPS"}
+    unreadable = sum((F.count_if(F.col(c).isNotNull() & dollars(c).isNull()) for c in kinds.values()), F.lit(0))
+    return clean_events(latest, ["DAMAGE_CROPS"]).groupBy(
+        F.col("CO_FIPS").alias("county_fips"), F.col("YEAR").alias("year")).agg(
+        F.count(F.lit(1)).alias("events"),
+        *[F.coalesce(F.sum(dollars(c)), F.lit(0.0)).alias(name) for name, c in kinds.items()],
+        unreadable.cast("long").alias("unreadable"))
+
+
 def event_type_trends(severe: DataFrame) -> DataFrame:
     """Severe events per event label and year, with the counties hit and casualties.
 

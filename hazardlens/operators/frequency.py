@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hazardlens.functions.columns import prob_at_least_one, round_half_even, state_of
 from hazardlens.operators.ranking import value_counts_below
-from hazardlens.operators.stats import ks_two_sample
+from hazardlens.operators.stats import chi_square_p_value, ks_two_sample
 
 
 def county_frequency(panel: DataFrame) -> DataFrame:
@@ -116,6 +116,21 @@ def frequency_shift_test(panel: DataFrame, split_year: int = 2012) -> DataFrame:
     return ks_two_sample(a, b, "value")
 
 
+def poisson_dispersion_test(panel: DataFrame) -> DataFrame:
+    """Whether each county's yearly counts vary no more than a Poisson rate allows.
+
+    The dispersion, sum((x - m)^2) / m over the n years, is about chi-square with n - 1
+    degrees of freedom; it is worked out from whole-number sums. ``p_value`` is NULL
+    with a single year.
+    """
+    x, n, total = F.col("event_count").cast("long"), F.count(F.lit(1)), F.sum("event_count")
+    tests = panel.groupBy("county_fips").agg(
+        F.avg("event_count").alias("mean_count"),
+        F.try_divide(n * F.sum(x * x) - total * total, total).cast("double").alias("dispersion"),
+        (n - 1).cast("int").alias("degrees"))
+    return tests.withColumn("p_value", F.when(F.col("degrees") > 0, chi_square_p_value("dispersion", "degrees")))
+
+
 def _equal_rate_p_value(n: Column, k: Column, p: Column) -> Column:
     """Two-sided exact p-value of ``k`` successes in ``n`` trials with chance ``p``:
     twice the smaller tail, capped at 1.

@@ -76,6 +76,13 @@ def county_geo_risk(centroids: DataFrame, annual_loss: DataFrame, lonlat: DataFr
         "county_fips", "latitude", "longitude", "expected_annual_loss", "var_95", "lambda_hat")
 
 
+def mainland_centres(centroids: DataFrame, freq: DataFrame) -> DataFrame:
+    """Centres of the counties that ``county_geo_risk`` holds. Every county with a
+    frequency gets a simulated loss, so the simulation needn't run to name them."""
+    known = centroids.join(freq.select("county_fips"), "county_fips", "left_semi")
+    return exclude_key_prefixes(valid_coordinates(known))
+
+
 def missing_map_counties(lonlat: DataFrame, annual_loss: DataFrame) -> DataFrame:
     """Counties with a boundary but no loss row, which get the national fill-in."""
     return (

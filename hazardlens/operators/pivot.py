@@ -8,9 +8,6 @@ from pyspark.sql import Window
 
 from hazardlens.functions.columns import safe_column_name
 
-# One column per distinct label; the label list is collected to the driver.
-MAX_LABELS = 1_000
-
 
 def event_type_catalog(direct: DataFrame) -> DataFrame:
     """Distinct non-null labels with their pivot column name and whether another
@@ -35,12 +32,10 @@ def event_type_pivot(counts: DataFrame, catalog: DataFrame) -> DataFrame:
     (0 when absent), the number of distinct labels seen and the total events.
 
     Labels that clean to the same name (such as 'HAIL' and 'Hail') share one column,
-    which holds their summed counts; the catalog marks them as clashing. The number
-    of columns is bounded by the catalog, which is collected to the driver.
+    which holds their summed counts; the catalog marks them as clashing. The labels,
+    which name the columns, are collected to the driver.
     """
-    entries = catalog.orderBy("column_name", "EVENT_TYPE").limit(MAX_LABELS + 1).collect()
-    if len(entries) > MAX_LABELS:
-        raise ValueError(f"more than {MAX_LABELS} event labels; a wide table is not sensible")
+    entries = catalog.orderBy("column_name", "EVENT_TYPE").collect()
     labels_by_column: dict[str, list[str]] = {}
     for e in entries:
         labels_by_column.setdefault(e.column_name, []).append(e.EVENT_TYPE)

@@ -47,7 +47,8 @@ def revision_changes(raw: DataFrame, key: str = KEY) -> DataFrame:
     revision, one row per event and changed column (NULL differs from numbers)."""
     r = _ranked(raw)
     vals = [F.col(c) for c in CASUALTY_COLUMNS]
-    packed = F.struct(F.col("_rev").alias("rev"), F.col("SOURCE_FILE").alias("file"), *vals)
+    packed = F.struct(F.col("_rev").alias("rev"), F.col("LOAD_TS").alias("loaded"),
+                      F.col("SOURCE_FILE").alias("file"), *vals)
     # At least two distinct files exactly when the least and greatest differ.
     per_event = r.groupBy(key).agg(
         F.min("SOURCE_FILE").alias("_first"), F.max("SOURCE_FILE").alias("_last"),
@@ -65,6 +66,15 @@ def revision_changes(raw: DataFrame, key: str = KEY) -> DataFrame:
     )
 
 
+def first_and_last(raw: DataFrame, key: str = KEY) -> DataFrame:
+    """Per event the records that ``revision_changes`` compares, with the columns it reads."""
+    r = _ranked(raw)
+    packed = F.struct("_rev", "LOAD_TS", "SOURCE_FILE", *CASUALTY_COLUMNS)
+    both = r.groupBy(key).agg(F.array(F.min(packed), F.max(packed)).alias("ends"))
+    return both.select(key, F.explode("ends").alias("r")).select(
+        key, "r.SOURCE_FILE", "r.LOAD_TS", *[f"r.{c}" for c in CASUALTY_COLUMNS])
+
+
 def duplicate_deliveries(raw: DataFrame, key: str = KEY) -> DataFrame:
     """(file, event) pairs landed more than once, and whether all copies agree in
     every column (NULLs counting as equal). Copies agree exactly when the least and

@@ -30,6 +30,8 @@ DEFAULT_TRIALS = 10_000
 DEFAULT_SEED = 36
 # Scenario rows aimed at per task.
 ROWS_PER_PARTITION = 2_000_000
+# Severities drawn at a time, so that a county with a high rate needs no more memory.
+DRAWS_PER_BLOCK = 2_000_000
 
 # SplitMix64 increment and multipliers (Steele, Lea and Flood, 2014).
 _GAMMA = np.uint64(0x9E3779B97F4A7C15)
@@ -73,14 +75,15 @@ def simulate_county(key: int, rate: float, shape: float, scale: float, trials: i
     n = np.searchsorted(poisson_cdf(rate), _unit(_mix(base)), side="left").astype(np.int64)
     total = int(n.sum())
     loss = np.zeros(trials)
-    if total:
-        owner = np.repeat(np.arange(trials), n)
-        starts = np.cumsum(n) - n
-        draw = (np.arange(total) - np.repeat(starts, n) + 1).astype(np.uint64)
+    ends = np.cumsum(n)
+    for low in range(0, total, DRAWS_PER_BLOCK):
+        at = np.arange(low, min(low + DRAWS_PER_BLOCK, total))
+        owner = np.searchsorted(ends, at, side="right")
+        draw = (at - (ends[owner] - n[owner]) + 1).astype(np.uint64)
         with np.errstate(over="ignore"):
             u = _unit(_mix(base[owner] + draw * _GAMMA))
         sev = scale * np.power(-np.log(u), 1.0 / shape)
-        loss = np.bincount(owner, weights=sev, minlength=trials)
+        loss += np.bincount(owner, weights=sev, minlength=trials)
     return n, loss
 
 
@@ -129,6 +132,19 @@ def annual_loss(rates: DataFrame, shape: float, scale: float, trials: int = DEFA
     return _keyed_rates(rates, key, rate, seed, trials).mapInPandas(summarize, SUMMARY_SCHEMA)
 
 
+def loss_backtest(intensity: DataFrame, annual: DataFrame) -> DataFrame:
+    """Per county: observed yearly intensity beside the simulated loss, and the years in
+    which it exceeded the simulated 95th and 99th percentile."""
+    observed = intensity.where(F.col("intensity").isNotNull()).select("county_fips", "intensity")
+    return observed.join(annual, "county_fips").groupBy("county_fips").agg(
+        F.count(F.lit(1)).alias("years"),
+        F.avg("intensity").alias("observed_mean_loss"),
+        F.first("expected_annual_loss").alias("expected_annual_loss"),
+        F.count_if(F.col("intensity") > F.col("var_95")).alias("years_above_var_95"),
+        F.count_if(F.col("intensity") > F.col("var_99")).alias("years_above_var_99"),
+    )
+
+
 def annual_loss_summary(scenarios: DataFrame) -> DataFrame:
     """Spark-side summary of a stored scenario table: mean loss, 95th and 99th
     percentiles (linear interpolation) and population standard deviation per

@@ -1,25 +1,25 @@
 """Tract shapes: ingest, validation, and dissolving into county boundaries.
 
-Dissolving runs in three Spark stages:
+Dissolving takes three steps:
 
 1. Every ring is oriented (shells counter-clockwise, holes clockwise) and cut into
    directed edges.
-2. Edges are grouped by their supporting line. Along each line a running sum of
-   edge directions (+1 forward, -1 backward) gives the net coverage; stretches
-   where it is 0 are interior (two tracts' edges cancel), the rest is boundary.
-   Because the sweep works on positions along the line, an edge that a
-   neighbour splits with an extra vertex (a T-junction) cancels as well.
-3. Only the surviving boundary edges of each county are stitched into rings in a
-   grouped pandas step; shells and holes are told apart by orientation, and each
-   hole goes to the smallest shell containing it.
+2. Edges with the same two end points cancel when they run in opposite directions,
+   as those of neighbouring tracts do. Coordinates are compared as they are.
+3. What is left of each county goes to a grouped pandas step. An edge that has a
+   neighbour's vertex on it (a T-junction) is cut there, at exactly that vertex, and
+   its pieces cancel too. The boundary is stitched into rings; shells and holes are
+   told apart by orientation, and each hole goes to the smallest shell containing it.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,9 +27,8 @@ from hazardlens.functions.geometry import (
     GEOMETRY, WEB_MERCATOR, ring_twice_area, with_srid,
 )
 
-# Decimal places of the line key: directions are unit vectors, offsets metres.
-DIRECTION_DECIMALS = 9
-OFFSET_DECIMALS = 4
+# How far, in metres, a vertex may lie beside an edge and still cut it.
+ON_EDGE = 1e-3
 
 
 def ingest_tracts(tracts: DataFrame) -> DataFrame:
@@ -41,8 +40,8 @@ def ingest_tracts(tracts: DataFrame) -> DataFrame:
 CHECKS = ("bad_county", "bad_srid", "empty", "null_geometry", "open_ring", "short_ring", "zero_area")
 
 
-def shape_problems(tracts: DataFrame) -> DataFrame:
-    """Every tract failing a check, with the sorted names of the failed checks.
+def _problems() -> Column:
+    """Sorted names of the checks that a tract fails.
 
     null_geometry; empty (no polygon, or a polygon without rings); short_ring
     (fewer than 4 vertices); open_ring (first and last vertex differ); zero_area
@@ -64,19 +63,19 @@ def shape_problems(tracts: DataFrame) -> DataFrame:
         "bad_county": bad_county, "bad_srid": bad_srid, "empty": empty, "null_geometry": is_null,
         "open_ring": open_ring, "short_ring": short, "zero_area": zero,
     }
-    problems = F.filter(
+    return F.filter(
         F.array(*[F.when(F.coalesce(flags[name], F.lit(False)), F.lit(name)) for name in CHECKS]),
         lambda x: x.isNotNull())
-    return (
-        tracts.select("TRACTFIPS", "STCOFIPS", problems.alias("problems"))
-        .where(F.size("problems") > 0)
-    )
+
+
+def shape_problems(tracts: DataFrame) -> DataFrame:
+    """Every tract failing a check, with the sorted names of the failed checks."""
+    return tracts.select("TRACTFIPS", "STCOFIPS", _problems().alias("problems")).where(F.size("problems") > 0)
 
 
 def fit_tracts(tracts: DataFrame) -> DataFrame:
     """Tracts that pass every check and can be dissolved."""
-    bad = shape_problems(tracts).select("TRACTFIPS", "STCOFIPS")
-    return tracts.join(bad, ["TRACTFIPS", "STCOFIPS"], "left_anti")
+    return tracts.where(F.size(_problems()) == 0)
 
 
 def oriented_edges(tracts: DataFrame, key: str = "STCOFIPS") -> DataFrame:
@@ -99,50 +98,16 @@ def oriented_edges(tracts: DataFrame, key: str = "STCOFIPS") -> DataFrame:
 
 
 def boundary_edges(edges: DataFrame) -> DataFrame:
-    """Edges left after shared stretches cancel, found per supporting line."""
-    dx, dy = F.col("bx") - F.col("ax"), F.col("by") - F.col("ay")
-    forward = (dx > 0) | ((dx == 0) & (dy > 0))
-    length = F.hypot(dx, dy)
-    ux = F.when(forward, dx).otherwise(-dx) / length
-    uy = F.when(forward, dy).otherwise(-dy) / length
-    lined = edges.select(
-        "county_fips", "ax", "ay", "bx", "by",
-        F.when(forward, 1).otherwise(-1).alias("sign"),
-        ux.alias("ux"), uy.alias("uy"),
-    )
-    lined = lined.withColumn(
-        "line", F.struct(
-            F.round("ux", DIRECTION_DECIMALS).alias("ux"), F.round("uy", DIRECTION_DECIMALS).alias("uy"),
-            F.round(F.col("ux") * F.col("ay") - F.col("uy") * F.col("ax"), OFFSET_DECIMALS).alias("off")))
-    t_a = F.col("ux") * F.col("ax") + F.col("uy") * F.col("ay")
-    t_b = F.col("ux") * F.col("bx") + F.col("uy") * F.col("by")
-    # Each edge opens coverage at its lower end and closes it at its upper end.
-    ends = lined.select(
-        "county_fips", "line",
-        F.explode(F.array(
-            F.struct(F.least(t_a, t_b).alias("t"), F.col("sign").alias("delta"),
-                     F.when(t_a <= t_b, F.col("ax")).otherwise(F.col("bx")).alias("x"),
-                     F.when(t_a <= t_b, F.col("ay")).otherwise(F.col("by")).alias("y")),
-            F.struct(F.greatest(t_a, t_b).alias("t"), (-F.col("sign")).alias("delta"),
-                     F.when(t_a <= t_b, F.col("bx")).otherwise(F.col("ax")).alias("x"),
-                     F.when(t_a <= t_b, F.col("by")).otherwise(F.col("ay")).alias("y")),
-        )).alias("p"))
-    points = ends.groupBy("county_fips", "line", F.col("p.t").alias("t")).agg(
-        F.sum("p.delta").alias("delta"), F.min(F.struct("p.x", "p.y")).alias("pt"))
-    w = Window.partitionBy("county_fips", "line").orderBy("t")
-    swept = points.select(
-        "county_fips", "line", "t", "pt",
-        F.sum("delta").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("cover"),
-        F.lead("pt").over(w).alias("next_pt"),
-        F.lead("t").over(w).alias("next_t"),
-    ).where(F.col("next_pt").isNotNull() & (F.col("cover") != 0))
-    return swept.select(
-        "county_fips",
-        F.when(F.col("cover") > 0, F.col("pt")).otherwise(F.col("next_pt")).alias("a"),
-        F.when(F.col("cover") > 0, F.col("next_pt")).otherwise(F.col("pt")).alias("b"),
-        F.abs("cover").alias("multiplicity"),
-    ).select("county_fips", F.col("a.x").alias("ax"), F.col("a.y").alias("ay"),
-             F.col("b.x").alias("bx"), F.col("b.y").alias("by"), "multiplicity")
+    """Edges left after those that run both ways between the same two points cancel."""
+    a = F.struct(F.col("ax").alias("x"), F.col("ay").alias("y"))
+    b = F.struct(F.col("bx").alias("x"), F.col("by").alias("y"))
+    left = (edges.groupBy("county_fips", F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
+            .agg(F.sum(F.when(a < b, 1).otherwise(-1)).alias("cover"))
+            .where(F.col("cover") != 0))
+    start = F.when(F.col("cover") > 0, F.col("a")).otherwise(F.col("b"))
+    end = F.when(F.col("cover") > 0, F.col("b")).otherwise(F.col("a"))
+    return left.select("county_fips", start["x"].alias("ax"), start["y"].alias("ay"),
+                       end["x"].alias("bx"), end["y"].alias("by"), F.abs("cover").alias("multiplicity"))
 
 
 BOUNDARY_SCHEMA = T.StructType([
@@ -173,6 +138,41 @@ def _contains(ring, px, py):
     return inside
 
 
+def _cut_at_vertices(pdf: pd.DataFrame):
+    """Cut one county's edges at the vertices on them and cancel pieces that run both ways."""
+    ends = pdf[["ax", "ay", "bx", "by"]].to_numpy(dtype=np.float64)
+    points = np.unique(np.concatenate([ends[:, :2], ends[:, 2:]]), axis=0)
+    lows = np.searchsorted(points[:, 0], np.minimum(ends[:, 0], ends[:, 2]) - ON_EDGE)
+    highs = np.searchsorted(points[:, 0], np.maximum(ends[:, 0], ends[:, 2]) + ON_EDGE, "right")
+    left = Counter()
+    for (ax, ay, bx, by), low, high, times in zip(ends.tolist(), lows, highs, pdf["multiplicity"].tolist()):
+        near, dx, dy = points[low:high], bx - ax, by - ay
+        x, y, square = near[:, 0] - ax, near[:, 1] - ay, dx * dx + dy * dy
+        along = x * dx + y * dy
+        on = (along > 0) & (along < square) & (np.abs(x * dy - y * dx) <= ON_EDGE * math.sqrt(square))
+        path = [(ax, ay), *map(tuple, near[on][np.argsort(along[on])].tolist()), (bx, by)]
+        for a, b in zip(path, path[1:]):
+            cancelled = min(times, left[b, a])
+            left[b, a] -= cancelled
+            left[a, b] += times - cancelled
+    return left.elements()
+
+
+def _simple_rings(ring):
+    """Cut a closed ring wherever it comes back to a vertex, as where a hole touches its shell."""
+    path, place = [], {}
+    for p in ring:
+        if p in place:
+            at = place[p]
+            yield [*path[at:], p]
+            for q in path[at + 1:]:
+                del place[q]
+            del path[at + 1:]
+        else:
+            place[p] = len(path)
+            path.append(p)
+
+
 def _trace_rings(edges):
     """Closed rings from directed boundary edges; at a vertex with several exits the
     sharpest left turn is taken, which keeps touching rings apart."""
@@ -203,15 +203,12 @@ def _trace_rings(edges):
             prev, cur = cur, nxt
             if cur == start:
                 break
-        rings.append(ring)
+        rings.extend(_simple_rings(ring))
     return rings
 
 
 def _stitch(county: str, pdf: pd.DataFrame) -> dict:
-    edges = []
-    for ax, ay, bx, by, m in zip(pdf.ax, pdf.ay, pdf.bx, pdf.by, pdf.multiplicity):
-        edges.extend([((ax, ay), (bx, by))] * int(m))
-    rings = _trace_rings(edges)
+    rings = _trace_rings(_cut_at_vertices(pdf))
     shells, holes = [], []
     for r in rings:
         a2 = _signed_twice_area(r)

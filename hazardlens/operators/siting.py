@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazardlens.functions.geometry import point
-from hazardlens.session import broadcast_bounded, checkpoint_root
+from hazardlens.session import checkpoint_root
 
 log = logging.getLogger(__name__)
 
@@ -72,11 +72,12 @@ def _means(df: DataFrame, features, label: str, k: int):
     return centers
 
 
-def lloyd_polish(df: DataFrame, features, label: str, k: int, max_rounds: int = 100) -> DataFrame:
+def lloyd_polish(df: DataFrame, features, label: str, k: int) -> DataFrame:
     """Repeat assign-to-nearest-mean until no label changes. Each round is one
-    aggregate of k means and one pass over the points."""
+    aggregate of k means and one pass over the points. The cost falls in every round,
+    so no layout comes twice and the rounds end."""
     cur = df
-    for _ in range(max_rounds):
+    while True:
         centers = _means(cur, features, label, k)
         if any(c is None for c in centers):
             return cur
@@ -85,7 +86,6 @@ def lloyd_polish(df: DataFrame, features, label: str, k: int, max_rounds: int =
         if not changed:
             return cur
         cur = moved.drop(label).withColumnRenamed("_new", label).checkpoint(eager=True)
-    return cur
 
 
 def cost(df: DataFrame, features, label: str, k: int) -> float:
@@ -173,13 +173,15 @@ def risk_weighted_clusters(geo_risk: DataFrame, k: int = N_DEPOTS, seed: int = S
 
 
 def depot_count_sweep(scaled: DataFrame, counts=(12, 24, 36, 48), seed: int = SEED,
-                      starts: int = 2) -> DataFrame:
+                      starts: int = N_STARTS) -> DataFrame:
     """Cost of the best layout for each depot count, with cluster size spread, to
-    choose the number of depots (cost falls as k grows; look for the elbow)."""
+    choose the number of depots (cost falls as k grows; look for the elbow). Counts
+    above the number of counties have no layout and so NULL values."""
     rows = []
     n = scaled.count()
     for k in counts:
         if k > n:
+            rows.append((int(k), None, None, None, None))
             continue
         layout, c = kmeans_layout(scaled, ["lat_z", "lon_z"], k, seed, starts, label="depot_id")
         sizes = layout.groupBy("depot_id").count().agg(F.min("count"), F.max("count")).first()
@@ -241,12 +243,28 @@ def cluster_risk_totals(geo_risk: DataFrame, geographic: DataFrame, risk_weighte
 EARTH_RADIUS_KM = 6371.0088
 
 
-def _great_circle_km(lat1, lon1, lat2, lon2) -> F.Column:
+def _great_circle_km(lat1, lon1, lat2, lon2, radius: float = EARTH_RADIUS_KM) -> F.Column:
     """Haversine distance in kilometres between two points given in degrees."""
     p1, p2 = F.radians(lat1), F.radians(lat2)
     dp, dl = p2 - p1, F.radians(lon2) - F.radians(lon1)
     h = F.pow(F.sin(dp / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
-    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
+    return 2 * radius * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
+
+
+def depot_travel_load(assignments: DataFrame, geo_risk: DataFrame, depots: DataFrame,
+                      radius: float = 6371.0) -> DataFrame:
+    """Per depot the loss it serves, and that loss times the great-circle distance in
+    kilometres from each county centre to the depot; both 0 without counties."""
+    loss = F.col("expected_annual_loss")
+    km = _great_circle_km(F.col("latitude"), F.col("longitude"), F.col("d_lat"), F.col("d_lon"), radius)
+    loads = (
+        assignments.join(geo_risk.select("county_fips", "latitude", "longitude", "expected_annual_loss"), "county_fips")
+        .join(depots.select("depot_id", F.col("latitude").alias("d_lat"), F.col("longitude").alias("d_lon")), "depot_id")
+        .groupBy("depot_id").agg(F.sum(loss).alias("served"), F.sum(loss * km).alias("travel"))
+    )
+    return depots.select("depot_id").join(loads, "depot_id", "left").select(
+        "depot_id", F.coalesce("served", F.lit(0.0)).alias("total_risk_served"),
+        F.coalesce("travel", F.lit(0.0)).alias("travel_load"))
 
 
 def depot_load_balance(assignments: DataFrame, geo_risk: DataFrame, depots: DataFrame) -> DataFrame:
@@ -254,8 +272,7 @@ def depot_load_balance(assignments: DataFrame, geo_risk: DataFrame, depots: Data
 
     Per depot: counties served, loss served and its share of all loss served, and
     the great-circle distance from each county centre to the depot -- mean, loss-
-    weighted mean and greatest. The depot table has one row per depot (k rows), so
-    it is broadcast after a size check.
+    weighted mean and greatest.
     """
     d = depots.select("depot_id", F.col("latitude").alias("d_lat"), F.col("longitude").alias("d_lon"))
     pts = assignments.join(geo_risk.select("county_fips", "latitude", "longitude", "expected_annual_loss"),
@@ -263,7 +280,7 @@ def depot_load_balance(assignments: DataFrame, geo_risk: DataFrame, depots: Data
     dist = _great_circle_km(F.col("latitude"), F.col("longitude"), F.col("d_lat"), F.col("d_lon"))
     w = F.col("expected_annual_loss")
     per_depot = (
-        pts.join(broadcast_bounded(d, 100_000), "depot_id")
+        pts.join(d, "depot_id")
         .withColumn("km", dist)
         .groupBy("depot_id").agg(
             F.count(F.lit(1)).alias("counties"),

@@ -9,8 +9,10 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from hazardlens.operators.ranking import value_counts_below
 
@@ -60,6 +62,8 @@ def fit_weibull(sample: DataFrame, value: str = "intensity", tol: float = 1e-12,
                 k = step
                 break
             k = step
+        else:
+            raise ValueError(f"the Weibull fit did not settle in {max_iter} steps")
         w = F.exp(F.lit(k) * (F.col("l") - F.lit(max_log)))
         mean_pow = logs.agg(F.avg(w)).first()[0]
         scale = math.exp(max_log) * mean_pow ** (1.0 / k)
@@ -75,6 +79,28 @@ def _weibull_row(spark: SparkSession, shape, scale, n) -> DataFrame:
         "shape double, scale double, expected_severity double, n long")
 
 
+# ------------------------------------------------------------------ chi-square
+
+def chi_square_tail(x: float, degrees: int) -> float:
+    """Chance that a chi-square variable reaches ``x``. All terms of the sum are positive,
+    so small values keep their precision."""
+    half = x / 2
+    a = 0.5 if degrees % 2 else 0.0
+    term, total = half ** a / math.gamma(a + 1), 0.0
+    while a < degrees / 2:
+        total += term
+        a += 1
+        term *= half / a
+    tail = math.erfc(math.sqrt(half)) if degrees % 2 else 0.0
+    return min(1.0, tail + (math.exp(math.log(total) - half) if total else 0.0))
+
+
+@F.pandas_udf(DoubleType())
+def chi_square_p_value(x: pd.Series, degrees: pd.Series) -> pd.Series:
+    return pd.Series([chi_square_tail(v, int(k)) if k >= 1 and v == v else None for v, k in zip(x, degrees)],
+                     dtype="float64")
+
+
 # ---------------------------------------------------------- Kolmogorov-Smirnov
 
 def ks_statistic(a: DataFrame, b: DataFrame, value: str) -> tuple[int, int, float | None]:

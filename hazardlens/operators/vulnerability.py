@@ -6,12 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazardlens.functions.columns import county_from_geo_id, state_of
-from hazardlens.session import broadcast_bounded
 from hazardlens.sources.storage import primary_key_violations
 
 CENSUS_COLUMNS = ["county_fips", "GEO_ID", "GEO_LEVEL", "WATER_TRACT", "POPUNI", "PRED12_PE", "PRED3_PE"]
-# State keys are two characters, so the per-state donor table has a bounded size.
-MAX_STATES = 10_000
 
 
 def census_counties(census: DataFrame) -> DataFrame:
@@ -45,9 +42,8 @@ def impute_vulnerability(panel: DataFrame, counties: DataFrame, means: DataFrame
 
     A missing percentage takes its state's mean when the state has any census
     county row (even when that mean is NULL), otherwise the national mean. The
-    per-state donor table has at most one row per state and is broadcast after a
-    size check; the two national means are attached as literals; the census itself
-    joins by key.
+    two national means are attached as literals; state means and the census join by
+    key.
     """
     if means is None:
         means = vulnerability_means(counties)
@@ -67,7 +63,7 @@ def impute_vulnerability(panel: DataFrame, counties: DataFrame, means: DataFrame
         panel.select("county_fips", "year", *[c for c in panel.columns if c not in ("county_fips", "year")])
         .withColumn("state_fips", state_of("county_fips"))
         .join(census, "county_fips", "left")
-        .join(broadcast_bounded(states, MAX_STATES), "state_fips", "left")
+        .join(states, "state_fips", "left")
         .withColumn("PRED12_PE_imputed", filled("PRED12_PE", "pred12_mean", nat12))
         .withColumn("PRED3_PE_imputed", filled("PRED3_PE", "pred3_mean", nat3))
         .drop("_state_seen", "pred12_mean", "pred3_mean")

@@ -178,7 +178,7 @@ class StormRisk:
     # -- siting
     @cached_property
     def scaled(self) -> DataFrame:
-        return self._keep(siting.scaled_coordinates(self.geo_risk))
+        return self._keep(siting.scaled_coordinates(layers.mainland_centres(self.centroids, self.frequency)))
 
     @cached_property
     def service_areas(self) -> DataFrame:

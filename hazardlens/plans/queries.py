@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazardlens.operators import (
-    approx, evaluation, events, frequency, layers, panel, pivot, revisions, shapes, siting, vulnerability,
+    approx, evaluation, events, frequency, layers, panel, pivot, revisions, scenarios, shapes, siting, vulnerability,
 )
 from hazardlens.plans import runs
 from hazardlens.plans.context import StormRisk
@@ -117,6 +117,11 @@ def state_year_casualties(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.state_year_casualties(_ctx(spark, data_dir).clean)
 
 
+def county_damage_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reported damage in dollars per county and year, each event's newest revision only."""
+    return events.county_damage_totals(revisions.latest_revisions(_ctx(spark, data_dir).raw))
+
+
 def event_type_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.event_type_trends(_ctx(spark, data_dir).severe)
 
@@ -185,6 +190,10 @@ def frequency_shift_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequency.frequency_shift_test(_ctx(spark, data_dir).panel)
 
 
+def poisson_dispersion_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    return frequency.poisson_dispersion_test(_ctx(spark, data_dir).panel)
+
+
 def county_risk_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequency.county_rate_trend(_ctx(spark, data_dir).panel)
 
@@ -223,6 +232,12 @@ def county_annual_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ctx(spark, data_dir).annual_loss
 
 
+def loss_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed yearly intensity per county against its simulated loss percentiles."""
+    ctx = _ctx(spark, data_dir)
+    return scenarios.loss_backtest(ctx.intensity, ctx.annual_loss)
+
+
 # ------------------------------------------------------------ map layers
 
 def county_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,7 +266,7 @@ def county_geo_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_map_counties(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = _ctx(spark, data_dir)
-    return layers.missing_map_counties(ctx.lonlat, ctx.annual_loss)
+    return layers.missing_map_counties(ctx.lonlat, ctx.frequency)
 
 
 def national_averages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -301,6 +316,19 @@ def depot_load_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return siting.depot_load_balance(ctx.service_areas, ctx.geo_risk, ctx.depots)
 
 
+def depot_travel_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per depot the loss served, and that loss weighted by the distance to the depot."""
+    ctx = _ctx(spark, data_dir)
+    return siting.depot_travel_load(ctx.service_areas, ctx.geo_risk, ctx.depots)
+
+
+def cluster_loss_lorenz(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unevenly the clusters of both layouts share the simulated loss."""
+    curve = frequency.lorenz_curve(cluster_risk_totals(spark, data_dir), "total_loss", "clustering")
+    return curve.select("clustering", "position", F.col("population_share").alias("cluster_share"),
+                        F.col("value_share").alias("loss_share"))
+
+
 def cluster_risk_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = _ctx(spark, data_dir)
     return siting.cluster_risk_totals(ctx.geo_risk, ctx.service_areas, ctx.risk_clusters)
@@ -350,6 +378,14 @@ def stream_latest_revision(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table).select(*ctx.raw.columns)
 
 
+def stream_revision_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events whose casualty values were revised, kept up to date by the streaming ingest."""
+    ctx = _ctx(spark, data_dir)
+    out = scratch_path(spark, "stream-revisions")
+    return spark.read.parquet(ingest.run_revision_changes(
+        spark, _landing(data_dir), ctx.details.schema, ctx.selection, out))
+
+
 def stream_county_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running severe-event counts per county and year kept by the streaming ingest."""
     ctx = _ctx(spark, data_dir)

@@ -25,6 +25,7 @@ CENSUS = "census_resilience"
 RAW = storm_files.RAW_TABLE
 EVENTS = "NOAA_STORM_EVENTS"
 QUARANTINE = "NOAA_STORM_EVENTS_QUARANTINE"
+TRACT_QUARANTINE = "nri_shape_census_tracts_quarantine"
 EPISODES = "NOAA_STORM_EPISODES"
 
 
@@ -40,6 +41,8 @@ def storm_etl_run(spark: SparkSession, data_dir: str, store: TableStore | None =
     counts = []
     tracts = store.write(shapes.ingest_tracts(ctx.tracts), TRACTS)
     counts.append((TRACTS, tracts.count()))
+    # Checked as delivered: the stored shapes are labelled Web Mercator, whatever they were.
+    store.write(shapes.shape_problems(ctx.tracts), TRACT_QUARANTINE)
     census = store.write(layers.ordered_output(ctx.census_counties, "county_fips"), CENSUS, key="county_fips")
     counts.append((CENSUS, census.count()))
     raw = storm_files.load_raw_table(spark, store, ctx.details, ctx.selection, RAW)
@@ -65,7 +68,8 @@ def risk_model_run(spark: SparkSession, data_dir: str, store: TableStore | None
     # The model reads the stored ingest tables instead of rebuilding them.
     ctx.__dict__["panel"] = store.read(EPISODES)
     ctx.__dict__["census_counties"] = store.read(CENSUS)
-    ctx.__dict__["tracts"] = store.read(TRACTS)
+    ctx.__dict__["tracts"] = store.read(TRACTS).join(
+        store.read(TRACT_QUARANTINE), ["TRACTFIPS", "STCOFIPS"], "left_anti")
     try:
         plan = [
             ("disaster_risk_counties_spatial", ctx.risk_layer, "county_fips"),

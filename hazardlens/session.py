@@ -7,15 +7,10 @@ import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Sides joined by broadcast must stay below this many rows; above it the join
-# falls back to a shuffle join.
-DEFAULT_BROADCAST_ROWS = 200_000
 
 
 def build_session(master: str = "local[*]", app: str = "hazardlens",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create or reuse a session with the settings the jobs expect.
 
     Adaptive execution stays on so that shuffle partitions are coalesced and skewed
@@ -23,7 +18,6 @@ def build_session(master: str = "local[*]", app: str = "hazardlens",
     """
     builder = (
         SparkSession.builder.master(master).appName(app)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -33,6 +27,8 @@ def build_session(master: str = "local[*]", app: str = "hazardlens",
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "16g")
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -43,14 +39,17 @@ def build_session(master: str = "local[*]", app: str = "hazardlens",
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
-    The cluster names it in ``spark.checkpoint.dir``; when that is unset (a local
-    session) a folder under the warehouse directory is registered instead.
+    The cluster names it in ``spark.checkpoint.dir``. A local session without that
+    setting gets a folder under the warehouse directory; on a cluster, whose executors
+    may not share that folder, a missing setting is an error.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = warehouse.rstrip("/") + "/_checkpoints"
     spark.sparkContext.setCheckpointDir(configured)
@@ -79,18 +78,6 @@ def materialize(df: DataFrame) -> DataFrame:
         cached.unpersist()
 
 
-def broadcast_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it is small.
-
-    Counting at most ``max_rows + 1`` rows is cheap for the dimension-sized
-    inputs this is used on; a larger side is returned unchanged so the planner
-    picks a shuffle join instead.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def table_path(data_dir: str, name: str) -> str:
     """Path of one Parquet input table inside a data folder."""
     return os.path.join(data_dir, f"{name}.parquet")

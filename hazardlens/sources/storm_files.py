@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazardlens.functions.columns import revision_stamp, year_from_filename
-from hazardlens.session import broadcast_bounded
 from hazardlens.sources.storage import TableStore
 
 log = logging.getLogger(__name__)
@@ -22,9 +21,6 @@ log = logging.getLogger(__name__)
 FIRST_YEAR = 1999
 LAST_YEAR = 2024
 RAW_TABLE = "noaa_stormevents_ftp_all"
-# A file listing is small; beyond this many selected names the row filter becomes
-# a broadcast semi-join instead of a pushed-down IN list.
-MAX_PUSHDOWN_FILES = 5_000
 
 
 def select_detail_files(listing: DataFrame, first_year: int = FIRST_YEAR,
@@ -48,18 +44,9 @@ def select_detail_files(listing: DataFrame, first_year: int = FIRST_YEAR,
 
 
 def landed_records(details: DataFrame, selection: DataFrame) -> DataFrame:
-    """Records of the selected files, tagged with ``FILE_YEAR``.
-
-    The listing is bounded (one row per file on the server), so the selected names
-    are pulled to the driver and pushed into the Parquet scan as an IN filter.
-    A listing too large for that is applied as a size-checked broadcast semi-join.
-    """
-    names_df = selection.select(F.col("file_name").alias("SOURCE_FILE")).distinct()
-    names = [r[0] for r in names_df.limit(MAX_PUSHDOWN_FILES + 1).collect()]
-    if len(names) <= MAX_PUSHDOWN_FILES:
-        kept = details.where(F.col("SOURCE_FILE").isin(names))
-    else:
-        kept = details.join(broadcast_bounded(names_df), "SOURCE_FILE", "left_semi")
+    """Records of the selected files, tagged with ``FILE_YEAR``. ``details`` may be a stream."""
+    names = selection.select(F.col("file_name").alias("_selected"))
+    kept = details.join(names, F.col("SOURCE_FILE") == F.col("_selected"), "left_semi")
     return kept.withColumn("FILE_YEAR", year_from_filename("SOURCE_FILE"))
 
 
@@ -81,10 +68,10 @@ def ingest_summary(raw: DataFrame, selection: DataFrame) -> DataFrame:
                 F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count"),
                 "min_file_year", "max_file_year")
     )
-    total = raw.agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.min("FILE_YEAR").alias("min_file_year"),
-        F.max("FILE_YEAR").alias("max_file_year"),
+    total = per_file.agg(
+        F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"),
+        F.min("min_file_year").alias("min_file_year"),
+        F.max("max_file_year").alias("max_file_year"),
     ).select(F.lit(None).cast("string").alias("file_name"), F.lit(None).cast("int").alias("file_year"),
              "row_count", "min_file_year", "max_file_year")
     return files.unionByName(total)
@@ -100,9 +87,9 @@ def load_raw_table(spark: SparkSession, store: TableStore, details: DataFrame,
     """Land the selected files into ``name``, partitioned by ``FILE_YEAR``.
 
     * An existing, completed table is reused as it is.
-    * Files are landed one file year at a time. Each year replaces only its own
-      partition (dynamic overwrite), and a manifest records finished years, so a
-      run stopped half-way resumes with the next year and never lands a file twice.
+    * All years that a manifest doesn't list as finished are landed in one job. Each
+      year replaces only its own partition (dynamic overwrite), so a run that was
+      stopped can be repeated and never lands a file twice.
     * Selected files that hold no rows are logged as empty and skipped.
     """
     manifest = f"{name}__loaded_years"
@@ -112,29 +99,16 @@ def load_raw_table(spark: SparkSession, store: TableStore, details: DataFrame,
         log.info("reusing raw table %s", name)
         return store.read(name, schema=landed.schema)
 
-    finished = set()
+    years = {r[0] for r in selection.select("file_year").distinct().collect()}
     if store.exists(manifest):
-        finished = {r[0] for r in store.read(manifest).select("file_year").distinct().collect()}
-    files_by_year: dict[int, list[str]] = {}
-    for r in selection.select("file_year", "file_name").collect():
-        files_by_year.setdefault(r.file_year, []).append(r.file_name)
-    years = sorted(files_by_year)
-    for year in years:
-        if year in finished:
-            continue
-        # Filtering on the file names lets the scan skip other years' data.
-        batch = details.where(F.col("SOURCE_FILE").isin(files_by_year[year]))
-        batch = batch.withColumn("FILE_YEAR", year_from_filename("SOURCE_FILE"))
-        store.write_partitions(batch, name, "FILE_YEAR")
-        store.write(spark.createDataFrame([(int(year),)], "file_year int"), manifest, if_exists="append")
-        log.info("landed file year %s", year)
-
-    if not years:
-        landed.limit(0).write.mode("overwrite").partitionBy("FILE_YEAR").parquet(store.path(name))
+        years -= {r[0] for r in store.read(manifest).select("file_year").distinct().collect()}
+    missing = selection.where(F.col("file_year").isin(sorted(years)))
+    store.write_partitions(landed_records(details, missing), name, "FILE_YEAR")
+    store.write(spark.createDataFrame([(y,) for y in sorted(years)], "file_year int"), manifest, if_exists="append")
     stored = store.read(name, schema=landed.schema)
     for row in empty_files(ingest_summary(stored, selection)).collect():
         log.warning("selected file %s is empty or unreadable; skipped", row.file_name)
-    store.write(spark.createDataFrame([(len(years),)], "years int"), done_marker)
+    store.write(spark.createDataFrame([(True,)], "complete boolean"), done_marker)
     return stored
 
 

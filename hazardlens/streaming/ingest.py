@@ -9,9 +9,10 @@ Records arrive as Parquet files in a landing location. Three streams are offered
 * ``run_county_year_counts`` keeps running severe-event counts, distinct episodes
   and casualties per county and year; late reports update earlier years.
 
-Every sink is a ``foreachBatch`` that is idempotent per batch: appends go to a
-folder named after the batch id (a replayed batch overwrites the same folder), and
-upserts replace whole hash buckets of the keyed table. With the checkpoint that
+Every sink is a ``foreachBatch`` that is idempotent per batch: rows go to a folder
+named after the batch id, which a replayed batch overwrites. Keyed tables are kept as
+such a log of changes. At the end of a run the log is reduced to one row per key in a
+new folder, so that nothing stored is ever replaced in place. With the checkpoint that
 Structured Streaming keeps, a stream stopped at any point resumes without loss or
 duplicates. Runs use the available-now trigger; a long-running deployment would
 pass a processing-time trigger instead.
@@ -19,16 +20,15 @@ pass a processing-time trigger instead.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hazardlens.functions.columns import CASUALTY_COLUMNS, null_as_zero_sum, year_from_filename
+from hazardlens.functions.columns import CASUALTY_COLUMNS, null_as_zero_sum
 from hazardlens.operators import events, revisions
-from hazardlens.session import checkpoint_root
-from hazardlens.sources.storm_files import MAX_PUSHDOWN_FILES
-
-MERGE_BUCKETS = 64
+from hazardlens.sources.storm_files import landed_records
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
@@ -37,51 +37,24 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return bool(hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath))
 
 
-def _selected_names(selection: DataFrame) -> list[str]:
-    names = [r[0] for r in selection.select("file_name").distinct().limit(MAX_PUSHDOWN_FILES + 1).collect()]
-    if len(names) > MAX_PUSHDOWN_FILES:
-        raise ValueError("file listing too large for a streaming IN filter")
-    return names
-
-
 def landed_stream(spark: SparkSession, landing: str, schema: T.StructType, selection: DataFrame,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Records of selected files as they land, tagged with FILE_YEAR."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(landing)
-    return (stream.where(F.col("SOURCE_FILE").isin(_selected_names(selection)))
-            .withColumn("FILE_YEAR", year_from_filename("SOURCE_FILE")))
+    return landed_records(reader.parquet(landing), selection)
 
 
 def _append_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
-def merge_by_key(spark: SparkSession, path: str, updates: DataFrame, keys, reduce, buckets: int = MERGE_BUCKETS):
-    """Upsert ``updates`` into the keyed Parquet table at ``path``.
-
-    The table is partitioned by a hash bucket of the key. Only buckets the batch
-    touches are read, merged with ``reduce`` (a DataFrame -> DataFrame function
-    returning one row per key) and rewritten with dynamic partition overwrite.
-    The merged rows are checkpointed first, so the write never reads the
-    partitions it replaces. Replaying a batch gives the same table.
-    """
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    checkpoint_root(spark)
-    upd = updates.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
-    touched = [r[0] for r in upd.select("_bucket").distinct().collect()]
-    if not touched:
-        return
-    if _path_exists(spark, path):
-        current = spark.read.schema(upd.schema).parquet(path).where(F.col("_bucket").isin(touched))
-        merged = reduce(current.unionByName(upd))
-    else:
-        merged = reduce(upd)
-    merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("_bucket").parquet(path))
+def _publish(table: DataFrame, out: str, name: str) -> str:
+    """Write a new version of a keyed table beside the older ones; returns its path."""
+    path = f"{out}/{name}-{uuid.uuid4().hex[:12]}"
+    table.write.parquet(path)
+    return path
 
 
 def _run(query) -> None:
@@ -105,59 +78,72 @@ def run_event_cleaning(spark: SparkSession, landing: str, schema: T.StructType,
     return events_path, quarantine_path
 
 
+def _with_batch_id(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+    return spark.read.schema(full).parquet(path) if _path_exists(spark, path) else spark.createDataFrame([], full)
+
+
 def read_appended(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Rows of a batch-appended table (without the batch id)."""
-    if not _path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    return spark.read.schema(full).parquet(path).drop("batch_id")
+    return _with_batch_id(spark, path, schema).drop("batch_id")
 
 
 def run_latest_revision(spark: SparkSession, landing: str, schema: T.StructType, selection: DataFrame,
                         out: str, max_files_per_trigger: int | None = None) -> str:
-    """Keep ``out``/latest upserted by EVENT_ID as records arrive; returns its path."""
-    table = f"{out}/latest"
+    """Keep each event's newest revision as records arrive; returns the path of the
+    event table as of this run."""
+    changes = f"{out}/changes"
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        _append_batch(revisions.latest_revisions(batch), changes, batch_id)
+
+    stream = landed_stream(spark, landing, schema, selection, max_files_per_trigger)
+    _run(stream.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out}/_checkpoint"))
+    return _publish(revisions.latest_revisions(read_appended(spark, changes, stream.schema)), out, "latest")
 
-    def reduce(df: DataFrame) -> DataFrame:
-        return revisions.latest_revisions(df)
+
+def run_revision_changes(spark: SparkSession, landing: str, schema: T.StructType, selection: DataFrame,
+                         out: str, max_files_per_trigger: int | None = None) -> str:
+    """Keep the list of events whose casualty values were revised; returns its path.
+
+    Of each event and batch only the oldest and the newest record are stored. The
+    changes follow from the oldest and newest of all batches, in whatever order they came.
+    """
+    ends = f"{out}/ends"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        merge_by_key(spark, table, revisions.latest_revisions(batch), "EVENT_ID", reduce)
+        _append_batch(revisions.first_and_last(batch), ends, batch_id)
 
     stream = landed_stream(spark, landing, schema, selection, max_files_per_trigger)
     _run(stream.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out}/_checkpoint"))
-    return table
+    stored = read_appended(spark, ends, revisions.first_and_last(stream).schema)
+    return _publish(revisions.revision_changes(stored), out, "revision-changes")
 
 
 def run_county_year_counts(spark: SparkSession, landing: str, schema: T.StructType, selection: DataFrame,
                            out: str, max_files_per_trigger: int | None = None) -> str:
     """Keep running severe-event counts per county and year; returns the table path.
 
-    The running state lives in Structured Streaming's state store (one entry per
-    county-year holding its counts and the set of its episode ids); each batch's
-    changed rows replace their keys in the table. No watermark is set, because
-    late reports must still update old years.
+    The running state lives in Structured Streaming's state store, one small entry per
+    county, year and episode. No watermark is set, because late reports must still
+    update old years.
     """
-    table = f"{out}/counts"
+    changes, key = f"{out}/changes", ["county_fips", "year", "EPISODE_ID"]
     stream = landed_stream(spark, landing, schema, selection, max_files_per_trigger)
     severe = events.severe_events(events.clean_events(stream))
-    counts = severe.groupBy(F.col("CO_FIPS").alias("county_fips"), F.col("YEAR").alias("year")).agg(
+    counts = severe.groupBy(F.col("CO_FIPS").alias("county_fips"), F.col("YEAR").alias("year"), "EPISODE_ID").agg(
         F.count(F.lit(1)).alias("severe_events"),
-        F.size(F.collect_set("EPISODE_ID")).cast("long").alias("episodes"),
         F.sum(null_as_zero_sum(CASUALTY_COLUMNS)).cast("long").alias("casualties"),
     )
 
-    def newest(df: DataFrame) -> DataFrame:
-        cols = [c for c in df.columns if c not in ("county_fips", "year", "_priority")]
-        best = df.groupBy("county_fips", "year").agg(
-            F.max(F.struct("_priority", *cols)).alias("r"))
-        return best.select("county_fips", "year", *[F.col(f"r.{c}").alias(c) for c in cols])
-
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upd = batch.withColumn("_priority", F.lit(batch_id).cast("long"))
-        merge_by_key(spark, table, upd, ["county_fips", "year"],
-                     lambda df: newest(df).withColumn("_priority", F.lit(batch_id).cast("long")))
+        _append_batch(batch, changes, batch_id)
 
     _run(counts.writeStream.outputMode("update").foreachBatch(sink)
          .option("checkpointLocation", f"{out}/_checkpoint"))
-    return table
+    newest = _with_batch_id(spark, changes, counts.schema).groupBy(*key).agg(
+        F.max_by(F.struct("severe_events", "casualties"), "batch_id").alias("r"))
+    return _publish(newest.groupBy("county_fips", "year").agg(
+        F.sum("r.severe_events").alias("severe_events"),
+        F.count("EPISODE_ID").alias("episodes"),
+        F.sum("r.casualties").alias("casualties")), out, "counts")
