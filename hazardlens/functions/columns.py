@@ -80,6 +80,15 @@ def event_date(yearmonth: str | Column, day: str | Column) -> Column:
 NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
+def plain_number(raw: str | Column, kind: str) -> Column:
+    """Text read as a number of type ``kind``; NULL when it is none, or a fraction where a whole one is due."""
+    text = F.trim(col(raw))
+    if kind == "double":
+        return F.when(text.rlike(NUMBER), text.try_cast("double"))
+    number = F.when(text.rlike(NUMBER), text.try_cast("decimal(38,10)"))
+    return F.when(number == F.floor(number), number.try_cast(kind))
+
+
 def _code_number(raw: str | Column, fallback: int) -> Column:
     """A typed code read as a number: trimmed, fractions truncated, else ``fallback``.
 

@@ -18,8 +18,8 @@ from hazardlens.operators import (
 )
 from hazardlens.plans import runs
 from hazardlens.plans.context import StormRisk
-from hazardlens.session import scratch_path
-from hazardlens.sources import storm_files
+from hazardlens.session import read_table, scratch_path
+from hazardlens.sources import deliveries, storm_files
 from hazardlens.sources.storage import TableStore
 from hazardlens.streaming import ingest
 
@@ -51,6 +51,17 @@ def storm_raw_ingest(spark: SparkSession, data_dir: str, store: TableStore | Non
     return storm_files.raw_columns(raw, DETAIL_COLUMNS)
 
 
+def landed_file_screening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered file: selected or not, readable or why not, its records and its columns."""
+    return deliveries.screen_deliveries(read_table(spark, data_dir, "storm_csv_files"))
+
+
+def landed_csv_ingest(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Store the records of all readable delivered files in the raw table and return them."""
+    store = store or TableStore(spark, scratch_path(spark, "delivered-ingest"))
+    return deliveries.land_deliveries(read_table(spark, data_dir, "storm_csv_files"), store)
+
+
 def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed rows per selected file, plus a grand-total row."""
     ctx = _ctx(spark, data_dir)
@@ -404,3 +415,8 @@ def storm_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every risk-model table and report their row counts."""
     return runs.risk_model_run(spark, data_dir)
+
+
+def landed_files_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn delivered CSV files into every stored table and report their row counts."""
+    return runs.landed_files_run(spark, data_dir)

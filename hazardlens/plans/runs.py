@@ -12,10 +12,10 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazardlens.operators import evaluation, events, layers, panel, shapes, siting
+from hazardlens.operators import evaluation, events, layers, panel, pivot, shapes, siting
 from hazardlens.plans.context import StormRisk
-from hazardlens.session import scratch_path
-from hazardlens.sources import storm_files
+from hazardlens.session import read_table, scratch_path
+from hazardlens.sources import deliveries, storm_files
 from hazardlens.sources.storage import TableStore
 
 log = logging.getLogger(__name__)
@@ -27,15 +27,20 @@ EVENTS = "NOAA_STORM_EVENTS"
 QUARANTINE = "NOAA_STORM_EVENTS_QUARANTINE"
 TRACT_QUARANTINE = "nri_shape_census_tracts_quarantine"
 EPISODES = "NOAA_STORM_EPISODES"
+RISK_LAYER = "disaster_risk_counties_spatial"
+TYPE_LAYER = "disasters_type_county"
 
 
 def _report(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
     return spark.createDataFrame(counts, "table_name string, row_count long")
 
 
-def storm_etl_run(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+def storm_etl_run(spark: SparkSession, data_dir: str, store: TableStore | None = None,
+                  raw: DataFrame | None = None) -> DataFrame:
     """Store tract shapes, census counties, the raw table (reused when present),
-    cleaned events (invalid dates quarantined) and the county-year panel."""
+    cleaned events (invalid dates quarantined) and the county-year panel.
+
+    ``raw`` is a raw table already stored; without it, the landed records are stored first."""
     store = store or TableStore(spark, scratch_path(spark, "storm-etl"))
     ctx = StormRisk(spark, data_dir)
     counts = []
@@ -45,7 +50,8 @@ def storm_etl_run(spark: SparkSession, data_dir: str, store: TableStore | None =
     store.write(shapes.shape_problems(ctx.tracts), TRACT_QUARANTINE)
     census = store.write(layers.ordered_output(ctx.census_counties, "county_fips"), CENSUS, key="county_fips")
     counts.append((CENSUS, census.count()))
-    raw = storm_files.load_raw_table(spark, store, ctx.details, ctx.selection, RAW)
+    if raw is None:
+        raw = storm_files.load_raw_table(spark, store, ctx.details, ctx.selection, RAW)
     counts.append((RAW, raw.count()))
     store.write(events.quarantine_invalid_dates(raw), QUARANTINE)
     clean = store.write(events.clean_events(raw), EVENTS)
@@ -72,7 +78,7 @@ def risk_model_run(spark: SparkSession, data_dir: str, store: TableStore | None
         store.read(TRACT_QUARANTINE), ["TRACTFIPS", "STCOFIPS"], "left_anti")
     try:
         plan = [
-            ("disaster_risk_counties_spatial", ctx.risk_layer, "county_fips"),
+            (RISK_LAYER, ctx.risk_layer, "county_fips"),
             ("disaster_risk_clusters", ctx.annual_loss, "county_fips"),
             ("disaster_risk_counties_spatial_corrected", ctx.lonlat, "county_fips"),
             ("strategic_depot_locations", ctx.depots, "depot_id"),
@@ -95,3 +101,25 @@ def risk_model_run(spark: SparkSession, data_dir: str, store: TableStore | None
         return _report(spark, counts)
     finally:
         ctx.release()
+
+
+def landed_files_run(spark: SparkSession, data_dir: str, store: TableStore | None = None,
+                     delivered: DataFrame | None = None) -> DataFrame:
+    """From delivered CSV files to every stored table: ingest, risk model and the event-type layer.
+
+    ``delivered`` defaults to the folder's table ``storm_csv_files``; for downloaded files,
+    pass ``deliveries.read_deliveries(spark, paths)``. Derived tables of an earlier run in
+    the same store are replaced.
+    """
+    store = store or TableStore(spark, scratch_path(spark, "landed-files"))
+    if delivered is None:
+        delivered = read_table(spark, data_dir, "storm_csv_files")
+    ingest = storm_etl_run(spark, data_dir, store, deliveries.land_deliveries(delivered, store, RAW))
+    model = risk_model_run(spark, data_dir, store)
+    counts = pivot.severe_type_counts(events.direct_severe_events(store.read(EVENTS))).cache()
+    try:
+        types = pivot.event_type_pivot(counts, pivot.event_type_catalog(counts))
+        layer = store.write(pivot.event_type_layer(store.read(RISK_LAYER), types), TYPE_LAYER, key="county_fips")
+        return ingest.unionByName(model).unionByName(_report(spark, [(TYPE_LAYER, layer.count())]))
+    finally:
+        counts.unpersist()

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazardlens.functions.columns import revision_stamp, year_from_filename
@@ -23,6 +23,11 @@ LAST_YEAR = 2024
 RAW_TABLE = "noaa_stormevents_ftp_all"
 
 
+def in_study_range(name: str, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> Column:
+    """Whether a file name is that of a details file of a year in the range."""
+    return F.coalesce(year_from_filename(name).between(first_year, last_year), F.lit(False))
+
+
 def select_detail_files(listing: DataFrame, first_year: int = FIRST_YEAR,
                         last_year: int = LAST_YEAR) -> DataFrame:
     """Details files of the listing whose captured year lies in the range, inclusive.
@@ -39,7 +44,7 @@ def select_detail_files(listing: DataFrame, first_year: int = FIRST_YEAR,
             "size_bytes",
             "modified_at",
         )
-        .where(F.col("file_year").between(first_year, last_year))
+        .where(in_study_range("file_name", first_year, last_year))
     )
 
 
