@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazardlens.operators import (
-    approx, evaluation, events, frequency, layers, panel, pivot, revisions, scenarios, shapes, siting, vulnerability,
+    approx, bootstrap, evaluation, events, frequency, layers, locate, panel, pivot, revisions, scenarios, shapes, siting,
+    vulnerability,
 )
 from hazardlens.plans import runs
 from hazardlens.plans.context import StormRisk
@@ -231,6 +232,12 @@ def severity_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ctx(spark, data_dir).severity_fit
 
 
+def severity_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """95% bootstrap intervals of the severity fit, resampling whole counties."""
+    ctx = _ctx(spark, data_dir)
+    return bootstrap.severity_interval(ctx.severity_sample, ctx.severity_fit, seed=ctx.seed)
+
+
 def approx_intensity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_intensity_quantiles(_ctx(spark, data_dir).severity_sample)
 
@@ -255,6 +262,12 @@ def county_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ctx(spark, data_dir).boundaries
 
 
+def located_event_counties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """County that contains each event's begin point, against the county that its codes name."""
+    ctx = _ctx(spark, data_dir)
+    return locate.located_event_counties(revisions.latest_revisions(ctx.raw), ctx.boundaries)
+
+
 def boundary_wkt_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.boundary_wkt(_ctx(spark, data_dir).boundaries)
 
