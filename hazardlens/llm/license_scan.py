@@ -1,7 +1,7 @@
 """Find license notices: an exact set-similarity join of text lines with notice templates.
 
 A line meets a template when it holds at least the threshold share of the template's
-distinct words. Template words are ordered by how rare they are in the whole corpus. A
+distinct words, and those that tell its license from others. Template words are ordered by how rare they are in the whole corpus. A
 line that meets the threshold must hold one of the template's few rarest words (prefix
 filter), must have enough template words in all (length filter), and enough of them must
 be left after the first shared one (positional filter); only such pairs are compared.
@@ -29,10 +29,17 @@ TEMPLATES = [
             "general public license"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
     ("cc-by-nc", "licensed under cc by nc 4 0"),
+    ("cc-by-nc", "this work is licensed under a creative commons attribution noncommercial 4 0 international license"),
     ("cc-by-sa", "licensed under cc by sa 4 0"),
+    ("cc-by-sa", "this work is licensed under a creative commons attribution sharealike 4 0 international license"),
+    ("cc-by", "licensed under cc by 4 0"),
     ("cc-by", "this work is licensed under a creative commons attribution 4 0 international license"),
     ("reserved", "all rights reserved"),
 ]
+#: Words that tell licenses apart: a notice has to hold those of its template.
+TELLING = frozenset("apache attribution by cc general mit nc noncommercial public reserved sa sharealike".split())
+#: Words that make a notice one of another license than the label's.
+FOREIGN = {"cc-by": ["nc", "nd", "sa", "noncommercial", "noderivatives", "noderivs", "sharealike"]}
 #: What separates words: ASCII characters other than letters and digits.
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
@@ -77,11 +84,13 @@ def phrase_places(docs: DataFrame, phrases: dict[str, str]) -> DataFrame:
 def matching_lines(docs: DataFrame, templates: list[tuple[str, str]], threshold: float) -> DataFrame:
     """Every pair of a line and a template whose words it holds to ``threshold`` or more.
 
+    The line also holds the template's telling words and none that is foreign to the label.
+
     Returns doc_id, label, template (its number) and score, the share of its words held.
     """
     spark = docs.sparkSession
     sets = [sorted(set(words.split())) for _, words in templates]
-    vocabulary = sorted({w for s in sets for w in s})
+    vocabulary = sorted({w for s in sets for w in s}.union(*FOREIGN.values()))
     known = F.array(*map(F.lit, vocabulary))
     lines = (docs.select("doc_id", F.explode(F.split(text_or_empty(), r"\n")).alias("line"))
              .select("doc_id", F.array_intersect(_lower(_words(F.col("line"))), known).alias("held"))
@@ -94,16 +103,19 @@ def matching_lines(docs: DataFrame, templates: list[tuple[str, str]], threshold:
     for number, ((label, _), words) in enumerate(zip(templates, sets)):
         ordered = sorted(words, key=rank.get)
         need = ceil(threshold * len(ordered) - 1e-9)
-        prefix += [(word, number, label, ordered, need, at)
+        telling = [w for w in ordered if w in TELLING]
+        prefix += [(word, number, label, ordered, telling, FOREIGN.get(label, []), need, at)
                    for at, word in enumerate(ordered[:len(ordered) - need + 1])]
     prefix = spark.createDataFrame(
-        prefix, "word string, template int, label string, words array<string>, need int, at int")
+        prefix, "word string, template int, label string, words array<string>, telling array<string>, "
+                "foreign array<string>, need int, at int")
     shared = F.size(F.array_intersect("held", "words"))
     return (lines.select("doc_id", "held", F.explode("held").alias("word")).join(F.broadcast(prefix), "word")
             .filter(F.size("held") >= F.col("need"))
             .filter(F.size("words") - F.col("at") >= F.col("need") - F.size(F.array_intersect(
                 F.col("held"), F.slice("words", F.lit(1), F.col("at")))))
             .withColumn("shared", shared).filter("shared >= need")
+            .filter("size(array_except(telling, held)) = 0 and not arrays_overlap(foreign, held)")
             .groupBy("doc_id", "label", "template").agg(F.max(F.col("shared") / F.size("words")).alias("score")))
 
 

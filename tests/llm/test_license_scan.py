@@ -1,6 +1,6 @@
 import re
 
-from hazardlens.llm.license_scan import PHRASES, TEMPLATES, scan_licenses
+from hazardlens.llm.license_scan import FOREIGN, PHRASES, TELLING, TEMPLATES, scan_licenses
 from tests.llm.rows import documents, odd_texts, sentence
 
 UPPER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -16,8 +16,9 @@ def expected(text, threshold=0.8):
     score, labels = 0.0, set(base)
     for line in text.split("\n"):
         for label, template in TEMPLATES:
-            share = len(set(words(line)) & set(template.split())) / len(set(template.split()))
-            if share >= threshold - 1e-9:
+            held, wanted = set(words(line)), set(template.split())
+            share = len(held & wanted) / len(wanted)
+            if share >= threshold - 1e-9 and wanted & TELLING <= held and not held & set(FOREIGN.get(label, [])):
                 labels.add(label)
                 score = max(score, share)
     return (len(own), len(starts), starts[0] if starts else None, starts[-1] if starts else None,
@@ -42,5 +43,27 @@ def test_matches_comparing_every_line_with_every_template(spark, rng):
         assert tuple(r)[1:] == expected(texts[r["doc_id"]]), texts[r["doc_id"]]
 
 
+NOTICES = {
+    "Released under the MIT License.": "mit",
+    "Licensed under the Apache License, Version 2.0": "apache",
+    "licensed under the GNU General Public License, version 2.0": "gpl",
+    "This work is licensed under the GNU General Public License version 3.": "gpl",
+    "This work is licensed under the Mozilla Public License version 2.0": "",
+    "Redistribution and use in source and binary forms, with or without modification, are permitted": "bsd",
+    "Licensed under CC BY 4.0.": "cc-by",
+    "Licensed under CC BY-NC 4.0.": "cc-by-nc",
+    "Licensed under CC BY-SA 4.0.": "cc-by-sa",
+    "This work is licensed under a Creative Commons Attribution 4.0 International License.": "cc-by",
+    "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": "cc-by-nc",
+    "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "cc-by-sa",
+    "All rights reserved.": "reserved",
+}
+
+
+def test_each_notice_has_only_its_own_label(spark):
+    rows = scan_licenses(documents(spark, list(NOTICES))).collect()
+    assert {list(NOTICES)[r["doc_id"]]: r["labels"] for r in rows} == NOTICES
+
+
 def test_empty_table(spark):
     assert scan_licenses(documents(spark, ["x"]).limit(0)).count() == 0
