@@ -1,10 +1,12 @@
-"""Find license notices: an exact set-similarity join of text lines with notice templates.
+"""Find license notices: an exact set-similarity join of stretches of text with notice templates.
 
-A line meets a template when it holds at least the threshold share of the template's
+A stretch is a line, or a run of words little longer than the template, whatever line
+breaks it spans: notices wrap. It meets a template when it holds at least the threshold share of the template's
 distinct words, and those that tell its license from others. Template words are ordered by how rare they are in the whole corpus. A
-line that meets the threshold must hold one of the template's few rarest words (prefix
+stretch that meets the threshold must hold one of the template's few rarest words (prefix
 filter), must have enough template words in all (length filter), and enough of them must
 be left after the first shared one (positional filter); only such pairs are compared.
+Runs are first joined in overlapping windows that hold any of them whole, then one by one.
 Phrases that name a license are counted wherever their words stand one after another.
 """
 
@@ -38,6 +40,8 @@ TEMPLATES = [
 ]
 #: Words that tell licenses apart: a notice has to hold those of its template.
 TELLING = frozenset("apache attribution by cc general mit nc noncommercial public reserved sa sharealike".split())
+#: Telling words that are also everyday words ("mit" is German for with).
+EVERYDAY = frozenset(["by", "mit"])
 #: Words that make a notice one of another license than the label's.
 FOREIGN = {"cc-by": ["nc", "nd", "sa", "noncommercial", "noderivatives", "noderivs", "sharealike"]}
 #: What separates words: ASCII characters other than letters and digits.
@@ -81,41 +85,70 @@ def phrase_places(docs: DataFrame, phrases: dict[str, str]) -> DataFrame:
                         F.array_max(every).cast("long").alias("last_word"), F.array_compact(labels).alias("base"))
 
 
-def matching_lines(docs: DataFrame, templates: list[tuple[str, str]], threshold: float) -> DataFrame:
-    """Every pair of a line and a template whose words it holds to ``threshold`` or more.
+def _anchors(words: list[str], need: int) -> list[str]:
+    """A few words of a template, one of which is in all that meets it: a telling one, or more than may be missing."""
+    rare = sorted(words, key=lambda w: (-len(w), w))
+    return [w for w in rare if w in TELLING - EVERYDAY][:1] or rare[:len(words) - need + 1]
 
-    The line also holds the template's telling words and none that is foreign to the label.
 
-    Returns doc_id, label, template (its number) and score, the share of its words held.
+def _stretches(docs: DataFrame, anchors: list[str], longest: int) -> DataFrame:
+    """Lines, and windows that overlap by ``longest`` words, that hold an anchor: doc_id, whole (a line) and run."""
+    letter = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
+    anchored = lambda text: text.rlike(f"(?<!{letter})(?i:{'|'.join(anchors)})(?!{letter})")
+    docs = docs.select("doc_id", text_or_empty().alias("text")).filter(anchored(F.col("text")))
+    lines = (docs.select("doc_id", F.explode(F.split("text", r"\n")).alias("line")).filter(anchored(F.col("line")))
+             .select("doc_id", F.lit(True).alias("whole"), _lower(_words(F.col("line"))).alias("run")))
+    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("words")), F.lit(longest))
+    windows = (docs.select("doc_id", _words(F.col("text")).alias("words"))
+               .select("doc_id", F.explode(F.transform(starts, lambda i: F.slice("words", i, 2 * longest))).alias("run"))
+               .select("doc_id", F.lit(False).alias("whole"), _lower(F.col("run")).alias("run"))
+               .filter(F.arrays_overlap("run", F.array(*map(F.lit, anchors)))))
+    return lines.unionByName(windows)
+
+
+def matching_notices(docs: DataFrame, templates: list[tuple[str, str]], threshold: float) -> DataFrame:
+    """Every pair of a document and a template of which a stretch holds ``threshold`` or more of the words.
+
+    The stretch also holds the template's telling words and none that is foreign to the
+    label. It is a line, or a run of at most the template's length over ``threshold``.
+    Returns doc_id, label, template (its number) and score, the best share of its words held.
     """
     spark = docs.sparkSession
     sets = [sorted(set(words.split())) for _, words in templates]
+    needs = [ceil(threshold * len(words) - 1e-9) for words in sets]
+    spans = [ceil(len(words.split()) / threshold - 1e-9) for _, words in templates]
     vocabulary = sorted({w for s in sets for w in s}.union(*FOREIGN.values()))
-    known = F.array(*map(F.lit, vocabulary))
-    lines = (docs.select("doc_id", F.explode(F.split(text_or_empty(), r"\n")).alias("line"))
-             .select("doc_id", F.array_intersect(_lower(_words(F.col("line"))), known).alias("held"))
-             .filter(F.size("held") > 0))
-    lines = written(lines, "license-lines")
-    counts = {r["word"]: r["n"] for r in lines.select(F.explode("held").alias("word")).groupBy("word")
+    anchors = sorted({w for words, need in zip(sets, needs) for w in _anchors(words, need)})
+    stretches = (_stretches(docs, anchors, max(spans))
+                 .withColumn("held", F.array_intersect("run", F.array(*map(F.lit, vocabulary)))))
+    stretches = written(stretches, "license-stretches")
+    counts = {r["word"]: r["n"] for r in stretches.select(F.explode("held").alias("word")).groupBy("word")
               .agg(F.count("*").alias("n")).collect()}  # one row for each template word at most
     rank = {w: i for i, w in enumerate(sorted(vocabulary, key=lambda w: (counts.get(w, 0), w)))}
     prefix = []
-    for number, ((label, _), words) in enumerate(zip(templates, sets)):
+    for number, ((label, _), words, need, span) in enumerate(zip(templates, sets, needs, spans)):
         ordered = sorted(words, key=rank.get)
-        need = ceil(threshold * len(ordered) - 1e-9)
         telling = [w for w in ordered if w in TELLING]
-        prefix += [(word, number, label, ordered, telling, FOREIGN.get(label, []), need, at)
+        prefix += [(word, number, label, ordered, telling, FOREIGN.get(label, []), need, span, at)
                    for at, word in enumerate(ordered[:len(ordered) - need + 1])]
     prefix = spark.createDataFrame(
         prefix, "word string, template int, label string, words array<string>, telling array<string>, "
-                "foreign array<string>, need int, at int")
-    shared = F.size(F.array_intersect("held", "words"))
-    return (lines.select("doc_id", "held", F.explode("held").alias("word")).join(F.broadcast(prefix), "word")
-            .filter(F.size("held") >= F.col("need"))
-            .filter(F.size("words") - F.col("at") >= F.col("need") - F.size(F.array_intersect(
-                F.col("held"), F.slice("words", F.lit(1), F.col("at")))))
-            .withColumn("shared", shared).filter("shared >= need")
-            .filter("size(array_except(telling, held)) = 0 and not arrays_overlap(foreign, held)")
+                "foreign array<string>, need int, span int, at int")
+    pairs = (stretches.select("doc_id", "whole", "run", "held", F.explode("held").alias("word"))
+             .join(F.broadcast(prefix), "word")
+             .filter(F.size("held") >= F.col("need"))
+             .filter(F.size("words") - F.col("at") >= F.col("need") - F.size(F.array_intersect(
+                 F.col("held"), F.slice("words", F.lit(1), F.col("at")))))
+             .filter(F.size(F.array_intersect("held", "words")) >= F.col("need"))
+             .filter("size(array_except(telling, held)) = 0"))
+    # Runs at the ends of a window are also taken shorter, so that a foreign word beside a notice does no harm.
+    ends = F.sequence(F.lit(1), F.size("run") + F.col("span") - 1)
+    first = lambda end: F.greatest(F.lit(1), end - F.col("span") + 1)
+    runs = F.when(F.col("whole"), F.array("run")).otherwise(
+        F.transform(ends, lambda end: F.slice("run", first(end), end - first(end) + 1)))
+    fits = lambda run: (F.size(F.array_except("telling", run)) == 0) & ~F.arrays_overlap("foreign", run)
+    best = F.array_max(F.transform(F.filter(runs, fits), lambda run: F.size(F.array_intersect("words", run))))
+    return (pairs.withColumn("shared", best).filter("shared >= need")
             .groupBy("doc_id", "label", "template").agg(F.max(F.col("shared") / F.size("words")).alias("score")))
 
 
@@ -131,7 +164,7 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES,
     none meets the threshold. Null and empty texts have no words. Rows that repeat a
     doc_id share the labels of their templates.
     """
-    notices = (matching_lines(docs, templates, threshold).groupBy("doc_id")
+    notices = (matching_notices(docs, templates, threshold).groupBy("doc_id")
                .agg(F.collect_set("label").alias("_more"), F.max("score").alias("_score")))
     joined = lambda labels: F.array_join(F.sort_array(F.array_distinct(labels)), ",")
     none = F.array().cast("array<string>")

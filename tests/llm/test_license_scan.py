@@ -1,4 +1,5 @@
 import re
+from math import ceil
 
 from hazardlens.llm.license_scan import FOREIGN, PHRASES, TELLING, TEMPLATES, scan_licenses
 from tests.llm.rows import documents, odd_texts, sentence
@@ -14,9 +15,11 @@ def expected(text, threshold=0.8):
     starts = sorted(i for v in places.values() for i in v)
     base = {PHRASES[p] for p, v in places.items() if v}
     score, labels = 0.0, set(base)
-    for line in text.split("\n"):
-        for label, template in TEMPLATES:
-            held, wanted = set(words(line)), set(template.split())
+    for label, template in TEMPLATES:
+        span, wanted = ceil(len(template.split()) / threshold - 1e-9), set(template.split())
+        runs = [own[max(0, end - span):end] for end in range(1, len(own) + span)]
+        for run in [words(line) for line in text.split("\n")] + runs:
+            held = set(run)
             share = len(held & wanted) / len(wanted)
             if share >= threshold - 1e-9 and wanted & TELLING <= held and not held & set(FOREIGN.get(label, [])):
                 labels.add(label)
@@ -65,5 +68,17 @@ def test_each_notice_has_only_its_own_label(spark):
     assert {list(NOTICES)[r["doc_id"]]: r["labels"] for r in rows} == NOTICES
 
 
+def test_notices_that_wrap(spark):
+    wrapped = {"# Redistribution and use in source and binary forms, with or without\n"
+               "# modification, are permitted provided that": "bsd",
+               "x\n * Permission is hereby granted, free of charge, to any\n * person obtaining a copy\n * of this "
+               "software and": "mit",
+               "Text: Licensed under\nCC BY 4.0. Pictures: licensed under CC\nBY-NC 4.0.": "cc-by,cc-by-nc",
+               "all " + "word " * 50 + "\nrights " + "word " * 50 + "\nreserved": ""}
+    texts = [("word " * before) + text for text in wrapped for before in (0, 20, 47)]
+    rows = scan_licenses(documents(spark, texts)).collect()
+    assert [r["labels"] for r in sorted(rows)] == [label for label in wrapped.values() for _ in range(3)]
+
+
 def test_empty_table(spark):
     assert scan_licenses(documents(spark, ["x"]).limit(0)).count() == 0
