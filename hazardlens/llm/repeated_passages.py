@@ -7,6 +7,10 @@ passages have equal marks. Only suffixes whose mark occurs in two documents are
 by mark, and sorted by the polynomial hash of their first bytes, which prefix sums give in
 constant time. Neighbours of equal hash are then compared byte by byte.
 
+Documents that share a very common mark are split over several groups. Each group finds what
+its own smallest document repeats; only the passages of these smallest documents are then
+compared across groups.
+
 A document that equals an earlier one as a whole needs no search: all of it goes. Only the
 first of equal texts takes part, so that groups of copies never meet in one task.
 """
@@ -19,13 +23,17 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazardlens.llm.common import written
 from hazardlens.llm.rolling import chunks, mix, prefix_hashes, stretch_hashes
 
 DOCS_PER_BUCKET = 2000
+#: A mark that more documents share is split into groups of about this many or fewer.
+DOCS_PER_MARK = 5000
+#: Bits of a short mark; those above hold the logarithm of its number of groups.
+MARK_BITS = np.uint64(58)
 BYTES = mix(np.arange(256, dtype=np.uint64) + np.uint64(1))
 
 
@@ -76,14 +84,15 @@ def _send_marks(length: int, buckets: int):
     return send
 
 
-def _shared_marks(buckets: int):
+def _shared_marks(buckets: int, most: int):
     def share(packed: pd.DataFrame) -> pd.DataFrame:
-        """Marks of one bucket that occur in two documents or more, listed by document."""
+        """Marks of one bucket that occur in two documents or more, with their split, listed by document."""
         marks = np.frombuffer(b"".join(packed["marks"]), dtype=np.uint32)
         owners = np.frombuffer(b"".join(packed["owners"]), dtype=np.int64)
         _, place, counts = np.unique(marks, return_inverse=True, return_counts=True)
         shared = counts[place] > 1
         marks = marks[shared].astype(np.uint64) * np.uint64(buckets) + np.uint64(packed["bucket"].iloc[0])
+        marks |= np.ceil(np.log2(np.maximum(1, counts[place][shared] / most))).astype(np.uint64) << MARK_BITS
         owners = owners[shared]
         order = np.argsort(owners, kind="stable")
         ids, starts = np.unique(owners[order], return_index=True)
@@ -94,28 +103,39 @@ def _shared_marks(buckets: int):
 
 
 def _send_passages(length: int, buckets: int):
+    low = (np.uint64(1) << MARK_BITS) - np.uint64(1)
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Stretches of text whose passages have one shared mark."""
+        """Stretches of text whose passages have one shared mark; part is 0 if the mark isn't split."""
         for batch in batches:
             ids, shared = batch.column("doc_id").to_numpy(), batch.column("marks").to_pylist()
             for row, data in _texts(batch):
                 marks = _short(_marks(data, length), buckets)
                 cuts = np.flatnonzero(np.append(True, marks[1:] != marks[:-1]))
                 ends = np.append(cuts[1:], len(marks))
-                known = np.isin(marks[cuts], np.frombuffer(b"".join(shared[row]), dtype=np.uint64))
+                found = np.frombuffer(b"".join(shared[row]), dtype=np.uint64)
+                found = found[np.argsort(found & low)]
+                known = np.isin(marks[cuts], found & low)
                 cuts, ends = cuts[known], ends[known]
+                splits = found[np.searchsorted(found & low, marks[cuts])] >> MARK_BITS
+                own = mix(ids[row:row + 1].astype(np.uint64)) & ((np.uint64(1) << splits) - np.uint64(1))
+                part = np.where(splits > 0, own.astype(np.int64) + 1, 0)
                 text = data.tobytes()
                 yield pa.record_batch([
-                    pa.array((marks[cuts] % np.uint64(buckets)).astype(np.int64)), pa.array(np.full(len(cuts), ids[row])),
+                    pa.array((marks[cuts] % np.uint64(buckets)).astype(np.int64)), pa.array(part), pa.array(np.full(len(cuts), ids[row])),
                     pa.array(cuts), pa.array([text[a:b + length - 1] for a, b in zip(cuts.tolist(), ends.tolist())], pa.binary()),
-                ], names=["bucket", "doc_id", "start", "stretch"])
+                ], names=["bucket", "part", "doc_id", "start", "stretch"])
 
     return send
 
 
 def _covered(length: int):
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        """Sort the suffixes of a bucket; mark those that a smaller document has too."""
+        """Sort the suffixes of a group; list those that a smaller document has too.
+
+        If marks are split, other groups may have a smaller document yet: the suffixes left
+        are then listed with their passage.
+        """
         sizes = np.array([len(s) for s in rows["stretch"]])
         data = np.frombuffer(b"".join(rows["stretch"]), dtype=np.uint8)
         counts = sizes - length + 1
@@ -127,6 +147,10 @@ def _covered(length: int):
         new = np.append(True, hashes[order][1:] != hashes[order][:-1])
         first = order[np.flatnonzero(new)[np.cumsum(new) - 1]]  # of each group, a suffix of the smallest document
         later = owner[order] > owner[first]
+        left = order[~later] if rows["part"].iloc[0] else order[:0]
+        text = data.tobytes()
+        left = pd.DataFrame({"doc_id": owner[left], "first": start[left], "last": start[left] + length,
+                             "passage": [text[p:p + length] for p in place[left].tolist()]})
         order, first = order[later], first[later]
         for low in range(0, len(order), 1 << 16):
             span = np.arange(length)
@@ -138,7 +162,8 @@ def _covered(length: int):
         owner, start = owner[order], start[order]
         begins = np.flatnonzero(np.append(True, (owner[1:] != owner[:-1]) | (start[1:] != start[:-1] + 1))[:len(owner)])
         ends = np.append(begins[1:], len(owner))[:len(begins)] - 1
-        return pd.DataFrame({"doc_id": owner[begins], "first": start[begins], "last": start[ends] + length})
+        gone = pd.DataFrame({"doc_id": owner[begins], "first": start[begins], "last": start[ends] + length, "passage": None})
+        return pd.concat([gone, left]) if len(left) else gone
 
     return compare
 
@@ -177,11 +202,14 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
                      .filter("doc_id != first_id").select("doc_id", "n_bytes"), "copies")
     shared = (named.join(copies, "doc_id", "left_anti").select("doc_id", "text")
               .mapInArrow(_send_marks(length, buckets), "bucket long, marks binary, owners binary")
-              .groupBy("bucket").applyInPandas(_shared_marks(buckets), "doc_id long, marks binary")
+              .groupBy("bucket").applyInPandas(_shared_marks(buckets, DOCS_PER_MARK), "doc_id long, marks binary")
               .groupBy("doc_id").agg(F.collect_list("marks").alias("marks")))
-    covered = (named.join(shared, "doc_id").select("doc_id", "text", "marks")
-               .mapInArrow(_send_passages(length, buckets), "bucket long, doc_id long, start long, stretch binary")
-               .groupBy("bucket").applyInPandas(_covered(length), "doc_id long, first long, last long")
+    found = (named.join(shared, "doc_id").select("doc_id", "text", "marks")
+             .mapInArrow(_send_passages(length, buckets), "bucket long, part long, doc_id long, start long, stretch binary")
+             .groupBy("bucket", "part").applyInPandas(_covered(length), "doc_id long, first long, last long, passage binary"))
+    same = Window.partitionBy("passage", F.when(F.col("passage").isNull(), F.col("doc_id")))
+    covered = (found.withColumn("least", F.min("doc_id").over(same)).filter("passage is null or least < doc_id")
+               .select("doc_id", "first", "last")
                .unionByName(copies.select("doc_id", F.lit(0).cast("long").alias("first"), F.col("n_bytes").alias("last")))
                .groupBy("doc_id").agg(F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts")))
     # Both joins shuffle the same texts by doc_id, so Spark shuffles them once.

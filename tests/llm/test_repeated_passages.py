@@ -2,6 +2,7 @@ import hashlib
 
 import pytest
 
+from hazardlens.llm import repeated_passages
 from hazardlens.llm.repeated_passages import remove_repeats
 from tests.llm.rows import documents, odd_texts, sentence
 
@@ -34,6 +35,24 @@ def test_matches_looking_up_every_passage(spark, rng, length):
     assert {r["doc_id"]: tuple(r)[1:5] for r in rows} == expected(texts + texts[:20], length)
 
 
+def test_a_passage_of_very_many_documents_is_split(spark, rng, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "DOCS_PER_MARK", 8)
+    sizes, compare = spark.sparkContext.accumulator(0), repeated_passages._covered
+
+    def watched(length):
+        def count(rows):
+            sizes.add(int(rows["doc_id"].nunique() > 60))
+            return compare(length)(rows)
+        return count
+
+    monkeypatch.setattr(repeated_passages, "_covered", watched)
+    passage = sentence(rng, 14)
+    texts = [f"{sentence(rng, 9)} {passage[i % 3:]} {sentence(rng, 9)}" for i in range(200)]
+    rows = remove_repeats(documents(spark, texts)).collect()
+    assert {r["doc_id"]: tuple(r)[1:5] for r in rows} == expected(texts, 50)
+    assert sizes.value == 0
+
+
 def test_no_repeats_null_ids_and_empty_table(spark):
     docs = spark.createDataFrame([(None, "x" * 60), (2, "x" * 60), (3, None)], "doc_id long, text string")
     assert [r["n_removed"] for r in remove_repeats(docs).collect()] == [0, 0, 0]
