@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazardlens.llm import (
+    centroid_clusters,
     content_dedup,
     cotraining,
     decontamination,
@@ -15,6 +16,7 @@ from hazardlens.llm import (
     license_scan,
     mixing,
     repeated_passages,
+    secret_scan,
     sharding,
     token_shards,
     toxicity,
@@ -88,3 +90,30 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Licenses that each document names, by phrase and by notice."""
     return license_scan.scan_licenses(read_table(spark, folder, "documents"))
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in each document: how many of each strong kind, and where all of them stand."""
+    found = read_table(spark, folder, "documents").select("doc_id", secret_scan.secrets().alias("found"))
+
+    def of(kinds: list[str]) -> Column:
+        return F.filter("found", lambda s: s["kind"].isin(kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [F.size(of([kind])).cast("long").alias(f"n_{kind}") for kind in secret_scan.STRONG]
+    strong = listed(of(list(secret_scan.STRONG)))
+    return found.select("doc_id", *counts, F.sha2(strong.cast("binary"), 256).alias("base_sha256"),
+                        listed(F.col("found")).alias("spans"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every complete embedding, with the squared distances summed up."""
+    assigned, clusters = centroid_clusters.cluster_vectors(read_table(spark, folder, "embeddings"))
+    inertia = clusters.agg(F.sum("cluster_inertia").alias("inertia"))
+    named = clusters.crossJoin(inertia).withColumn(
+        "centroid_sha256", F.sha2(F.array_join("centroid", ",").cast("binary"), 256)).drop("centroid")
+    # One row per centroid: always small.
+    return (assigned.join(F.broadcast(named), "cluster")
+            .select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"))
