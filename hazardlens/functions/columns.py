@@ -17,8 +17,8 @@ REVISION_PATTERN = r"_d\d{4}_c(.{8})"
 # County keys kept by the range rule: inclusive string bounds, and no "99" state.
 FIPS_LOW = "01001"
 FIPS_HIGH = "56045"
-UNKNOWN_STATE = 99
-UNKNOWN_COUNTY = 999
+UNKNOWN_STATE = "99"
+UNKNOWN_COUNTY = "999"
 
 CASUALTY_COLUMNS = ("INJURIES_DIRECT", "INJURIES_INDIRECT", "DEATHS_DIRECT", "DEATHS_INDIRECT")
 DIRECT_CASUALTY_COLUMNS = ("INJURIES_DIRECT", "DEATHS_DIRECT")
@@ -48,21 +48,23 @@ def _year(yearmonth: Column) -> Column:
     return F.floor(yearmonth / 100).cast("int")
 
 
+def _in_calendar(yearmonth: Column) -> Column:
+    """Whether ``YYYYMM`` names a year from 1 to 9999; the month may still be wrong."""
+    return yearmonth.between(100, 999999)
+
+
 def date_problem(yearmonth: str | Column, day: str | Column) -> Column:
     """Why ``YYYYMM`` and a day do not form a calendar date, or NULL when they do.
 
     'null_day' when the day is missing, 'bad_month' when the month is not 1-12,
-    'bad_day' when the day does not exist in that month.
+    'bad_day' when the day does not exist in that month, or the month in no year.
     """
     ym, d = col(yearmonth), col(day)
-    month = _month(ym)
-    year = _year(ym)
-    first = F.make_date(year, month, F.lit(1))
-    month_ok = month.between(1, 12) & year.between(1, 9999)
+    first = F.make_date(_year(ym), _month(ym), F.lit(1))
     return (
         F.when(d.isNull(), F.lit("null_day"))
-        .when(ym.isNull() | ~month_ok, F.lit("bad_month"))
-        .when((d < 1) | (d > F.dayofmonth(F.last_day(first))), F.lit("bad_day"))
+        .when(ym.isNull() | ~_month(ym).between(1, 12), F.lit("bad_month"))
+        .when(~_in_calendar(ym) | (d < 1) | (d > F.dayofmonth(F.last_day(first))), F.lit("bad_day"))
     )
 
 
@@ -74,70 +76,54 @@ def event_date(yearmonth: str | Column, day: str | Column) -> Column:
     """
     ym = col(yearmonth)
     zero = F.lit(0)
-    return F.to_date(F.try_make_timestamp_ntz(_year(ym), _month(ym), col(day), zero, zero, zero))
+    return F.when(_in_calendar(ym), F.to_date(
+        F.try_make_timestamp_ntz(_year(ym), _month(ym), col(day), zero, zero, zero)))
 
 
 NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
+WHITE_SPACE = " \t\n\r\f\v"
+
+
+def trimmed(text: Column) -> Column:
+    """Text without white space at both ends."""
+    return F.btrim(text, F.lit(WHITE_SPACE))
+
+
 def plain_number(raw: str | Column, kind: str) -> Column:
     """Text read as a number of type ``kind``; NULL when it is none, or a fraction where a whole one is due."""
-    text = F.trim(col(raw))
+    text = trimmed(col(raw))
     if kind == "double":
         return F.when(text.rlike(NUMBER), text.try_cast("double"))
     number = F.when(text.rlike(NUMBER), text.try_cast("decimal(38,10)"))
     return F.when(number == F.floor(number), number.try_cast(kind))
 
 
-def _code_number(raw: str | Column, fallback: int) -> Column:
-    """A typed code read as a number: trimmed, fractions truncated, else ``fallback``.
-
-    NaN and NULL fail the magnitude test (NaN compares above every number), so one
-    comparison covers unreadable, missing and non-finite values.
+def _padded_code(raw: str | Column, width: int, unknown: str) -> Column:
+    """A typed code ('6', '06', '6.0') as text: trimmed, fractions truncated, padded with zeros
+    to ``width`` and never cut. Anything but a finite number gives ``unknown``.
     """
-    text = F.trim(col(raw).cast("string"))
+    text = trimmed(col(raw).cast("string"))
     parsed = F.when(text.rlike(NUMBER), text.try_cast("double"))  # a cast alone also reads "6D" and "1f"
-    return F.when(F.abs(parsed) < F.lit(1e15), parsed.cast("long")).otherwise(F.lit(fallback).cast("long"))
-
-
-def state_number(raw: str | Column) -> Column:
-    """State code as typed ('6', '06', '6.0', junk) read as a number; unreadable gives 99."""
-    return _code_number(raw, UNKNOWN_STATE)
-
-
-def county_number(raw: str | Column) -> Column:
-    """County code as typed read as a number; unreadable gives 999."""
-    return _code_number(raw, UNKNOWN_COUNTY)
-
-
-def pad_state(number: str | Column) -> Column:
-    """Zero-padded to at least two digits, never cut (printf's %02d)."""
-    return F.format_string("%02d", col(number))
-
-
-def pad_county(number: str | Column) -> Column:
-    """Zero-padded to at least three digits, never cut (printf's %03d)."""
-    return F.format_string("%03d", col(number))
-
-
-def county_key(state: str | Column, county: str | Column) -> Column:
-    """Five-character county key from the two code numbers."""
-    return F.format_string("%02d%03d", col(state), col(county))
+    return (F.when(F.abs(parsed) < F.lit(1e15), F.format_string(f"%0{width}d", parsed.cast("long")))
+            .when(F.abs(parsed) < F.lit(float("inf")), F.format_string("%.0f", parsed))
+            .otherwise(F.lit(unknown)))
 
 
 def padded_state(raw: str | Column) -> Column:
     """State code as typed to two digits; unreadable gives '99'."""
-    return pad_state(state_number(raw))
+    return _padded_code(raw, 2, UNKNOWN_STATE)
 
 
 def padded_county(raw: str | Column) -> Column:
     """County code as typed to three digits; unreadable gives '999'."""
-    return pad_county(county_number(raw))
+    return _padded_code(raw, 3, UNKNOWN_COUNTY)
 
 
 def compose_fips(state: str | Column, county: str | Column) -> Column:
     """Five-character county key from the raw state and county codes."""
-    return county_key(state_number(state), county_number(county))
+    return F.concat(padded_state(state), padded_county(county))
 
 
 def fips_in_range(fips: str | Column, low: str = FIPS_LOW, high: str = FIPS_HIGH) -> Column:
@@ -174,7 +160,7 @@ def null_as_zero_sum(columns) -> Column:
 
 def dollars(damage: str | Column) -> Column:
     """Damage as reported ('12.50K', '3M', '250') in dollars; NULL when it can't be read."""
-    text = F.upper(F.regexp_replace(col(damage), r"^\s+|\s+$", ""))
+    text = F.upper(trimmed(col(damage)))
     number = F.regexp_extract(text, r"^([0-9]+([.][0-9]+)?)[KMB]?$", 1).try_cast("double")
     unit = (F.when(text.endswith("K"), 1e3).when(text.endswith("M"), 1e6)
             .when(text.endswith("B"), 1e9).otherwise(1.0))

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazardlens.functions.columns import (
-    CASUALTY_COLUMNS, DIRECT_CASUALTY_COLUMNS, any_positive, compose_fips, county_key, county_number,
-    date_problem, dollars, event_date, fips_in_range, null_as_zero_sum, pad_county, pad_state, state_number, state_of,
+    CASUALTY_COLUMNS, DIRECT_CASUALTY_COLUMNS, any_positive, compose_fips, date_problem, dollars, event_date,
+    fips_in_range, null_as_zero_sum, padded_county, padded_state, state_of,
 )
 
 EVENT_COLUMNS = [
@@ -28,21 +28,17 @@ def clean_events(raw: DataFrame, extra=()) -> DataFrame:
     DATE comes from BEGIN_YEARMONTH and BEGIN_DAY (rows without a valid date are
     left to ``quarantine_invalid_dates``); STATE_FIPS and CZ_FIPS are padded codes;
     CO_FIPS is their concatenation and must pass the range rule. Repeats are kept.
-    Each code is parsed once into a number and formatted from it. ``extra`` names
-    further columns to keep as they are.
+    ``extra`` names further columns to keep as they are.
     """
     parsed = raw.select(
         "EPISODE_ID", "EVENT_ID", "EVENT_TYPE",
-        county_number("CZ_FIPS").alias("_cz"),
-        state_number("STATE_FIPS").alias("_st"),
+        padded_county("CZ_FIPS").alias("CZ_FIPS"), padded_state("STATE_FIPS").alias("STATE_FIPS"),
         *CASUALTY_COLUMNS, "DAMAGE_PROPERTY", *extra,
         event_date("BEGIN_YEARMONTH", "BEGIN_DAY").alias("DATE"),
     )
     return (
-        parsed.withColumn("CO_FIPS", county_key("_st", "_cz"))
+        parsed.withColumn("CO_FIPS", F.concat("STATE_FIPS", "CZ_FIPS"))
         .where(F.col("DATE").isNotNull() & fips_in_range("CO_FIPS"))
-        .withColumn("CZ_FIPS", pad_county("_cz"))
-        .withColumn("STATE_FIPS", pad_state("_st"))
         .withColumn("YEAR", F.year("DATE"))
         .select(*EVENT_COLUMNS, *extra)
     )

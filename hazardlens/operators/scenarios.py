@@ -96,15 +96,17 @@ def _keyed_rates(rates: DataFrame, key: str, rate: str, seed: int, trials: int)
     return counties.repartition(parts, "county_fips")
 
 
-def loss_scenarios(rates: DataFrame, shape: float, scale: float, trials: int = DEFAULT_TRIALS,
+def loss_scenarios(rates: DataFrame, shape: float | None, scale: float | None, trials: int = DEFAULT_TRIALS,
                    seed: int = DEFAULT_SEED, key: str = "county_fips", rate: str = "lambda_hat") -> DataFrame:
-    """One row per county and trial: county_fips, trial, n_events, loss."""
+    """One row per county and trial: county_fips, trial, n_events, loss.
+
+    Without a severity fit (``shape`` is null) years have the same events and a null loss."""
     def expand(batches):
         for pdf in batches:
             for county, r, k in zip(pdf["county_fips"], pdf["rate"], pdf["key"]):
-                n, loss = simulate_county(int(k), float(r), shape, scale, trials)
+                n, loss = simulate_county(int(k), float(r), shape or 1.0, scale or 1.0, trials)
                 yield pd.DataFrame({"county_fips": county, "trial": np.arange(trials, dtype=np.int32),
-                                    "n_events": n, "loss": loss})
+                                    "n_events": n, "loss": loss if shape else None})
 
     return _keyed_rates(rates, key, rate, seed, trials).mapInPandas(expand, SCENARIO_SCHEMA)
 
@@ -116,10 +118,14 @@ def summarize_losses(loss: np.ndarray) -> tuple[float, float, float, float]:
     return float(loss.mean()), float(p95), float(p99), float(loss.std())
 
 
-def annual_loss(rates: DataFrame, shape: float, scale: float, trials: int = DEFAULT_TRIALS,
+def annual_loss(rates: DataFrame, shape: float | None, scale: float | None, trials: int = DEFAULT_TRIALS,
                 seed: int = DEFAULT_SEED, key: str = "county_fips", rate: str = "lambda_hat") -> DataFrame:
     """Per county: the summary of exactly the scenarios ``loss_scenarios`` draws,
-    computed inside the task that draws them."""
+    computed inside the task that draws them. Without a severity fit all losses are null."""
+    if shape is None:
+        unknown = [F.lit(None).cast("double").alias(c) for c in ("expected_annual_loss", "var_95", "var_99", "std_dev")]
+        return rates.select(F.col(key).alias("county_fips"), *unknown)
+
     def summarize(batches):
         for pdf in batches:
             rows = []

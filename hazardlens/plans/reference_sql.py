@@ -40,10 +40,10 @@ dated AS (
          WHEN BEGIN_DAY < 1
            OR BEGIN_DAY > day(last_day(make_date(y, CASE WHEN m BETWEEN 1 AND 12 THEN m ELSE 1 END, 1)))
            THEN 'bad_day' END AS reason,
-    printf('%02d', CASE WHEN sd IS NOT NULL AND NOT isnan(sd) AND abs(sd) < 1e15
-                        THEN CAST(trunc(sd) AS BIGINT) ELSE 99 END) AS st,
-    printf('%03d', CASE WHEN cd IS NOT NULL AND NOT isnan(cd) AND abs(cd) < 1e15
-                        THEN CAST(trunc(cd) AS BIGINT) ELSE 999 END) AS cz
+    CASE WHEN abs(sd) < 1e15 THEN printf('%02d', CAST(trunc(sd) AS BIGINT))
+         WHEN isfinite(sd) THEN printf('%.0f', sd) ELSE '99' END AS st,
+    CASE WHEN abs(cd) < 1e15 THEN printf('%03d', CAST(trunc(cd) AS BIGINT))
+         WHEN isfinite(cd) THEN printf('%.0f', cd) ELSE '999' END AS cz
   FROM parsed
 ),
 valid AS (

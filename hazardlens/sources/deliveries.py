@@ -34,15 +34,27 @@ FIELDS = {
     "BEGIN_LAT": "double", "BEGIN_LON": "double", "EVENT_NARRATIVE": "string",
 }
 ROWS_PER_BATCH = 5000
-# A last line of two fields. An open quote swallows it, so a text whose last record differs has one.
+# A line of two fields put after every text. An open quote swallows it, so a text whose last record differs has one.
 END = ["end", "of text"]
 
 
+class OpenQuote(ValueError):
+    """A text breaks off inside a quoted field."""
+
+
 def _records(content: str) -> Iterator[list[str]]:
-    """Records of a CSV text, header first and END last, without blank lines."""
+    """Records of a CSV text without blank lines, header first. Raises ``OpenQuote`` after the last if it is cut off."""
     csv.field_size_limit(sys.maxsize)
     lines = itertools.chain(io.StringIO(content, newline=""), [",".join(END)])
-    return (r for r in csv.reader(lines) if len(r) > 1 or (r and r[0].strip()))
+    last = None
+    for record in csv.reader(lines):
+        if len(record) > 1 or (record and record[0].strip()):
+            if last is not None:
+                yield last
+            last = record
+    if last != END:
+        yield last
+        raise OpenQuote
 
 
 def _check(content: str | None) -> tuple[str, int, list[str] | None]:
@@ -50,14 +62,16 @@ def _check(content: str | None) -> tuple[str, int, list[str] | None]:
     if not content or content.isspace():
         return "empty", 0, None
     records = _records(content)
-    header = last = next(records)
-    count, widest = -1, 0
-    for last in records:
-        count += 1
-        widest = max(widest, len(last) if last != END else 0)
+    header, count, widest, open_quote = next(records, []), 0, 0, False
+    try:
+        for record in records:
+            count += 1
+            widest = max(widest, len(record))
+    except OpenQuote:
+        open_quote = True
     if "EVENT_ID" not in header:
         return "no_event_id", 0, None
-    if last != END:
+    if open_quote:
         return "unclosed_quote", 0, None
     return ("too_many_fields", 0, None) if widest > len(header) else ("ok", count, header)
 
@@ -82,8 +96,7 @@ def _split_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             records = _records(content)
             header = next(records)
             places = [header.index(name) if name in header else len(header) for name in FIELDS]
-            rows = itertools.takewhile(lambda r: r != END, records)
-            while part := list(itertools.islice(rows, ROWS_PER_BATCH)):
+            while part := list(itertools.islice(records, ROWS_PER_BATCH)):
                 columns = [pa.array([r[at] or None if at < len(r) else None for r in part], pa.string())
                            for at in places]
                 same = pa.array([i] * len(part), pa.int64())

@@ -56,6 +56,14 @@ def test_records_bind_by_header_name(spark, tmp_path):
     assert [(r.delivery_id, r.status) for r in unread] == [(2, "unclosed_quote")]
 
 
+def test_no_record_ends_a_text(spark):
+    texts = ["EVENT_ID,STATE\n1,A\nend,of text\n3,C", "end,of text\n1,A", '"EVENT_ID\n1', "EVENT_ID,STATE\nend,of text"]
+    checked = deliveries.screen_deliveries(table(spark, texts)).orderBy("delivery_id").collect()
+    assert [(r.status, r.record_count) for r in checked] == [("ok", 3), ("no_event_id", 0), ("no_event_id", 0), ("ok", 1)]
+    got = deliveries.delivered_records(table(spark, texts[:1])).collect()
+    assert sorted((r.EVENT_ID or 0, r.STATE) for r in got) == [(0, "of text"), (1, "A"), (3, "C")]
+
+
 def test_column_order_changes_nothing(spark):
     a = table(spark, ["EVENT_ID,STATE,CZ_FIPS\n1,A,037\n2,B,5\n"])
     b = table(spark, ["CZ_FIPS,EVENT_ID,STATE\n037,1,A\n5,2,B\n"])

@@ -26,19 +26,22 @@ def ctx(spark):
 
 def test_code_composition_on_odd_values(spark):
     rows = [("6", "37"), ("06", "037"), ("6.0", "37.0"), (" 6 ", " 37 "), ("XX", "1O1"), (None, None),
-            ("", "-"), ("n/a", "999"), ("1e1", "7.9"), ("NaN", "12")]
+            ("", "-"), ("n/a", "999"), ("1e1", "7.9"), ("NaN", "12"), ("\t6\n", "\r\n37\f"),
+            ("1e15", "20000000000000000"), ("1e999", "-1")]
     got = [r[0] for r in spark.createDataFrame(rows, "s string, c string")
            .select(C.compose_fips("s", "c")).collect()]
-    assert got == ["06037", "06037", "06037", "06037", "99999", "99999", "99999", "99999", "10007", "99012"]
+    assert got == ["06037", "06037", "06037", "06037", "99999", "99999", "99999", "99999", "10007", "99012", "06037",
+                   "1000000000000000" + "20000000000000000", "99-01"]
 
 
 def test_date_rules(spark):
-    rows = [(202002, 29), (202102, 29), (202104, 31), (202113, 1), (202101, None), (202101, 0), (202112, 31)]
+    rows = [(202002, 29), (202102, 29), (202104, 31), (202113, 1), (202101, None), (202101, 0), (202112, 31), (12, 5), (100_0001, 1)]
     df = spark.createDataFrame(rows, "ym int, d int").select(
         C.date_problem("ym", "d").alias("p"), C.event_date("ym", "d").alias("date"))
     got = [(r.p, r.date) for r in df.collect()]
     assert got == [(None, dt.date(2020, 2, 29)), ("bad_day", None), ("bad_day", None), ("bad_month", None),
-                   ("null_day", None), ("bad_day", None), (None, dt.date(2021, 12, 31))]
+                   ("null_day", None), ("bad_day", None), (None, dt.date(2021, 12, 31)),
+                   ("bad_day", None), ("bad_day", None)]
 
 
 def test_range_rule_keeps_unknown_county_of_first_state(spark):

@@ -318,3 +318,11 @@ def test_letters_after_a_number_make_a_code_unreadable(spark):
 
     rows = spark.createDataFrame([("6D", "1f"), ("6", "1"), (" 6.0 ", "037"), ("NaN", None)], "s string, c string")
     assert [r[0] for r in rows.select(compose_fips("s", "c")).collect()] == ["99999", "06001", "06037", "99999"]
+
+
+def test_losses_are_null_without_a_severity_fit(spark):
+    rates = spark.createDataFrame([("01001", 0.5), ("01003", 0.0)], "county_fips string, lambda_hat double")
+    annual = scenarios.annual_loss(rates, None, None, trials=10).collect()
+    assert sorted(tuple(r) for r in annual) == [("01001", *[None] * 4), ("01003", *[None] * 4)]
+    years = scenarios.loss_scenarios(rates, None, None, trials=10)
+    assert (years.count(), years.where("loss IS NOT NULL").count()) == (20, 0)
