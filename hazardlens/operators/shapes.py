@@ -6,16 +6,15 @@ Dissolving takes three steps:
    directed edges.
 2. Edges with the same two end points cancel when they run in opposite directions,
    as those of neighbouring tracts do. Coordinates are compared as they are.
-3. What is left of each county goes to a grouped pandas step. An edge that has a
-   neighbour's vertex on it (a T-junction) is cut there, at exactly that vertex, and
-   its pieces cancel too. The boundary is stitched into rings; shells and holes are
+3. What is left of each county goes to a grouped pandas step. Edges are cut where they
+   meet: at a neighbour's vertex (a T-junction), or where tracts overlap. Only pieces
+   with ground on one side stay. They are stitched into rings; shells and holes are
    told apart by orientation, and each hole goes to the smallest shell containing it.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -26,9 +25,7 @@ from pyspark.sql import types as T
 from hazardlens.functions.geometry import (
     GEOMETRY, WEB_MERCATOR, ring_twice_area, with_srid,
 )
-
-# How far, in metres, a vertex may lie beside an edge and still cut it.
-ON_EDGE = 1e-3
+from hazardlens.operators.overlay import outline
 
 
 def ingest_tracts(tracts: DataFrame) -> DataFrame:
@@ -138,26 +135,6 @@ def _contains(ring, px, py):
     return inside
 
 
-def _cut_at_vertices(pdf: pd.DataFrame):
-    """Cut one county's edges at the vertices on them and cancel pieces that run both ways."""
-    ends = pdf[["ax", "ay", "bx", "by"]].to_numpy(dtype=np.float64)
-    points = np.unique(np.concatenate([ends[:, :2], ends[:, 2:]]), axis=0)
-    lows = np.searchsorted(points[:, 0], np.minimum(ends[:, 0], ends[:, 2]) - ON_EDGE)
-    highs = np.searchsorted(points[:, 0], np.maximum(ends[:, 0], ends[:, 2]) + ON_EDGE, "right")
-    left = Counter()
-    for (ax, ay, bx, by), low, high, times in zip(ends.tolist(), lows, highs, pdf["multiplicity"].tolist()):
-        near, dx, dy = points[low:high], bx - ax, by - ay
-        x, y, square = near[:, 0] - ax, near[:, 1] - ay, dx * dx + dy * dy
-        along = x * dx + y * dy
-        on = (along > 0) & (along < square) & (np.abs(x * dy - y * dx) <= ON_EDGE * math.sqrt(square))
-        path = [(ax, ay), *map(tuple, near[on][np.argsort(along[on])].tolist()), (bx, by)]
-        for a, b in zip(path, path[1:]):
-            cancelled = min(times, left[b, a])
-            left[b, a] -= cancelled
-            left[a, b] += times - cancelled
-    return left.elements()
-
-
 def _simple_rings(ring):
     """Cut a closed ring wherever it comes back to a vertex, as where a hole touches its shell."""
     path, place = [], {}
@@ -208,7 +185,7 @@ def _trace_rings(edges):
 
 
 def _stitch(county: str, pdf: pd.DataFrame) -> dict:
-    rings = _trace_rings(_cut_at_vertices(pdf))
+    rings = _trace_rings(outline(pdf[["ax", "ay", "bx", "by"]].to_numpy(dtype=np.float64), pdf["multiplicity"].to_numpy()))
     shells, holes = [], []
     for r in rings:
         a2 = _signed_twice_area(r)
@@ -239,7 +216,8 @@ def _stitch_groups(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def dissolve(tracts: DataFrame, key: str = "STCOFIPS") -> DataFrame:
     """One boundary per county: the union of its tracts' polygons, with area,
-    perimeter and the number of polygons and holes. NULL geometries are skipped.
+    perimeter and the number of polygons and holes. Ground that several tracts
+    cover counts once. NULL geometries are skipped.
 
     A shape delivered twice for one county is the same area, so repeated
     (county, shape) rows are kept once before their edges are counted.
