@@ -19,18 +19,11 @@ from hazardlens.operators import (
 )
 from hazardlens.plans import runs
 from hazardlens.plans.context import StormRisk
-from hazardlens.session import read_table, scratch_path
+from hazardlens.session import lasting_path, read_table, scratch_path, table_path
 from hazardlens.sources import deliveries, storm_files
 from hazardlens.sources.storage import TableStore
 from hazardlens.streaming import ingest
 
-DETAIL_COLUMNS = [
-    "EVENT_ID", "EPISODE_ID", "BEGIN_YEARMONTH", "BEGIN_DAY", "BEGIN_TIME", "STATE", "STATE_FIPS", "CZ_TYPE",
-    "CZ_FIPS", "CZ_NAME", "EVENT_TYPE", "INJURIES_DIRECT", "INJURIES_INDIRECT", "DEATHS_DIRECT",
-    "DEATHS_INDIRECT", "DAMAGE_PROPERTY", "DAMAGE_CROPS", "MAGNITUDE", "BEGIN_LAT", "BEGIN_LON",
-    "EVENT_NARRATIVE", "SOURCE_FILE", "LOAD_TS",
-]
-
 
 def _ctx(spark: SparkSession, data_dir: str, **kw) -> StormRisk:
     return StormRisk(spark, data_dir, **kw)
@@ -44,12 +37,11 @@ def storm_file_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def storm_raw_ingest(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Land the selected files into the raw table (partitioned by file year, reused
-    when present, resumable) and return its rows in landing column order."""
+    """Land the selected files into the raw table (partitioned by file year, resumable), or
+    reuse it where an earlier call over the same files has stored it."""
     ctx = _ctx(spark, data_dir)
-    store = store or TableStore(spark, scratch_path(spark, "raw-ingest"))
-    raw = storm_files.load_raw_table(spark, store, ctx.details, ctx.selection)
-    return storm_files.raw_columns(raw, DETAIL_COLUMNS)
+    store = store or TableStore(spark, lasting_path(spark, "storm-etl", table_path(data_dir, "storm_details")))
+    return storm_files.load_raw_table(spark, store, ctx.details, ctx.selection)
 
 
 def landed_file_screening(spark: SparkSession, data_dir: str) -> DataFrame:

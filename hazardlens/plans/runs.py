@@ -8,13 +8,15 @@ are checked for a unique, non-null key before they are written.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from hazardlens.operators import evaluation, events, layers, panel, pivot, shapes, siting
 from hazardlens.plans.context import StormRisk
-from hazardlens.session import read_table, scratch_path
+from hazardlens.session import lasting_path, read_table, scratch_path, table_path
 from hazardlens.sources import deliveries, storm_files
 from hazardlens.sources.storage import TableStore
 
@@ -27,6 +29,8 @@ EVENTS = "NOAA_STORM_EVENTS"
 QUARANTINE = "NOAA_STORM_EVENTS_QUARANTINE"
 TRACT_QUARANTINE = "nri_shape_census_tracts_quarantine"
 EPISODES = "NOAA_STORM_EPISODES"
+DELIVERIES = "loaded_deliveries"
+UPDATES = "monthly_updates"
 RISK_LAYER = "disaster_risk_counties_spatial"
 TYPE_LAYER = "disasters_type_county"
 
@@ -41,8 +45,8 @@ def storm_etl_run(spark: SparkSession, data_dir: str, store: TableStore | None =
     cleaned events (invalid dates quarantined) and the county-year panel.
 
     ``raw`` is a raw table already stored; without it, the landed records are stored first."""
-    store = store or TableStore(spark, scratch_path(spark, "storm-etl"))
     ctx = StormRisk(spark, data_dir)
+    store = store or TableStore(spark, lasting_path(spark, "storm-etl", table_path(data_dir, "storm_details")))
     counts = []
     tracts = store.write(shapes.ingest_tracts(ctx.tracts), TRACTS)
     counts.append((TRACTS, tracts.count()))
@@ -123,3 +127,47 @@ def landed_files_run(spark: SparkSession, data_dir: str, store: TableStore | Non
         return ingest.unionByName(model).unionByName(_report(spark, [(TYPE_LAYER, layer.count())]))
     finally:
         counts.unpersist()
+
+
+def update_tables(delivered: DataFrame, store: TableStore, month: dt.date) -> None:
+    """Add one month's deliveries to the raw, event and panel tables, all in one step.
+
+    Deliveries that an earlier run has loaded are skipped before their text is read. The panel
+    is rebuilt from the stored events, since a new year or county changes its whole extent.
+    """
+    if store.exists(DELIVERIES):
+        delivered = delivered.join(store.read(DELIVERIES).select("delivery_id"), "delivery_id", "left_anti")
+    with store.together():
+        screened = store.write(deliveries.screen_deliveries(delivered).withColumn("month", F.lit(month)), DELIVERIES, "append")
+        deliveries.warn_of_unread(store.write(
+            screened.where("selected AND status != 'ok'").drop("month"), deliveries.UNREAD_TABLE))
+        landed = store.write(deliveries.delivered_records(delivered), f"{RAW}__{month}", partition_by="FILE_YEAR")
+        store.write_partitions(landed, RAW, "FILE_YEAR", replaced=())
+        store.write(events.quarantine_invalid_dates(landed), QUARANTINE, "append")
+        clean = store.write(events.clean_events(landed), EVENTS, "append")
+        store.drop(f"{RAW}__{month}")
+        years = store.write(panel.dense_panel(panel.county_episodes(events.severe_events(clean))), EPISODES,
+                            key=["county_fips", "year"])
+        counts = [(month, clean.count(), years.count())]
+        store.write(store.spark.createDataFrame(counts, "month date, event_rows long, panel_rows long"), UPDATES, "append")
+
+
+def landed_files_update(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Bring the stored tables up to date month by month, as files were delivered.
+
+    Returns one row per calendar month with a delivery: what landed, what was loaded and how
+    many rows the tables then had. Months that an earlier call has finished are not run again.
+    """
+    store = store or TableStore(spark, scratch_path(spark, "monthly-updates"))
+    delivered = read_table(spark, data_dir, "storm_csv_files").withColumn("_month", F.trunc("landed_at", "month"))
+    done = {row["month"] for row in store.read(UPDATES).collect()} if store.exists(UPDATES) else set()
+    for month in sorted({row["_month"] for row in delivered.select("_month").distinct().collect()} - done):
+        update_tables(delivered.where(F.col("_month") == F.lit(month)).drop("_month"), store, month)
+    loaded = F.col("selected") & (F.col("status") == "ok")
+    months = store.read(DELIVERIES).groupBy("month").agg(
+        F.count("*").alias("deliveries"), F.count_if(loaded).alias("loaded"),
+        F.coalesce(F.sum(F.when(loaded, F.col("record_count"))), F.lit(0)).alias("records_added"))
+    # One row a month: always small enough for one ordered window.
+    so_far = F.sum("records_added").over(Window.partitionBy(F.lit(0)).orderBy("month"))
+    return months.withColumn("raw_rows", so_far).join(store.read(UPDATES), "month").select(
+        "month", "deliveries", "loaded", "records_added", "raw_rows", "event_rows", "panel_rows")

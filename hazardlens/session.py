@@ -7,6 +7,7 @@ import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def build_session(master: str = "local[*]", app: str = "hazardlens",
@@ -62,6 +63,18 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_path(spark: SparkSession, label: str, source: str) -> str:
+    """Folder that all runs over the same files under ``source`` share, also in later sessions.
+
+    It lies in the folder that ``spark.checkpoint.dir`` names. Its name holds a checksum of the
+    files' paths, sizes and times of change; no record is read for it.
+    """
+    files = spark.read.format("binaryFile").load(source).select("path", "length", "modificationTime")
+    row = files.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    return f"{root.rstrip('/')}/{label}-{row[0]}-{row[1]}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and checkpoint it to the shared checkpoint folder.
 

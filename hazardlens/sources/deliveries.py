@@ -138,11 +138,13 @@ def delivered_records(deliveries: DataFrame) -> DataFrame:
         year_from_filename("file_name").alias("FILE_YEAR"))
 
 
-def land_deliveries(deliveries: DataFrame, store: TableStore, name: str = RAW_TABLE) -> DataFrame:
-    """Store the records of all good deliveries by file year, and a table of those left out."""
-    unread = store.write(screen_deliveries(deliveries).where("selected AND status != 'ok'"), UNREAD_TABLE)
+def warn_of_unread(unread: DataFrame) -> None:
+    """Log how many deliveries were left out, and why."""
     for row in unread.groupBy("status").count().collect():
         log.warning("skipped %s deliveries: %s (see table %s)", row["count"], row["status"], UNREAD_TABLE)
-    records = delivered_records(deliveries)
-    store.write(records, name, partition_by="FILE_YEAR")
-    return store.read(name, schema=records.schema).select(*records.columns)
+
+
+def land_deliveries(deliveries: DataFrame, store: TableStore, name: str = RAW_TABLE) -> DataFrame:
+    """Store the records of all good deliveries by file year, and a table of those left out."""
+    warn_of_unread(store.write(screen_deliveries(deliveries).where("selected AND status != 'ok'"), UNREAD_TABLE))
+    return store.write(delivered_records(deliveries), name, partition_by="FILE_YEAR")

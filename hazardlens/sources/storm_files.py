@@ -89,34 +89,25 @@ def empty_files(summary: DataFrame) -> DataFrame:
 
 def load_raw_table(spark: SparkSession, store: TableStore, details: DataFrame,
                    selection: DataFrame, name: str = RAW_TABLE) -> DataFrame:
-    """Land the selected files into ``name``, partitioned by ``FILE_YEAR``.
+    """Land the selected files into ``name``, partitioned by ``FILE_YEAR``, or reuse what is there.
 
-    * An existing, completed table is reused as it is.
-    * All years that a manifest doesn't list as finished are landed in one job. Each
-      year replaces only its own partition (dynamic overwrite), so a run that was
-      stopped can be repeated and never lands a file twice.
-    * Selected files that hold no rows are logged as empty and skipped.
+    The store remembers name, size and time of change of every file landed. Only new files
+    are read; years with a file that changed or is no longer selected are landed again. Records
+    and memory change in one step, so a run that was stopped can be repeated and never lands a
+    file twice. Selected files that hold no rows are logged as empty and skipped.
     """
-    manifest = f"{name}__loaded_years"
-    done_marker = f"{name}__complete"
-    landed = landed_records(details, selection)
-    if store.exists(done_marker):
+    memory = f"{name}__loaded_files"
+    listed = selection.select("file_name", "file_year", "size_bytes", "modified_at").distinct()
+    known = store.read(memory) if store.exists(memory) else listed.limit(0)
+    stale = {row["file_year"] for row in known.exceptAll(listed).select("file_year").distinct().collect()}
+    new = listed.where(F.col("file_year").isin(stale)).unionByName(listed.exceptAll(known)).distinct()
+    if store.exists(name) and not stale and new.isEmpty():
         log.info("reusing raw table %s", name)
-        return store.read(name, schema=landed.schema)
-
-    years = {r[0] for r in selection.select("file_year").distinct().collect()}
-    if store.exists(manifest):
-        years -= {r[0] for r in store.read(manifest).select("file_year").distinct().collect()}
-    missing = selection.where(F.col("file_year").isin(sorted(years)))
-    store.write_partitions(landed_records(details, missing), name, "FILE_YEAR")
-    store.write(spark.createDataFrame([(y,) for y in sorted(years)], "file_year int"), manifest, if_exists="append")
-    stored = store.read(name, schema=landed.schema)
+        return store.read(name)
+    with store.together():
+        store.write_partitions(landed_records(details, new), name, "FILE_YEAR", [f"FILE_YEAR={year}" for year in stale])
+        store.write(listed, memory)
+    stored = store.read(name)
     for row in empty_files(ingest_summary(stored, selection)).collect():
         log.warning("selected file %s is empty or unreadable; skipped", row.file_name)
-    store.write(spark.createDataFrame([(True,)], "complete boolean"), done_marker)
     return stored
-
-
-def raw_columns(raw: DataFrame, detail_columns) -> DataFrame:
-    """Put a stored raw table back in landing order: detail columns, then FILE_YEAR."""
-    return raw.select(*detail_columns, F.col("FILE_YEAR").cast("int"))

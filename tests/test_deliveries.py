@@ -5,8 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import gzip
 
+from hazardlens.operators import events
+from hazardlens.plans import runs
 from hazardlens.sources import deliveries
 from hazardlens.sources.storage import TableStore
+from tests.conftest import as_bag
 
 NAME = "StormEvents_details-ftp_v1.0_d{}_c20250101.csv.gz"
 AT = dt.datetime(2025, 1, 2)
@@ -75,3 +78,29 @@ def test_downloaded_files_become_deliveries(spark, tmp_path):
         file.write("EVENT_ID,STATE\n7,X\n8,Y\n")
     rows = deliveries.delivered_records(deliveries.read_deliveries(spark, str(tmp_path))).collect()
     assert sorted((r.EVENT_ID, r.STATE, r.FILE_YEAR) for r in rows) == [(7, "X", 2003), (8, "Y", 2003)]
+
+
+def test_monthly_updates_match_one_load(spark, tmp_path):
+    def row(number, month, text, year=2001):
+        return number, NAME.format(year), dt.datetime(2025, month, 9), text
+
+    def csv(*events):
+        return "EVENT_ID,EPISODE_ID,BEGIN_YEARMONTH,BEGIN_DAY,STATE_FIPS,CZ_FIPS,DEATHS_DIRECT\n" + "\n".join(
+            f"{i},{i},{ym},{day},1,3,1" for i, ym, day in events)
+
+    rows = [row(1, 1, csv((1, 200101, 1), (2, 200102, 30))), row(2, 1, '"', 2002), row(3, 3, csv((3, 200505, 5)), 2005),
+            row(4, 3, csv((9, 200101, 1)), 1990), row(5, 4, "EVENT_ID\n", 2006)]
+    schema = "delivery_id long, file_name string, landed_at timestamp, content string"
+    spark.createDataFrame(rows[:2], schema).write.parquet(str(tmp_path / "early" / "storm_csv_files.parquet"))
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "all" / "storm_csv_files.parquet"))
+    store = TableStore(spark, str(tmp_path / "store"))
+    runs.landed_files_update(spark, str(tmp_path / "early"), store)
+    expected = [(dt.date(2025, 1, 1), 2, 1, 2, 2, 1, 1), (dt.date(2025, 3, 1), 2, 1, 1, 3, 2, 5),
+                (dt.date(2025, 4, 1), 1, 1, 0, 3, 2, 5)]
+    for _ in range(2):  # the second call finds every month done
+        got = runs.landed_files_update(spark, str(tmp_path / "all"), store)
+        assert sorted(tuple(r) for r in got.collect()) == expected
+    whole = deliveries.delivered_records(spark.createDataFrame(rows, schema))
+    assert as_bag(store.read(runs.RAW).collect()) == as_bag(whole.collect())
+    assert as_bag(store.read(runs.EVENTS).collect()) == as_bag(events.clean_events(whole).collect())
+    assert store.read(runs.QUARANTINE).count() == 1

@@ -59,24 +59,33 @@ def test_clean_and_quarantine_partition_the_landed_rows(ctx):
     assert ctx.clean.count() <= with_date
 
 
-def test_raw_table_reuse_and_resume(spark, ctx):
-    root = tempfile.mkdtemp(prefix="raw-store-")
-    expected = ctx.raw.count()
-    # A run stopped after two file years: their partitions and manifest exist.
-    store = TableStore(spark, os.path.join(root, "resumed"))
-    years = sorted(r[0] for r in ctx.selection.select("file_year").distinct().collect())[:2]
-    for y in years:
-        store.write_partitions(ctx.raw.where(F.col("FILE_YEAR") == y), storm_files.RAW_TABLE, "FILE_YEAR")
-        store.write(spark.createDataFrame([(y,)], "file_year int"), storm_files.RAW_TABLE + "__loaded_years",
-                    if_exists="append")
-    # The first year's partition was also half-rewritten before the stop.
-    store.write_partitions(ctx.raw.where(F.col("FILE_YEAR") == years[0]), storm_files.RAW_TABLE, "FILE_YEAR")
-    resumed = storm_files.load_raw_table(spark, store, ctx.details, ctx.selection)
-    assert resumed.count() == expected
-    assert as_bag(resumed.select(*ctx.raw.columns).collect()) == as_bag(ctx.raw.collect())
-    # A completed table is reused, not reloaded: new input would not be seen.
-    again = storm_files.load_raw_table(spark, store, ctx.details.limit(0), ctx.selection)
-    assert again.count() == expected
+def test_raw_table_reuse_and_resume(spark, ctx, tmp_path):
+    class Stopped(Exception):
+        pass
+
+    def rows(table):
+        return as_bag(table.select(*ctx.raw.columns).collect())
+
+    store = TableStore(spark, str(tmp_path))
+    some = ctx.selection.where("file_year < 2005")
+    part = storm_files.load_raw_table(spark, store, ctx.details, some)
+    expected = rows(storm_files.landed_records(ctx.details, some))
+    assert rows(part) == expected and part.columns == ctx.raw.columns
+    # A run that stops midway leaves the table as it was.
+    with pytest.raises(Stopped), store.together():
+        storm_files.load_raw_table(spark, store, ctx.details, ctx.selection)
+        raise Stopped
+    assert rows(store.read(storm_files.RAW_TABLE)) == expected
+    # Only files that are new to the listing are read; the input here has no others.
+    later = ctx.details.join(some.select("file_name"), F.col("SOURCE_FILE") == F.col("file_name"), "left_anti")
+    assert rows(storm_files.load_raw_table(spark, store, later, ctx.selection)) == rows(ctx.raw)
+    # With the same listing no record is read: an empty input changes nothing.
+    assert rows(storm_files.load_raw_table(spark, store, ctx.details.limit(0), ctx.selection)) == rows(ctx.raw)
+    # Years of a changed or removed file are landed again.
+    changed = ctx.selection.where("file_year != 2004").withColumn(
+        "size_bytes", F.when(F.col("file_year") == 2010, 1).otherwise(F.col("size_bytes")))
+    got = storm_files.load_raw_table(spark, store, ctx.details.limit(0), changed)
+    assert rows(got) == rows(ctx.raw.where("FILE_YEAR NOT IN (2004, 2010)"))
 
 
 def test_key_check_refuses_to_write(spark):
