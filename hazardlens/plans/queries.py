@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazardlens.operators import (
-    approx, bootstrap, evaluation, events, frequency, layers, locate, panel, pivot, revisions, scenarios, shapes, siting,
-    vulnerability,
+    approx, bootstrap, capacity, evaluation, events, frequency, hot_spots, layers, locate, panel, pivot, return_periods,
+    revisions, scenarios, segments, shapes, shrinkage, siting, vulnerability,
 )
 from hazardlens.plans import runs
 from hazardlens.plans.context import StormRisk
@@ -410,6 +410,38 @@ def stream_county_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table).select("county_fips", "year", "severe_events", "episodes", "casualties")
 
 
+# ----------------------------------------------------- rates, losses and plans
+
+def county_change_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of years with a steady rate of severe episodes, per county."""
+    return segments.change_years(_ctx(spark, data_dir).panel)
+
+
+def smoothed_county_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Severe episodes per 100,000 people and year, counted and drawn towards the common rate."""
+    ctx = _ctx(spark, data_dir)
+    return shrinkage.smoothed_rates(ctx.census_counties, ctx.frequency)
+
+
+def state_loss_return_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly loss that each state and the nation see exceeded once in 50, 100 and 250 years."""
+    ctx = _ctx(spark, data_dir)
+    fit = ctx.severity_params
+    return return_periods.state_return_periods(ctx.frequency, fit["shape"], fit["scale"])
+
+
+def county_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unusual the rate of each county and its neighbours is."""
+    ctx = _ctx(spark, data_dir)
+    return hot_spots.county_hot_spots(ctx.lonlat, ctx.centroids)
+
+
+def depot_capacity_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loss of each county that each depot serves, when none takes much more than an even share."""
+    ctx = _ctx(spark, data_dir)
+    return capacity.depot_capacity_plan(ctx.depots, ctx.geo_risk)
+
+
 # --------------------------------------------------------------- full runs
 
 def storm_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -425,3 +457,8 @@ def risk_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def landed_files_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn delivered CSV files into every stored table and report their row counts."""
     return runs.landed_files_run(spark, data_dir)
+
+
+def landed_files_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the raw, event and panel tables up to date month by month, as files are delivered."""
+    return runs.landed_files_update(spark, data_dir)

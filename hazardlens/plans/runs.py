@@ -14,10 +14,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hazardlens.operators import evaluation, events, layers, panel, pivot, shapes, siting
+from hazardlens.operators import evaluation, events, layers, panel, pivot, shapes, siting, vulnerability
 from hazardlens.plans.context import StormRisk
 from hazardlens.session import lasting_path, read_table, scratch_path, table_path
-from hazardlens.sources import deliveries, storm_files
+from hazardlens.sources import csv_files, deliveries, storm_files
 from hazardlens.sources.storage import TableStore
 
 log = logging.getLogger(__name__)
@@ -39,6 +39,11 @@ def _report(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
     return spark.createDataFrame(counts, "table_name string, row_count long")
 
 
+def store_census_csv(spark: SparkSession, path: str, store: TableStore) -> DataFrame:
+    """Store the county rows of the published census CSV file, with empty fields as nulls."""
+    return store.write(vulnerability.census_counties(csv_files.scan_census_csv(spark, path)), CENSUS, key="county_fips")
+
+
 def storm_etl_run(spark: SparkSession, data_dir: str, store: TableStore | None = None,
                   raw: DataFrame | None = None) -> DataFrame:
     """Store tract shapes, census counties, the raw table (reused when present),

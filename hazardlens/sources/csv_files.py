@@ -26,6 +26,9 @@ from hazardlens.functions.columns import year_from_filename
 log = logging.getLogger(__name__)
 
 CENSUS_ENCODING = "ISO-8859-1"
+CENSUS_FIELDS = T.StructType([
+    *[T.StructField(name, T.StringType()) for name in ("GEO_ID", "GEO_LEVEL", "WATER_TRACT")],
+    T.StructField("POPUNI", T.LongType()), *[T.StructField(name, T.DoubleType()) for name in ("PRED12_PE", "PRED3_PE")]])
 SCREEN_SCHEMA = "path string, length long, readable boolean, rows_seen long, problem string"
 
 
@@ -44,9 +47,11 @@ def scan_csv(spark: SparkSession, path, schema: T.StructType, encoding: str = "U
     return _conform(raw, schema)
 
 
-def scan_census_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The census resilience CSV, which is Latin-1 encoded."""
-    return scan_csv(spark, path, schema, CENSUS_ENCODING)
+def scan_census_csv(spark: SparkSession, path: str, schema: T.StructType = CENSUS_FIELDS) -> DataFrame:
+    """The census resilience CSV, which is Latin-1 encoded. Empty fields are null, also quoted ones."""
+    read = scan_csv(spark, path, schema, CENSUS_ENCODING)
+    return read.select(*[F.nullif(f.name, F.lit("")).alias(f.name) if isinstance(f.dataType, T.StringType) else f.name
+                         for f in schema])
 
 
 def _screen(batches):
