@@ -24,6 +24,7 @@ EXCESS = 3e-7
 #: Smaller parts of a county's demand go to its other depots.
 LEAST_PART = 1e-9
 RADIUS_KM = 6371.0
+ROWS_PER_TASK = 5_000
 PLAN = "county_fips string, depot_id int, served_loss double, distance_km double"
 
 
@@ -78,9 +79,11 @@ def depot_capacity_plan(depots: DataFrame, geo_risk: DataFrame, headroom: float
     places = depots.select("depot_id", "latitude", "longitude").orderBy("depot_id").collect()
     located = [p for p in places if p["latitude"] is not None]
     points = np.array([(p["latitude"], p["longitude"]) for p in located], dtype=float).reshape(-1, 2)
-    counties = geo_risk.where("expected_annual_loss > 0").select(
-        "county_fips", "latitude", "longitude", F.col("expected_annual_loss").alias("demand")).cache()
-    total = counties.agg(F.sum("demand")).first()[0]
+    demands = geo_risk.where("expected_annual_loss > 0").select(
+        "county_fips", "latitude", "longitude", F.col("expected_annual_loss").alias("demand"))
+    size = demands.agg(F.count("*").alias("n"), F.sum("demand").alias("total")).first()
+    # Read some fifty times: few partitions, as many as the counties fill.
+    counties, total = demands.repartition(1 + size["n"] // ROWS_PER_TASK).cache(), size["total"]
     if not total:
         return geo_risk.sparkSession.createDataFrame([], PLAN)
     capacity, k = headroom * total / len(places), len(points)
@@ -91,8 +94,8 @@ def depot_capacity_plan(depots: DataFrame, geo_risk: DataFrame, headroom: float
     def totals(prices: np.ndarray, smoothing: float) -> np.ndarray:
         rows = (counties.mapInPandas(partial(_sum_up, depots=points, prices=prices, smoothing=smoothing),
                                      "place int, value double")
-                .groupBy("place").agg(F.sum("value").alias("value")).orderBy("place").collect())
-        return np.array([r["value"] for r in rows]) + _totals(np.zeros((1, k)), np.array([spare]), prices, smoothing)
+                .groupBy("place").agg(F.sum("value").alias("value")).collect())
+        return np.array([r["value"] for r in sorted(rows)]) + _totals(np.zeros((1, k)), np.array([spare]), prices, smoothing)
 
     prices, smoothing = np.zeros(k), 200.0
     while True:

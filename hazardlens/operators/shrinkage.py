@@ -37,7 +37,7 @@ def fit_common_rates(counties: DataFrame, tol: float = 1e-9, max_iter: int = 200
     None if no finite, positive pair is best: without episodes, or when the counts spread no
     more than Poisson counts of one rate do.
     """
-    rows = counties.select(F.col("episodes").cast("double").alias("e"), F.col("exposure").alias("t")).cache()
+    rows = counties.select(F.col("episodes").cast("double").alias("e"), F.col("exposure").alias("t")).coalesce(8).cache()
     try:
         total = rows.agg(F.sum("e").alias("e"), F.sum("t").alias("t")).first()
         if not total["e"]:
