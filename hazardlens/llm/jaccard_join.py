@@ -11,7 +11,8 @@
    between the documents. Pairs beyond that are out; the others tie their documents into
    cells. Every link lies inside one cell.
 3. The cells are joined again, now on whole sets, and exactly. A large cell is cut into
-   blocks, and each pair of blocks is a task.
+   blocks. Each block is compared with a few leaders of its cell, which gathers near
+   copies in one cluster; only documents outside it still meet the other blocks.
 
 Tasks return only as many links as connect their documents, never all pairs of a group.
 """
@@ -23,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazardlens.llm.common import written
@@ -35,6 +36,7 @@ CLASSES = 256
 COMMON_SHARE, COMMON_DOCS = 1 / 2000, 50
 BLOCK_SHINGLES = 1_000_000
 WINDOW_DOCS = 4096
+LEADERS = 8
 LINKS = "a long, b long"
 
 
@@ -82,12 +84,13 @@ def _cells(sizes: np.ndarray, classes: np.ndarray, percent: int) -> np.ndarray:
     for i, end in enumerate(ends.tolist()):
         if end - i > WINDOW_DOCS:  # too many to compare: one cell for all, which loses no link
             _merge(labels, np.arange(i, end))
-        elif end > i + 1:
-            rows = classes[i + 1:end]
+        else:
+            others = i + 1 + np.flatnonzero(labels[i + 1:end] != labels[i])  # the rest is tied to it already
+            rows = classes[others]
             apart = (np.maximum(rows, classes[i]) - np.minimum(rows, classes[i])).sum(axis=1, dtype=np.int64)
-            near = np.flatnonzero(apart * (100 + percent) <= (100 - percent) * (sizes[i + 1:end] + sizes[i]))
+            near = others[apart * (100 + percent) <= (100 - percent) * (sizes[others] + sizes[i])]
             if len(near):
-                _merge(labels, np.append(near + i + 1, i))
+                _merge(labels, np.append(near, i))
     return labels
 
 
@@ -123,14 +126,22 @@ def _region_links(percent: int):
 
 def _exact_links(percent: int):
     def link(block: pd.DataFrame) -> pd.DataFrame:
-        """Compare all sets of one block, or those of two blocks with each other, by shared shingles."""
+        """Link the sets of one group, by shared shingles.
+
+        After a few sets the largest cluster so far is fixed. Its members need no comparison of
+        their own: any link that leaves the cluster is found from its other end.
+        """
         sets = [np.frombuffer(s, dtype=np.uint64) for s in block["shingles"]]
         ids, sizes = block["doc_id"].to_numpy(), np.array([len(s) for s in sets])
         owner = np.repeat(np.arange(len(sets)), sizes)
         _, shingle, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
         by_shingle, first = owner[np.argsort(shingle, kind="stable")], np.cumsum(counts) - counts
-        labels, at = np.arange(len(sets)), np.append(0, np.cumsum(sizes))
+        labels, at, member = np.arange(len(sets)), np.append(0, np.cumsum(sizes)), None
         for i in range(len(sets)):
+            if i == LEADERS:
+                member = int(np.argmax(labels == np.bincount(labels).argmax()))
+            if member is not None and labels[i] == labels[member]:
+                continue
             own = shingle[at[i]:at[i + 1]]
             own = own[counts[own] > 1]
             if not len(own):
@@ -152,19 +163,45 @@ def _cell_links(docs: DataFrame, cells: DataFrame, width: int, percent: int) ->
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = pa.array([s.tobytes() for s in shingle_sets(batch.column("text"), width)], pa.binary())
-            yield pa.record_batch([batch.column("doc_id"), batch.column("component"), batch.column("blocks"), found],
-                                  names=["doc_id", "component", "blocks", "shingles"])
-
-    blocks = cells.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
-    members = docs.select("doc_id", "text").join(cells.join(blocks, "component"), "doc_id")
-    members = (members.select("doc_id", "text", "component", "blocks")
-               .mapInArrow(sets, "doc_id long, component long, blocks long, shingles binary")
-               .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks")))
-    # Each pair of blocks of a cell meets in one group: a document goes to the pairs of its own block.
-    pairs = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    return (members.withColumn("other", pairs)
-            .groupBy("component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-            .applyInPandas(_exact_links(percent), LINKS))
+            yield pa.record_batch([batch.column("doc_id"), batch.column("component"), batch.column("group"), found],
+                                  names=["doc_id", "component", "group", "shingles"])
+
+    # A few leaders stand for their cell: those first by one of several hashes.
+    leaders = F.array(*[F.min_by("doc_id", F.xxhash64("doc_id", F.lit(k))) for k in range(LEADERS)])
+    blocks = cells.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"),
+                                            leaders.alias("leaders"))
+    cells = written(cells.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks")), "cells")
+
+    def linked(places: DataFrame) -> DataFrame:
+        """Compare the documents that meet in a group of ``places`` (doc_id, component, group)."""
+        return (docs.select("doc_id", "text").join(places, "doc_id").select("doc_id", "text", "component", "group")
+                .mapInArrow(sets, "doc_id long, component long, group string, shingles binary")
+                .groupBy("component", "group").applyInPandas(_exact_links(percent), LINKS))
+
+    def up_to(n: str) -> Column:
+        return F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
+
+    # First each block by itself, with the leaders of its cell.
+    everywhere = F.when(F.array_contains("leaders", F.col("doc_id")), up_to("blocks")).otherwise(F.array("block"))
+    first = written(linked(cells.select("doc_id", "component", F.explode(everywhere.cast("array<string>")).alias("group"))),
+                    "leader-links")
+    # In a cell of several blocks, most documents now belong to one cluster and are done with each other.
+    large = cells.filter("blocks > 1")
+    clusters = connected_components(first.join(large.select(F.col("doc_id").alias("a")), "a", "left_semi"))
+    large = (large.join(clusters.select(F.col("id").alias("doc_id"), F.col("component").alias("cluster")), "doc_id", "left")
+             .withColumn("cluster", F.coalesce("cluster", "doc_id")))
+    main = (large.groupBy("component", "cluster").count().groupBy("component")
+            .agg(F.max_by("cluster", F.struct("count", "cluster")).alias("main")))
+    large = large.join(main, "component").withColumn("alone", F.col("cluster") != F.col("main"))
+    rest = (large.filter("alone").groupBy("component")
+            .agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("rests")))
+    # Only the others still meet every block: each group holds a block and a part of the others.
+    large = large.join(rest, "component").withColumn("rest", F.pmod(F.xxhash64("doc_id", F.lit(1)), "rests"))
+    pair = lambda block, part: F.concat_ws("-", block, part)
+    groups = F.array_union(
+        F.transform(up_to("rests"), lambda part: pair(F.col("block"), part)),
+        F.when(F.col("alone"), F.transform(up_to("blocks"), lambda block: pair(block, F.col("rest")))).otherwise(F.array()))
+    return first.unionByName(linked(large.select("doc_id", "component", F.explode(groups).alias("group"))))
 
 
 def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
