@@ -1,21 +1,25 @@
 """Score text quality by co-training two classifiers.
 
 One sees how the text is written, the other what is known about the page: language, source
-and length. Both start from the labelled documents. In every round each marks unlabelled
-documents of which it is sure, and the other learns from them. At the end both are
-calibrated on labelled documents held back for it, and combined.
+and length. Both start from the labelled documents. In every round each scores all unlabelled
+documents, and the other learns from those of which it is sure: tasks add up what a Newton
+step needs, so no document leaves them. At the end both are calibrated on labelled documents
+held back for it, and combined.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazardlens.llm.logistic import fit_logistic, logistic
+from hazardlens.llm.common import written
+from hazardlens.llm.logistic import fit_logistic, logistic, newton_step, newton_sums
 
 UPPER, DIGITS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789"
 PLAIN = bytes(range(128, 256)) + b"abcdefghijklmnopqrstuvwxyz" + UPPER + DIGITS + b" \t\n\r.,'"
@@ -59,44 +63,79 @@ def _page_columns() -> list[Column]:
             F.greatest(F.lit(0), F.coalesce("n_chars", F.lit(0))).cast("double").alias("_length")]
 
 
+def _features(rows: pd.DataFrame) -> list[np.ndarray]:
+    """Both views of described documents."""
+    return [np.array(rows["style"].tolist(), dtype=float).reshape(-1, 8),
+            _page(rows["_source"], rows["_lang"], rows["_length"])]
+
+
+def _step_sums(batches: Iterator[pd.DataFrame], teachers: list[np.ndarray], learners: list[np.ndarray],
+               sure: float) -> Iterator[pd.DataFrame]:
+    """For each learner and class: the number of documents that the other view is sure of, their gradient
+    and curvature."""
+    totals = {}
+    for rows in batches:
+        views = _features(rows)
+        for learner, teacher in ((0, 1), (1, 0)):
+            p = logistic(_margin(teachers[teacher], views[teacher]))
+            for label, trust in ((0, 1 - p), (1, p)):
+                x = views[learner][trust >= sure]
+                sums = np.concatenate([[len(x)], *map(np.ravel, newton_sums(x, np.full(len(x), label), learners[learner]))])
+                totals[learner, label] = totals.get((learner, label), 0) + sums
+    for (learner, label), sums in totals.items():
+        yield pd.DataFrame({"learner": learner, "label": label, "place": np.arange(len(sums)), "value": sums})
+
+
 def co_train(docs: DataFrame, labels: DataFrame, sample: int = 20_000, rounds: int = 5,
-             sure: float = 0.95, most: int = 500) -> QualityModel:
-    """Fit on at most ``sample`` labelled and as many other documents, chosen by a hash of doc_id.
+             sure: float = 0.95, steps: int = 3) -> QualityModel:
+    """Fit on at most ``sample`` labelled documents, chosen by a hash of doc_id, and on all others.
 
-    In each round a view passes on at most ``most`` documents of each class with a
-    probability of ``sure`` or more. With fewer than two classes every score is one half.
+    A view learns from every document without a label to which the other gives a probability of
+    ``sure`` or more. In each class these weigh together as much as the labelled ones in the last
+    round, and less before. With fewer than two classes every score is one half.
     """
     known = (labels.filter("quality in (0, 1) and doc_id is not null")
              .select("doc_id", F.col("quality").cast("int")).dropDuplicates(["doc_id"]))
-    by_hash = [F.xxhash64("doc_id"), F.col("doc_id")]
-    labelled = known.orderBy(*by_hash).limit(sample)
-    others = (docs.select("doc_id").join(known, "doc_id", "left_anti").orderBy(*by_hash).limit(sample)
-              .withColumn("quality", F.lit(-1)))
+    labelled = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     describe = F.pandas_udf(lambda texts: pd.Series([style(t) for t in texts]), "array<double>")
-    rows = (docs.select("doc_id", "text", *_page_columns()).join(F.broadcast(labelled.unionByName(others)), "doc_id")
-            .select("doc_id", "quality", describe("text").alias("style"), "_source", "_lang", "_length")
-            .toPandas().sort_values("doc_id"))  # two times ``sample`` rows of a few numbers
+    described = [describe("text").alias("style"), "_source", "_lang", "_length"]
+    pages = docs.select("doc_id", "text", *_page_columns())
+    rows = (pages.join(F.broadcast(labelled), "doc_id").select("doc_id", "quality", *described)
+            .toPandas().sort_values("doc_id"))  # ``sample`` rows of a few numbers
     y = rows["quality"].to_numpy()
     if not {0, 1} <= set(y.tolist()):
         return QualityModel(np.zeros(9), np.zeros(SOURCES + LANGUAGES + 2), np.zeros(3))
-    views = [np.array(rows["style"].tolist()), _page(rows["_source"], rows["_lang"], rows["_length"])]
-    held = (np.arange(len(y)) % 4 == 0) & (y >= 0)
-    targets = [np.where(held, -1, y) for _ in views]
-    if any(len(set(t[t >= 0].tolist())) < 2 for t in targets):
-        held[:], targets = y >= 0, [y.copy() for _ in views]
-    for turn in range(rounds + 1):
-        betas = [fit_logistic(x[t >= 0], t[t >= 0]) for x, t in zip(views, targets)]
-        if turn == rounds:
-            break
-        for teacher, learner in ((0, 1), (1, 0)):
-            p = logistic(_margin(betas[teacher], views[teacher]))
-            for label, trust in ((1, p), (0, 1 - p)):
-                free = np.flatnonzero((y < 0) & (targets[learner] < 0) & (trust >= sure))
-                targets[learner][free[np.argsort(-trust[free], kind="stable")[:most]]] = label
+    views = _features(rows)
+    held = np.arange(len(y)) % 4 == 0
+    if len(set(y[~held].tolist())) < 2 or len(set(y[held].tolist())) < 2:
+        held[:] = True
+    taught = ~held if not held.all() else held
+    betas = [fit_logistic(x[taught], y[taught]) for x in views]
+    others = written(pages.join(known, "doc_id", "left_anti").select(*described), "described")
+    for turn in range(1, rounds + 1):
+        teachers = betas
+        for _ in range(steps):
+            sums = (others.mapInPandas(partial(_step_sums, teachers=teachers, learners=betas, sure=sure),
+                                       "learner int, label int, place int, value double")
+                    .groupBy("learner", "label", "place").agg(F.sum("value").alias("value")).toPandas())
+            betas = [_taught_step(x[taught], y[taught], beta, sums[sums["learner"] == learner], turn / rounds)
+                     for learner, (x, beta) in enumerate(zip(views, betas))]
     margins = np.column_stack([_margin(b, x) for b, x in zip(betas, views)])
     return QualityModel(*betas, fit_logistic(margins[held], y[held]))
 
 
+def _taught_step(x: np.ndarray, y: np.ndarray, beta: np.ndarray, sums: pd.DataFrame, share: float) -> np.ndarray:
+    """One Newton step on labelled documents and on the sums over those that the other view marked."""
+    gradient, curvature = newton_sums(x, y, beta)
+    for label, rows in sums.groupby("label"):
+        n, *values = rows.sort_values("place")["value"]
+        if n:
+            weight = share * (y == label).sum() / n
+            gradient = gradient + weight * np.array(values[:len(beta)])
+            curvature = curvature + weight * np.array(values[len(beta):]).reshape(len(beta), -1)
+    return beta + newton_step(gradient, curvature, beta)
+
+
 def quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Score all documents: doc_id and score, the probability of good quality.
 
