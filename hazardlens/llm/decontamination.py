@@ -187,5 +187,12 @@ def _one_pass(docs: DataFrame, index: ItemIndex) -> DataFrame:
 
 
 def without_items(docs: DataFrame, items: DataFrame, max_edits: float = 0.2) -> DataFrame:
-    """The documents that hold none of the items, with their columns."""
-    return docs.join(find_items(docs, items, max_edits).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The documents that hold none of the items, with their columns.
+
+    doc_id is taken as the key. Rows without one are judged by a hash of their text.
+    """
+    key = F.coalesce(F.col("doc_id"), F.xxhash64("text"))
+    found = find_items(docs.select(key.alias("doc_id"), "text"), items, max_edits).select(F.col("doc_id").alias("_key"))
+    # The document's own columns travel in one struct, where no name can clash.
+    return (docs.select(key.alias("_key"), F.struct("*").alias("_row")).join(found.distinct(), "_key", "left_anti")
+            .select("_row.*"))

@@ -161,14 +161,16 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES,
     other characters beyond ASCII; A-Z compare as a-z. ``base_labels`` come from phrases,
     ``labels`` also from templates; both are sorted and joined by commas, empty if none.
     ``score`` is 1 where a phrase stands, otherwise the best share of a template, 0 if
-    none meets the threshold. Null and empty texts have no words. Rows that repeat a
-    doc_id share the labels of their templates.
+    none meets the threshold. Null and empty texts have no words. Each row is labelled by
+    its own text, also where doc_id is null or repeated.
     """
-    notices = (matching_notices(docs, templates, threshold).groupBy("doc_id")
+    keyed = docs.select(F.struct("doc_id", F.md5(F.encode(text_or_empty(), "UTF-8")).alias("key")).alias("doc_id"), "text")
+    notices = (matching_notices(keyed.select(F.col("doc_id.key").alias("doc_id"), "text"), templates, threshold)
+               .groupBy(F.col("doc_id").alias("_key"))
                .agg(F.collect_set("label").alias("_more"), F.max("score").alias("_score")))
     joined = lambda labels: F.array_join(F.sort_array(F.array_distinct(labels)), ",")
     none = F.array().cast("array<string>")
-    return (phrase_places(docs, phrases).join(notices, "doc_id", "left")
-            .select("doc_id", "n_words", "n_base", "first_word", "last_word", joined(F.col("base")).alias("base_labels"),
+    return (phrase_places(keyed, phrases).join(notices, F.col("doc_id.key") == F.col("_key"), "left")
+            .select("doc_id.doc_id", "n_words", "n_base", "first_word", "last_word", joined(F.col("base")).alias("base_labels"),
                     joined(F.concat("base", F.coalesce("_more", none))).alias("labels"),
                     F.when(F.col("n_base") > 0, 1.0).otherwise(F.coalesce("_score", F.lit(0.0))).alias("score")))

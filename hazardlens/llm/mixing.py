@@ -133,9 +133,11 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The documents of the mix, whole, once for each time that the mix takes their first word.
 
     Documents of a source above its target are left out in part, those of a source below
-    it repeat. Columns stay as they are. doc_id is taken as the key.
+    it repeat. Documents without words have none to take and are left out. Columns stay as
+    they are. doc_id is taken as the key; rows without one stay or repeat together.
     """
     times = (mix_sources(docs, **options).filter("first_word = 0 and n_words > 0")
-             .groupBy("doc_id").agg(F.countDistinct("pass").alias("_times")))
-    return (docs.join(times, "doc_id").select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("_times"))).alias("_time"))
-            .drop("_time"))
+             .groupBy(F.col("doc_id").alias("_id")).agg(F.countDistinct("pass").alias("_times")))
+    # The document's own columns travel in one struct, where no name can clash.
+    return (docs.select(F.struct("*").alias("_row")).join(times, F.col("_row.doc_id").eqNullSafe(F.col("_id")))
+            .select("_row", F.explode(F.sequence(F.lit(1), F.col("_times")))).select("_row.*"))

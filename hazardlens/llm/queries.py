@@ -55,7 +55,7 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from four fifths of the labels."""
-    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0
+    held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0, F.lit(False))
     docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
     grammar = toxicity.learn_grammar(docs, labels.filter(~held_out))
     return (docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(grammar).alias("score"))

@@ -24,11 +24,11 @@ def shard_documents(docs: DataFrame, shards: int, key: int = 0, tie_break: tuple
     repeat a doc_id, and null ids, get places of their own. Columns named ``shard`` or
     ``slot`` are replaced; an empty table stays empty.
     """
-    rows = (docs.drop("shard", "slot")
-            .withColumn("_bucket", F.pmod(F.xxhash64("doc_id"), F.lit(BUCKETS))))
-    order = [F.col("doc_id"), *(F.col(c) for c in tie_break)]
-    rows = running_start(rows, [], "_bucket", order, F.lit(1), "_number").drop("_bucket")
-    rows = permute(rows, "_number", docs.count(), key, "_place").drop("_number")
-    return (rows.withColumn("shard", (F.col("_place") % shards).cast("int"))
-            .withColumn("slot", F.floor(F.col("_place") / shards).cast("long"))
-            .drop("_place"))
+    # The document's own columns travel in one struct, where no name can clash.
+    rows = docs.drop("shard", "slot").select(F.struct("*").alias("_row")).withColumn(
+        "_bucket", F.pmod(F.xxhash64("_row.doc_id"), F.lit(BUCKETS)))
+    order = [F.col(f"_row.{name}") for name in ("doc_id", *tie_break)]
+    rows = running_start(rows, [], "_bucket", order, F.lit(1), "_number")
+    rows = permute(rows, "_number", docs.count(), key, "_place")
+    return rows.select("_row.*", (F.col("_place") % shards).cast("int").alias("shard"),
+                       F.floor(F.col("_place") / shards).cast("long").alias("slot"))

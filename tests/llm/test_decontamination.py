@@ -69,3 +69,11 @@ def test_empty_tables(spark):
 def test_item_without_an_id(spark):
     items = spark.createDataFrame([(None, "a b c"), (None, None)], "item_id long, text string")
     assert [tuple(r)[:2] for r in find_items(documents(spark, ["x", "z a b c"]), items).collect()] == [(1, None)]
+
+
+def test_leaks_go_also_without_an_id(spark):
+    item = "which river runs through the made up town of lower hill"
+    docs = spark.createDataFrame([(None, f"so {item} then", 1), (None, "clean words only", 2), (4, item, 3), (5, None, 4)],
+                                 "doc_id long, text string, _row int")
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert sorted(r["_row"] for r in without_items(docs, items).collect()) == [2, 4]

@@ -80,5 +80,12 @@ def test_notices_that_wrap(spark):
     assert [r["labels"] for r in sorted(rows)] == [label for label in wrapped.values() for _ in range(3)]
 
 
+def test_null_and_repeated_ids_keep_their_own_labels(spark):
+    rows = [(None, "All rights reserved."), (5, "All rights reserved."), (5, "no license here"), (None, None)]
+    found = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    labelled = sorted((r["doc_id"] or 0, r["n_words"], bool(r["labels"])) for r in found)
+    assert labelled == [(0, 0, False), (0, 3, True), (5, 3, False), (5, 3, True)]
+
+
 def test_empty_table(spark):
     assert scan_licenses(documents(spark, ["x"]).limit(0)).count() == 0

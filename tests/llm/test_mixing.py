@@ -71,3 +71,11 @@ def test_no_words_at_all(spark):
     assert [r["taken"] for r in taken_words(mix_sources(docs)).collect()] == [0, 0, 0]
     assert taken_words(mix_sources(docs.limit(0))).count() == 0
     assert mixed_documents(docs).count() == 0
+
+
+def test_rows_without_an_id_and_clashing_columns(spark):
+    docs = spark.createDataFrame([(None, "a b c", "s", 1), (None, "d e", "s", 2), (3, "f", "s", 3)],
+                                 "doc_id long, text string, source string, _times int").selectExpr("*", "_times AS _time")
+    out = mixed_documents(docs, share=1.0)
+    assert out.columns == docs.columns
+    assert sorted(r["_times"] for r in out.collect()) == [1, 2, 3]

@@ -32,3 +32,11 @@ def test_repeated_and_null_ids_keep_their_rows(spark):
 
 def test_empty_table(spark):
     assert shard_documents(documents(spark, ["x"]).limit(0), 4).count() == 0
+
+
+def test_columns_keep_their_names_and_values(spark):
+    docs = documents(spark, ["x", "y z"]).selectExpr("*", "n_chars AS _bucket", "n_chars AS _number", "n_chars AS _base",
+                                                     "n_chars AS _place", "n_chars AS _row")
+    out = shard_documents(docs, 2)
+    assert out.columns == [*docs.columns, "shard", "slot"]
+    assert sorted(map(tuple, out.drop("shard", "slot").collect())) == sorted(map(tuple, docs.collect()))
