@@ -111,7 +111,8 @@ def co_train(docs: DataFrame, labels: DataFrame, sample: int = 20_000, rounds: i
         held[:] = True
     taught = ~held if not held.all() else held
     betas = [fit_logistic(x[taught], y[taught]) for x in views]
-    others = written(pages.join(known, "doc_id", "left_anti").select(*described), "described")
+    # Described before the join, so that no text is shuffled.
+    others = written(pages.select("doc_id", *described).join(known, "doc_id", "left_anti").drop("doc_id"), "described")
     for turn in range(1, rounds + 1):
         teachers = betas
         for _ in range(steps):
