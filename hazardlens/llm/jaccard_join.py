@@ -201,7 +201,9 @@ def _cell_links(docs: DataFrame, cells: DataFrame, width: int, percent: int) ->
     groups = F.array_union(
         F.transform(up_to("rests"), lambda part: pair(F.col("block"), part)),
         F.when(F.col("alone"), F.transform(up_to("blocks"), lambda block: pair(block, F.col("rest")))).otherwise(F.array()))
-    return first.unionByName(linked(large.select("doc_id", "component", F.explode(groups).alias("group"))))
+    # Written first: Spark then knows how few they are and need not shuffle all texts for them.
+    again = written(large.select("doc_id", "component", F.explode(groups).alias("group")), "open-groups")
+    return first if again.isEmpty() else first.unionByName(linked(again))
 
 
 def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
