@@ -34,7 +34,7 @@ from hazardlens.llm.rolling import mix, shingle_sets
 CLASSES = 256
 #: A shingle is common if it makes a region of more than this share of the documents, and of this many.
 COMMON_SHARE, COMMON_DOCS = 1 / 2000, 50
-BLOCK_SHINGLES = 1_000_000
+BLOCK_SHINGLES = 500_000
 WINDOW_DOCS = 4096
 LEADERS = 8
 LINKS = "a long, b long"
