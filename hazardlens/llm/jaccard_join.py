@@ -37,6 +37,7 @@ COMMON_SHARE, COMMON_DOCS = 1 / 2000, 50
 BLOCK_SHINGLES = 500_000
 WINDOW_DOCS = 4096
 LEADERS = 8
+DOCS_PER_BATCH = 200
 LINKS = "a long, b long"
 
 
@@ -162,9 +163,11 @@ def _cell_links(docs: DataFrame, cells: DataFrame, width: int, percent: int) ->
     """Join the documents of each cell exactly."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = pa.array([s.tobytes() for s in shingle_sets(batch.column("text"), width)], pa.binary())
-            yield pa.record_batch([batch.column("doc_id"), batch.column("component"), batch.column("group"), found],
-                                  names=["doc_id", "component", "group", "shingles"])
+            for low in range(0, batch.num_rows, DOCS_PER_BATCH):
+                part = batch.slice(low, DOCS_PER_BATCH)
+                found = pa.array([s.tobytes() for s in shingle_sets(part.column("text"), width)], pa.binary())
+                yield pa.record_batch([*(part.column(name) for name in ("doc_id", "component", "groups")), found],
+                                      names=["doc_id", "component", "groups", "shingles"])
 
     # A few leaders stand for their cell: those first by one of several hashes.
     leaders = F.array(*[F.min_by("doc_id", F.xxhash64("doc_id", F.lit(k))) for k in range(LEADERS)])
@@ -173,9 +176,10 @@ def _cell_links(docs: DataFrame, cells: DataFrame, width: int, percent: int) ->
     cells = written(cells.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks")), "cells")
 
     def linked(places: DataFrame) -> DataFrame:
-        """Compare the documents that meet in a group of ``places`` (doc_id, component, group)."""
-        return (docs.select("doc_id", "text").join(places, "doc_id").select("doc_id", "text", "component", "group")
-                .mapInArrow(sets, "doc_id long, component long, group string, shingles binary")
+        """Compare the documents that meet in a group of ``places`` (doc_id, component, groups)."""
+        return (docs.select("doc_id", "text").join(places, "doc_id").select("doc_id", "text", "component", "groups")
+                .mapInArrow(sets, "doc_id long, component long, groups array<string>, shingles binary")
+                .select("doc_id", "component", F.explode("groups").alias("group"), "shingles")
                 .groupBy("component", "group").applyInPandas(_exact_links(percent), LINKS))
 
     def up_to(n: str) -> Column:
@@ -183,7 +187,7 @@ def _cell_links(docs: DataFrame, cells: DataFrame, width: int, percent: int) ->
 
     # First each block by itself, with the leaders of its cell.
     everywhere = F.when(F.array_contains("leaders", F.col("doc_id")), up_to("blocks")).otherwise(F.array("block"))
-    first = written(linked(cells.select("doc_id", "component", F.explode(everywhere.cast("array<string>")).alias("group"))),
+    first = written(linked(cells.select("doc_id", "component", everywhere.cast("array<string>").alias("groups"))),
                     "leader-links")
     # In a cell of several blocks, most documents now belong to one cluster and are done with each other.
     large = cells.filter("blocks > 1")
@@ -202,7 +206,7 @@ def _cell_links(docs: DataFrame, cells: DataFrame, width: int, percent: int) ->
         F.transform(up_to("rests"), lambda part: pair(F.col("block"), part)),
         F.when(F.col("alone"), F.transform(up_to("blocks"), lambda block: pair(block, F.col("rest")))).otherwise(F.array()))
     # Written first: Spark then knows how few they are and need not shuffle all texts for them.
-    again = written(large.select("doc_id", "component", F.explode(groups).alias("group")), "open-groups")
+    again = written(large.select("doc_id", "component", groups.alias("groups")), "open-groups")
     return first if again.isEmpty() else first.unionByName(linked(again))
 
 
