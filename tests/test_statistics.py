@@ -233,6 +233,15 @@ def test_blocked_silhouette_matches_brute_force(spark, monkeypatch):
     assert 0 < part.scored < 40
 
 
+def test_more_blocks_need_no_more_distance_sums(spark, monkeypatch):
+    df = spark.range(60).select(F.col("id").cast("string").alias("county_fips"), F.rand(1).alias("p"),
+                                (F.col("id") % 6).alias("s"))
+    for rows in (1000, 20, 10):
+        monkeypatch.setattr(evaluation, "BLOCK_ROWS", rows)
+        sums = evaluation.group_distances(df, ["p"], "s")
+        assert sums.count() == 60 * 6 and sums.agg(F.sum("n")).first()[0] == 60 * 60
+
+
 def _binomial_two_sided(n, k, p):
     pmf = [math.comb(n, i) * p ** i * (1 - p) ** (n - i) for i in range(n + 1)]
     return min(1.0, 2 * min(sum(pmf[:k + 1]), sum(pmf[k:])))
