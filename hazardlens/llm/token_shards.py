@@ -1,29 +1,38 @@
 """Write token sequences in training order as binary shards.
 
 Documents are cut into sequences of a fixed number of tokens. A keyed permutation gives
-every sequence its slot in the training order. Sequences are range-partitioned by slot and
+every sequence its slot in the training order. Sequences are partitioned by shard, sorted by slot and
 written to shard files of a fixed stride, so slot s stands in file s // per_shard at byte
 (s % per_shard) * length * 2: a reader goes through files in order and resumes anywhere.
+
+Tokens are hard to compress, so copies of them are what fills the disk. Each shuffle's files
+go as soon as it is done, and shards are written a part at a time: besides the shards, there
+is one compressed copy of all tokens and a shuffle of that part.
 """
 
 from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazardlens.llm.common import running_start, written
+from hazardlens.llm.common import shuffles_removed, written
 from hazardlens.llm.permutation import permute
 
 #: How the tokenizer's vocabulary expects text to be split.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BUCKETS = 4096
+#: Shards are written in so many parts, one after the other.
+PARTS = 4
+#: Tasks that write a part; each has one shard, or several where there are more.
+MAX_TASKS = 5000
 
 
 def _encoder(ranks: bytes):
@@ -93,16 +102,30 @@ def write_token_shards(docs: DataFrame, rank_file: str, folder: str, length: int
     spark = docs.sparkSession
     with open(rank_file, "rb") as file:
         ranks = spark.sparkContext.broadcast(file.read())
-    cut = written(docs.select("doc_id", "text").mapInArrow(
-        _sequences(ranks, length, end), "doc_id long, piece int, n_tokens int, tokens binary"), "sequences")
-    total = cut.count()
-    rows = running_start(cut.select("doc_id", "piece", "n_tokens", "tokens",
-                                    F.pmod(F.xxhash64("doc_id", "piece"), F.lit(BUCKETS)).alias("_bucket")),
-                         [], "_bucket", [F.col("doc_id"), F.col("piece"), F.xxhash64("tokens")], F.lit(1), "_number")
-    rows = permute(rows, "_number", total, key, "slot").withColumn("_shard", F.floor(F.col("slot") / per_shard))
     folder = folder.replace("file:/", "file:///", 1) if folder.startswith("file:/") and "://" not in folder else folder
-    done = (rows.repartitionByRange("_shard").sortWithinPartitions("slot").select("slot", "doc_id", "piece", "n_tokens", "tokens")
-            .mapInArrow(_write(folder, per_shard, length, end), "slot long, doc_id long, piece int, n_tokens int"))
-    return written(done, "shard-index").select(
+    cut = docs.select("doc_id", "text").mapInArrow(
+        _sequences(ranks, length, end), "doc_id long, piece int, n_tokens int, tokens binary")
+    place = Window.partitionBy("_bucket").orderBy("doc_id", "piece", F.xxhash64("tokens"))
+    with shuffles_removed(spark):
+        numbered = written(
+            cut.withColumn("_bucket", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(BUCKETS)))
+            .withColumn("_place", F.row_number().over(place) - 1), "sequences", "zstd")
+        # One row a bucket: always small enough for one ordered window and for a broadcast.
+        before = Window.partitionBy(F.lit(0)).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+        sizes = numbered.groupBy("_bucket").count()
+        total = sizes.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
+        first = sizes.select("_bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_first"))
+        rows = numbered.join(F.broadcast(first), "_bucket").withColumn("_number", F.col("_first") + F.col("_place"))
+        rows = permute(rows, "_number", total, key, "slot").withColumn("_shard", F.floor(F.col("slot") / per_shard))
+        shards = -(-total // per_shard)
+        index = []
+        for part in range(PARTS):
+            low, high = shards * part // PARTS, shards * (part + 1) // PARTS
+            ready = (rows.where((F.col("_shard") >= low) & (F.col("_shard") < high))
+                     .repartitionById(min(max(high - low, 1), MAX_TASKS), (F.col("_shard") - low).cast("int"))
+                     .sortWithinPartitions("slot").select("slot", "doc_id", "piece", "n_tokens", "tokens"))
+            index.append(written(ready.mapInArrow(
+                _write(folder, per_shard, length, end), "slot long, doc_id long, piece int, n_tokens int"), "shard-index"))
+    return reduce(DataFrame.unionByName, index).select(
         "slot", F.floor(F.col("slot") / per_shard).alias("shard"), (F.col("slot") % per_shard * length * 2).alias("offset"),
         "doc_id", "piece", "n_tokens")

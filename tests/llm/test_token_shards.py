@@ -1,4 +1,5 @@
 import os
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -29,3 +30,17 @@ def test_shards_read_back_to_every_text(spark, rng, tmp_path):
 def test_empty_table(spark, tmp_path):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     assert write_token_shards(documents(spark, ["x"]).limit(0), ranks, f"file://{tmp_path}/c").count() == 0
+
+
+def test_no_shuffle_files_stay(spark, rng, tmp_path):
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    docs = documents(spark, [sentence(rng, 30) for _ in range(200)])
+    blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files() -> set[str]:
+        return {file for file in blocks.getAllFiles().mkString("\n").splitlines() if "shuffle_" in file}
+
+    before = shuffle_files()
+    write_token_shards(docs, ranks, f"file://{tmp_path}/d", 16, 50)
+    time.sleep(2)  # Spark deletes them in the background
+    assert not shuffle_files() - before
