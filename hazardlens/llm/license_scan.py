op10_license_notices: find the words of license notices in one quick pass

Symptom: The search for texts that may hold a license notice took four fifths of the query's CPU time.
Evidence: On 0.51 GB, one stage took 215 of 273 task seconds. It read every text twice, once for its lines and once for its windows, and its pattern looked back from every letter.
Fix: Texts are searched once, from each separator on, and the few that are left give both lines and windows. Separators are listed one by one, which Java matches faster than ranges. Labels and scores stay the same.
Effect: at 0.6 GB of input CPU 1061 -> 341 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.21 GB, longest task 36 -> 11 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 9071 -> 1733 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 12.10 GB, longest task 94 -> 26 s, peak JVM execution memory of a task 110 -> 110 MB; with hot keys, at 0.6 GB of input CPU 443 -> 264 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.36 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -44,8 +44,9 @@ TELLING = frozenset("apache attribution by cc general mit nc noncommercial publi
 EVERYDAY = frozenset(["by", "mit"])
 #: Words that make a notice one of another license than the label's.
 FOREIGN = {"cc-by": ["nc", "nd", "sa", "noncommercial", "noderivatives", "noderivs", "sharealike"]}
-#: What separates words: ASCII characters other than letters and digits.
-GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: What separates words: ASCII characters other than letters and digits. Java looks up listed characters faster than ranges.
+SEPARATORS = "".join(rf"\x{c:02X}" for c in range(128) if not chr(c).isalnum())
+GAP = f"[{SEPARATORS}]+"
 
 
 def _words(text: Column) -> Column:
@@ -93,17 +94,18 @@ def _anchors(words: list[str], need: int) -> list[str]:
 
 def _stretches(docs: DataFrame, anchors: list[str], longest: int) -> DataFrame:
     """Lines, and windows that overlap by ``longest`` words, that hold an anchor: doc_id, whole (a line) and run."""
-    letter = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
-    anchored = lambda text: text.rlike(f"(?<!{letter})(?i:{'|'.join(anchors)})(?!{letter})")
+    # The blank stands in for the separator before the first word: looking back from every letter takes far longer.
+    anchored = lambda text: F.concat(F.lit(" "), text).rlike(f"[{SEPARATORS}](?i:{'|'.join(anchors)})(?![^{SEPARATORS}])")
     docs = docs.select("doc_id", text_or_empty().alias("text")).filter(anchored(F.col("text")))
-    lines = (docs.select("doc_id", F.explode(F.split("text", r"\n")).alias("line")).filter(anchored(F.col("line")))
-             .select("doc_id", F.lit(True).alias("whole"), _lower(_words(F.col("line"))).alias("run")))
+    # One row for a text's lines and one for its windows, so that texts are searched for anchors once.
+    docs = docs.select("doc_id", "text", F.explode(F.array(F.lit(True), F.lit(False))).alias("whole"))
+    docs = docs.select("doc_id", "whole", F.when(F.col("whole"), F.filter(F.split("text", r"\n"), anchored)).alias("lines"),
+                       F.when(~F.col("whole"), _lower(_words(F.col("text")))).alias("words"))
     starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("words")), F.lit(longest))
-    windows = (docs.select("doc_id", _words(F.col("text")).alias("words"))
-               .select("doc_id", F.explode(F.transform(starts, lambda i: F.slice("words", i, 2 * longest))).alias("run"))
-               .select("doc_id", F.lit(False).alias("whole"), _lower(F.col("run")).alias("run"))
-               .filter(F.arrays_overlap("run", F.array(*map(F.lit, anchors)))))
-    return lines.unionByName(windows)
+    runs = F.when(F.col("whole"), F.transform("lines", lambda line: _lower(_words(line)))).otherwise(
+        F.transform(starts, lambda i: F.slice("words", i, 2 * longest)))
+    return (docs.select("doc_id", "whole", F.explode(runs).alias("run"))
+            .filter(F.arrays_overlap("run", F.array(*map(F.lit, anchors)))))
 
 
 def matching_notices(docs: DataFrame, templates: list[tuple[str, str]], threshold: float) -> DataFrame:

@@ -1,7 +1,7 @@
 import re
 from math import ceil
 
-from hazardlens.llm.license_scan import FOREIGN, PHRASES, TELLING, TEMPLATES, scan_licenses
+from hazardlens.llm.license_scan import FOREIGN, PHRASES, TELLING, TEMPLATES, _stretches, scan_licenses
 from tests.llm.rows import documents, odd_texts, sentence
 
 UPPER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -33,7 +33,8 @@ def test_matches_comparing_every_line_with_every_template(spark, rng):
                "MIT-License, then the Apache (License)\nand MIT\nlicense", "mitlicense mit licenses émit license",
                "general public general public license", "GNU General Public License, version 3",
                "Permission granted, free of charge, to any person obtaining a copy of this software",
-               "License All rights are reserved\nrights"]
+               "License All rights are reserved\nrights", "RESERVED rights all", "all_rights_reserved\n", "all rights reserved\u2028",
+               "all rights éreserved", "all\nrights\x00reserved"]
     texts = odd_texts() + notices
     for _ in range(120):
         parts = [sentence(rng, rng.randint(0, 12)) for _ in range(3)]
@@ -87,5 +88,12 @@ def test_null_and_repeated_ids_keep_their_own_labels(spark):
     assert labelled == [(0, 0, False), (0, 3, True), (5, 3, False), (5, 3, True)]
 
 
+def test_lines_and_windows_come_from_one_read_of_the_texts(spark):
+    found = _stretches(documents(spark, ["all rights\nReserved, too", "none", None]), ["reserved"], 2)
+    assert sorted(tuple(r) for r in found.collect()) == [
+        (0, False, ["all", "rights", "reserved", "too"]), (0, False, ["reserved", "too"]), (0, True, ["reserved", "too"])]
+    assert found._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+
+
 def test_empty_table(spark):
     assert scan_licenses(documents(spark, ["x"]).limit(0)).count() == 0
