stream_latest_revision: keep the first batch as the event table, without reducing it again

Symptom: After a first load, every event record was sorted, shuffled and written twice.
Evidence: The newest revision of each event was found when the batch was stored, and then once more over the log that held only this batch.
Fix: While the log holds a single batch, which has one row per event, that batch is the table. Later batches are merged as before, so only the first load gets cheaper.
Effect: at 1 GB of input CPU 712 -> 600 s, shuffle 4.56 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 3.19 -> 2.03 GB, longest task 22 -> 25 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 2476 -> 1943 s, shuffle 27.26 -> 13.51 GB, spill 0.00 -> 0.00 GB, read 19.10 -> 12.18 GB, longest task 23 -> 26 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 537 -> 493 s, shuffle 4.55 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 2.04 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -12,7 +12,8 @@ Records arrive as Parquet files in a landing location. Three streams are offered
 Every sink is a ``foreachBatch`` that is idempotent per batch: rows go to a folder
 named after the batch id, which a replayed batch overwrites. Keyed tables are kept as
 such a log of changes. At the end of a run the log is reduced to one row per key in a
-new folder, so that nothing stored is ever replaced in place. With the checkpoint that
+new folder, so that nothing stored is ever replaced in place. A log of a single batch that
+has one row per key is the table itself. With the checkpoint that
 Structured Streaming keeps, a stream stopped at any point resumes without loss or
 duplicates. Runs use the available-now trigger; a long-running deployment would
 pass a processing-time trigger instead.
@@ -50,6 +51,15 @@ def _append_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
+def _batches(spark: SparkSession, path: str) -> list[str]:
+    """Folders of the batches appended to a table."""
+    if not _path_exists(spark, path):
+        return []
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found = hpath.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(hpath)
+    return [f"{path}/{name}" for f in found if (name := f.getPath().getName()).startswith("batch_id=")]
+
+
 def _publish(table: DataFrame, out: str, name: str) -> str:
     """Write a new version of a keyed table beside the older ones; returns its path."""
     path = f"{out}/{name}-{uuid.uuid4().hex[:12]}"
@@ -99,6 +109,8 @@ def run_latest_revision(spark: SparkSession, landing: str, schema: T.StructType,
 
     stream = landed_stream(spark, landing, schema, selection, max_files_per_trigger)
     _run(stream.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out}/_checkpoint"))
+    if len(batches := _batches(spark, changes)) == 1:
+        return batches[0]
     return _publish(revisions.latest_revisions(read_appended(spark, changes, stream.schema)), out, "latest")
 
 

@@ -144,3 +144,25 @@ def test_streams_end_where_the_batch_jobs_do_and_resume_cleanly(spark, ctx, tmp_
     latest = ingest.run_latest_revision(spark, landing, ctx.details.schema, ctx.selection, str(tmp_path / "latest"))
     got = spark.read.parquet(latest).select(*ctx.raw.columns)
     assert as_bag(got.collect()) == as_bag(revisions.latest_revisions(ctx.raw).collect())
+
+
+def test_event_stream_stores_its_first_batch_once_and_merges_later_ones(spark, tmp_path):
+    old, new = "StormEvents_details-ftp_v1.0_d2020_c20210101.csv.gz", "StormEvents_details-ftp_v1.0_d2020_c20220101.csv.gz"
+    schema = "EVENT_ID long, SOURCE_FILE string, LOAD_TS timestamp, CZ_NAME string"
+    selection = spark.createDataFrame([(old,), (new,)], "file_name string")
+    at, landing, out = dt.datetime(2022, 1, 2), str(tmp_path / "landing"), str(tmp_path / "out")
+
+    def run(*rows):
+        if rows:
+            spark.createDataFrame([(*r, at, name) for *r, name in rows], "EVENT_ID long, SOURCE_FILE string, LOAD_TS timestamp, "
+                                  "CZ_NAME string").coalesce(1).write.mode("append").parquet(landing)
+        table = spark.read.parquet(ingest.run_latest_revision(
+            spark, landing, spark.createDataFrame([], schema).schema, selection, out))
+        return sorted((r.EVENT_ID or 0, r.CZ_NAME, r.FILE_YEAR) for r in table.collect())
+
+    first = [(0, "no id", 2020), (1, "newer", 2020), (2, None, 2020)]
+    assert run((1, new, "newer"), (1, old, "older"), (1, new, "newer"), (2, old, None), (None, old, "no id"),
+               (3, "other.csv", "not selected")) == first
+    assert run() == first
+    assert {p.name for p in (tmp_path / "out").iterdir()} == {"_checkpoint", "changes"}
+    assert run((1, old, "late"), (2, new, "second")) == [*first[:2], (2, "second", 2020)]
