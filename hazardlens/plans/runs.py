@@ -147,9 +147,10 @@ def update_tables(delivered: DataFrame, store: TableStore, month: dt.date) -> No
         deliveries.warn_of_unread(store.write(
             screened.where("selected AND status != 'ok'").drop("month"), deliveries.UNREAD_TABLE))
         landed = store.write(deliveries.delivered_records(delivered), f"{RAW}__{month}", partition_by="FILE_YEAR")
-        store.write_partitions(landed, RAW, "FILE_YEAR", replaced=())
         store.write(events.quarantine_invalid_dates(landed), QUARANTINE, "append")
         clean = store.write(events.clean_events(landed), EVENTS, "append")
+        # Last, since it moves the month's files to the raw table.
+        store.write_partitions(f"{RAW}__{month}", RAW, "FILE_YEAR", replaced=())
         store.drop(f"{RAW}__{month}")
         years = store.write(panel.dense_panel(panel.county_episodes(events.severe_events(clean))), EPISODES,
                             key=["county_fips", "year"])

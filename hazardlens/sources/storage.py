@@ -152,17 +152,35 @@ class TableStore:
         log.info("stored table %s", name)
         return self.read(name)
 
-    def write_partitions(self, df: DataFrame, name: str, partition_by, replaced=None) -> DataFrame:
+    def _move(self, source: str, name: str) -> list[str]:
+        """Move the folders of ``source`` to ``name`` and leave ``source`` empty; returns them."""
+        if source in self._newest()[1]:
+            raise ValueError(f"others may be reading table {source}, so its files are not moved")
+        table, fs = self._pending[source], self._files()
+        fs.mkdirs(self._path(name))
+        for version in {folder.split("/", 1)[0] for folder in table["folders"]}:
+            if not fs.rename(self._path(f"{source}/{version}"), self._path(f"{name}/{version}")):
+                raise RuntimeError(f"could not move {source}/{version} to {name}")
+            self._made.remove((source, version))
+            self._made.append((name, version))
+        self._pending[source] = table | {"folders": []}
+        return table["folders"]
+
+    def write_partitions(self, df: DataFrame | str, name: str, partition_by, replaced=None) -> DataFrame:
         """Add ``df`` to a partitioned table. Partitions in ``replaced``, such as 'FILE_YEAR=2003',
-        lose their old rows; by default, all that ``df`` has rows for."""
+        lose their old rows; by default, all that ``df`` has rows for.
+
+        ``df`` may be the name of a table written inside the same ``together`` with the same partitions.
+        Its files are then moved, not copied, and frames read from it before can no longer be used."""
         def partition(folder: str) -> str:
             return folder.split("/", 1)[1]
 
         with self.together():
-            folders = self._store(df, name, _names(partition_by))
+            schema = self._pending[df]["schema"] if isinstance(df, str) else df.schema.jsonValue()
+            folders = self._move(df, name) if isinstance(df, str) else self._store(df, name, _names(partition_by))
             replaced = set(map(partition, folders)) if replaced is None else set(replaced)
             old = [f for f in self._pending.get(name, {"folders": []})["folders"] if partition(f) not in replaced]
-            self._pending[name] = {"folders": old + folders, "schema": df.schema.jsonValue()}
+            self._pending[name] = {"folders": old + folders, "schema": schema}
         return self.read(name)
 
     def drop(self, name: str) -> None:

@@ -7,6 +7,7 @@ import os
 import pytest
 
 from hazardlens.sources.storage import TableStore
+from tests.conftest import as_bag
 
 
 def table(spark, *values):
@@ -56,3 +57,28 @@ def test_partitions(spark, tmp_path):
     store.write_partitions(table(spark).limit(0), "t", "odd part", replaced=["odd part=p1"])
     assert values(store) == [2, 8]
     assert store.write(table(spark).limit(0), "t", partition_by="odd part").count() == 0
+
+
+def test_partitions_written_in_the_same_step_are_moved_and_not_copied(spark, tmp_path):
+    def files(name):
+        return {p.name for p in (tmp_path / name).rglob("part-*")}
+
+    def rows(*values):
+        return spark.createDataFrame(values, "x int, year int")
+
+    store = TableStore(spark, str(tmp_path))
+    store.write_partitions(rows((1, 2001)), "all", "year")
+    before = files("all")
+    with store.together():
+        store.write(rows((1, 2001), (None, 2002), (1, 2001)), "new", partition_by="year")
+        store.write(rows(), "none", partition_by="year")
+        moved = files("new")
+        for name in ("new", "none"):
+            store.write_partitions(name, "all", "year", replaced=())
+            store.drop(name)
+    assert as_bag(store.read("all").collect()) == as_bag([(1, 2001)] * 3 + [(None, 2002)])
+    assert files("all") == before | moved and not files("new") and not store.exists("new")
+    # Others may read a table of an earlier step, so its files stay where they are.
+    with pytest.raises(ValueError):
+        store.write_partitions("all", "other", "year")
+    assert store.read("all").count() == 4
